@@ -51,7 +51,7 @@ def parse_document(text: Column) -> Column:
 def json_type(doc: Column, path: str) -> Column:
     """JSON type name of the value at ``path``.
 
-    SQL NULL when the path is absent, ``'NULL'`` for a JSON null, otherwise
+    SQL NULL when the path is absent, ``'VOID'`` for a JSON null, otherwise
     ``'STRING'``, ``'BIGINT'``, ``'DOUBLE'``, ``'DECIMAL(p,s)'``,
     ``'OBJECT<...>'``, ``'ARRAY<...>'`` or ``'BOOLEAN'``.
     """

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's functions to Python workers by value, so executors need
 # no installed copy of the library to run the UDF.
@@ -31,7 +32,7 @@ def normalize_text(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).casefold().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_series(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_text, na_action="ignore")
 

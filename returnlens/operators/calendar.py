@@ -75,3 +75,50 @@ def carry_forward(
         F.last("_d", ignorenulls=True).over(w).alias("value_date"),
     )
     return filled.where(F.col("_calendar") == 1).drop("_calendar")
+
+
+def asof_values(lookups: DataFrame, points: DataFrame, key: str, value: str) -> DataFrame:
+    """For each lookup row, the value of ``points`` at the greatest date not after its ``date``.
+
+    ``lookups`` has ``key`` and ``date`` (plus any other columns, kept);
+    ``points`` has ``key``, ``date`` and ``value``. Adds ``<value>`` and
+    ``<value>_date``; both NULL when no point precedes. Lookups and points are
+    unioned and scanned by one window per key, which holds that key's points
+    and lookups.
+    """
+    extra = [c for c in lookups.columns if c not in (key, "date")]
+    look = lookups.select(
+        key,
+        "date",
+        F.struct(*[F.col(c) for c in extra]).alias("_row") if extra else F.lit(None).alias("_row"),
+        F.lit(None).cast("double").alias("_v"),
+        F.lit(None).cast("date").alias("_d"),
+        F.lit(1).alias("_lookup"),
+    )
+    pts = points.join(lookups.select(key).distinct(), on=key, how="left_semi").select(
+        key,
+        "date",
+        F.lit(None).cast(look.schema["_row"].dataType).alias("_row"),
+        F.col(value).cast("double").alias("_v"),
+        F.col("date").alias("_d"),
+        F.lit(0).alias("_lookup"),
+    )
+    w = Window.partitionBy(key).orderBy(F.col("date").asc_nulls_first(), "_lookup").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    scanned = look.unionByName(pts).select(
+        key,
+        "date",
+        "_row",
+        "_lookup",
+        F.last("_v", ignorenulls=True).over(w).alias(value),
+        F.last("_d", ignorenulls=True).over(w).alias(f"{value}_date"),
+    )
+    found = scanned.where(F.col("_lookup") == 1)
+    cols = [key, "date"] + [F.col(f"_row.{c}").alias(c) for c in extra]
+    # A lookup with a NULL date has no preceding point.
+    return found.select(
+        *cols,
+        F.when(F.col("date").isNotNull(), F.col(value)).alias(value),
+        F.when(F.col("date").isNotNull(), F.col(f"{value}_date")).alias(f"{value}_date"),
+    )
