@@ -45,7 +45,7 @@ def approx_heavy_tickers(spark: SparkSession, tables_dir: str, threshold: float
     is exact at the cost of a sketch; the threshold test runs on that small
     per-ticker table.
     """
-    records = load_quotes(spark, tables_dir, distinct=True).where(F.col("name").isNotNull())
+    records = load_quotes(spark, tables_dir, distinct=True, fields=("name",)).where(F.col("name").isNotNull())
     per_name = records.groupBy("name").agg(F.count(F.lit(1)).cast("double").alias("approx_records"))
     total = per_name.agg(F.sum("approx_records")).scalar()
     share = safe_ratio(F.col("approx_records"), total)

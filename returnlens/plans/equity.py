@@ -28,8 +28,9 @@ DEFAULT_BASELINE_AS_OF = dt.datetime(2023, 1, 4, tzinfo=dt.timezone.utc)
 PORTFOLIO_SIZE = 10
 
 
-def load_quotes(spark: SparkSession, tables_dir: str, distinct: bool = False) -> DataFrame:
-    return quote_records(tables.read_table(spark, tables_dir, tables.QUOTE_MESSAGES), distinct=distinct)
+def load_quotes(spark: SparkSession, tables_dir: str, distinct: bool = False, fields=None) -> DataFrame:
+    """Parsed quote records; with ``distinct``, one per record, carrying ``fields`` only."""
+    return quote_records(tables.read_table(spark, tables_dir, tables.QUOTE_MESSAGES), distinct=distinct, fields=fields)
 
 
 def load_equity_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +200,7 @@ def latest_quote_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_price_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker: latest date, last price, current description and description count."""
-    return latest_by_ticker(load_quotes(spark, tables_dir, distinct=False)).select(
+    return latest_by_ticker(load_quotes(spark, tables_dir)).select(
         "name", "max_date", "last_value", "description", "descriptions"
     )
 
@@ -238,7 +239,8 @@ def equity_returns_by_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_missing_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline shares that drop out of the equity report, with their quote activity."""
-    return missing_from_report(load_quotes(spark, tables_dir, distinct=True), load_equity_baseline(spark, tables_dir))
+    records = load_quotes(spark, tables_dir, distinct=True, fields=("name", "description", "date"))
+    return missing_from_report(records, load_equity_baseline(spark, tables_dir))
 
 
 DEFAULT_HISTORY_START = dt.date(2023, 1, 2)

@@ -41,7 +41,8 @@ def normalized_pairs(records: DataFrame) -> DataFrame:
 
 def issuer_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickers seen under two or more normalised descriptions, with when each was used."""
-    pairs = normalized_pairs(load_quotes(spark, tables_dir, distinct=True).where(F.col("name").isNotNull()))
+    records = load_quotes(spark, tables_dir, distinct=True, fields=("name", "description", "date"))
+    pairs = normalized_pairs(records.where(F.col("name").isNotNull()))
     per_norm = pairs.groupBy("name", "description_norm").agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
@@ -66,7 +67,9 @@ def shared_description_tickers(spark: SparkSession, tables_dir: str) -> DataFram
 
 def issuer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw spellings of each normalised description that has two or more of them."""
-    records = load_quotes(spark, tables_dir, distinct=True).where(F.col("description").isNotNull())
+    records = load_quotes(spark, tables_dir, distinct=True, fields=("description",)).where(
+        F.col("description").isNotNull()
+    )
     per_variant = records.groupBy("description").agg(F.count(F.lit(1)).alias("records"))
     keyed = per_variant.join(bounded_broadcast(description_keys(per_variant)), on="description", how="inner")
     multi = (

@@ -23,14 +23,15 @@ from returnlens.sources.topics import arrival
 
 def daily_close_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close per ticker and quote date, with how often and when the day was quoted."""
-    return daily_closes(load_quotes(spark, tables_dir, distinct=True), with_stats=True).select(
+    records = load_quotes(spark, tables_dir, distinct=True, fields=("name", "date", "value"))
+    return daily_closes(records, with_stats=True).select(
         "name", "date", "close", "records", "first_arrival", "last_arrival"
     )
 
 
 def daily_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open, high, low, close and quote count per ticker and trade date, in arrival order."""
-    return price_bars(load_quotes(spark, tables_dir, distinct=True)).select(
+    return price_bars(load_quotes(spark, tables_dir, distinct=True, fields=("name", "date", "value"))).select(
         "name", "date", "open", "high", "low", "close", "quotes"
     )
 
@@ -159,7 +160,7 @@ def stale_tickers(spark: SparkSession, tables_dir: str, as_of=None, max_days: in
 
 def ticker_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker: records, active dates, arrival range and share of all named records."""
-    records = load_quotes(spark, tables_dir, distinct=True).where(F.col("name").isNotNull())
+    records = load_quotes(spark, tables_dir, distinct=True, fields=("name", "date")).where(F.col("name").isNotNull())
     per_name = records.groupBy("name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("date").alias("active_dates"),
@@ -177,7 +178,7 @@ def late_quote_arrivals(spark: SparkSession, tables_dir: str, bucket: str = "day
     arrival order, split by arrival ``bucket`` so a hot ticker is scanned by
     many tasks (see ``operators.scan``).
     """
-    records = load_quotes(spark, tables_dir, distinct=True).where(
+    records = load_quotes(spark, tables_dir, distinct=True, fields=("name", "date")).where(
         F.col("name").isNotNull() & F.col("date").isNotNull()
     )
     scanned = prior_max(

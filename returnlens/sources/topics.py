@@ -116,18 +116,33 @@ def parse_records(envelope: DataFrame, with_key: bool = False) -> DataFrame:
     return raw.select(*meta, F.inline(F.array(parsed)))
 
 
-def quote_records(envelope: DataFrame, distinct: bool = False) -> DataFrame:
-    """Parsed share quotes. ``distinct`` removes re-landed copies first.
+RECORD_FIELDS = ("name", "description", "date", "value")
+RECORD_META = ("topic", "partition", "offset", "timestamp")
+
+
+def _records(envelope: DataFrame, distinct: bool, fields, with_key: bool = False) -> DataFrame:
+    records = parse_records(spread_small_scan(envelope), with_key=with_key)
+    if not distinct:
+        return records
+    # Copies are identical records, so one row per (topic, partition, offset)
+    # is a distinct over the record's columns. Parsing first keeps raw JSON out
+    # of the shuffle, and projecting to the fields the caller needs keeps it
+    # narrow; the distinct is a hash aggregate with map-side partial dedupe.
+    keep = list(RECORD_META) + list(fields or RECORD_FIELDS) + (["key"] if with_key else [])
+    return records.select(*keep).distinct()
+
+
+def quote_records(envelope: DataFrame, distinct: bool = False, fields=None) -> DataFrame:
+    """Parsed share quotes. ``distinct`` removes re-landed copies.
 
     Latest-value aggregates (greatest date, last-arriving value) are not
     changed by identical copies, so they skip the de-duplication shuffle;
-    anything that counts records asks for ``distinct=True``.
+    anything that counts records asks for ``distinct=True``, naming the
+    ``fields`` it needs so only those are shuffled.
     """
-    envelope = distinct_records(envelope) if distinct else spread_small_scan(envelope)
-    return parse_records(envelope)
+    return _records(envelope, distinct, fields)
 
 
-def indicator_records(envelope: DataFrame, distinct: bool = False, with_key: bool = False) -> DataFrame:
+def indicator_records(envelope: DataFrame, distinct: bool = False, with_key: bool = False, fields=None) -> DataFrame:
     """Parsed indicator points (``description`` is always NULL)."""
-    envelope = distinct_records(envelope) if distinct else spread_small_scan(envelope)
-    return parse_records(envelope, with_key=with_key)
+    return _records(envelope, distinct, fields, with_key=with_key)
