@@ -20,7 +20,9 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from returnlens import schemas
 from returnlens.operators.latest import latest_by_issuer, latest_by_series
 from returnlens.plans.equity import DEFAULT_CAPITAL, baseline_snapshot, equity_report, portfolio_summary
 from returnlens.plans.indicator import DEFAULT_SUMMARY_SERIES, indicator_report, series_summary
@@ -28,7 +30,6 @@ from returnlens.sinks.writers import append_run_log, init_baseline, run_log_rows
 from returnlens.sources import tables
 from returnlens.sources.tables import scan_baseline
 from returnlens.sources.topics import indicator_records, quote_records, scan_topic
-from pyspark.sql import functions as F
 
 
 def _now() -> dt.datetime:
@@ -114,3 +115,77 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def run_report_history_job(spark: SparkSession, tables_dir: str, out_dir: str, run_dates=None) -> DataFrame:
+    """Write the equity report history keyed by run date.
+
+    The table is partitioned by ``run_date`` with dynamic overwrite: rerunning
+    some dates replaces only those dates' rows, and earlier dates stay.
+    """
+    from returnlens.plans.equity import load_equity_baseline, load_quotes, report_history
+
+    history = report_history(load_quotes(spark, tables_dir), load_equity_baseline(spark, tables_dir), run_dates)
+    write_parquet(history, out_dir, by=["run_date"])
+    return history
+
+
+def run_quote_producer(spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1) -> int:
+    """Publish one message per listed quote item to topic ``empresas``; return the unusable response count.
+
+    Every message carries the key ``acciones_arg``, so all quotes share one
+    topic partition, in fetch and list order.
+    """
+    from returnlens.plans.ingest import quote_messages_from_payloads
+    from returnlens.plans.quality import payload_check
+    from returnlens.sinks.topics import publish_topic
+
+    landed = spark.read.schema(schemas.PAYLOADS).parquet(payloads)
+    rows = quote_messages_from_payloads(landed).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+    publish_topic(
+        rows,
+        fields=["key", "name", "date", "value", "description"],
+        key=F.lit("acciones_arg"),
+        topic="empresas",
+        order=["fetch_id", "pos"],
+        partitions=partitions,
+        sink=sink,
+    )
+    return payload_check(landed, "quotes").where(F.col("reason").isNotNull()).count()
+
+
+def run_series_producer(spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1) -> None:
+    """Publish the last 30 points of each series response to ``datos_fijos``, keyed by series name."""
+    from returnlens.plans.ingest import series_messages_from_payloads
+    from returnlens.sinks.topics import publish_topic
+
+    landed = spark.read.schema(schemas.PAYLOADS).parquet(payloads)
+    rows = series_messages_from_payloads(landed).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+    publish_topic(
+        rows,
+        fields=["name", "date", "value"],
+        key=F.col("name"),
+        topic="datos_fijos",
+        order=["name", "fetch_id", "pos"],
+        partitions=partitions,
+        sink=sink,
+    )
+
+
+def run_issuer_republish(spark: SparkSession, tables_dir: str, sink: str | dict[str, str], partitions: int = 8) -> None:
+    """Republish parsed quotes keyed by issuer description, in arrival order per key."""
+    from returnlens.plans.ingest import republish_by_issuer
+    from returnlens.sinks.topics import publish_topic
+
+    rows = republish_by_issuer(tables.read_table(spark, tables_dir, tables.QUOTE_MESSAGES)).withColumn(
+        "date", F.date_format("date", "yyyy-MM-dd")
+    )
+    publish_topic(
+        rows,
+        fields=["name", "date", "value", "description"],
+        key=F.col("message_key"),
+        topic="empresas_por_emisor",
+        order=["seq"],
+        partitions=partitions,
+        sink=sink,
+    )

@@ -165,10 +165,14 @@ def series_gap_report(spark: SparkSession, tables_dir: str, max_gap_days: int =
 
 
 def indicator_calendar_fill(spark: SparkSession, tables_dir: str, end=None) -> DataFrame:
-    """Daily calendar of every series carrying the last known level forward."""
-    records = load_indicators(spark, tables_dir)
-    levels = series_levels(records)
-    stop = records.agg(F.max("date")).scalar() if end is None else as_date(end)
+    """Daily calendar of every series carrying the last known level forward.
+
+    One aggregate per (series, date), NULL groups included, gives both the
+    levels and, as its greatest date, the default ``end``.
+    """
+    daily = load_indicators(spark, tables_dir).groupBy("name", "date").agg(last_non_null("value").alias("close"))
+    levels = daily.where(F.col("name").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull())
+    stop = daily.agg(F.max("date")).scalar() if end is None else as_date(end)
     entities = levels.groupBy("name").agg(F.min("date").alias("start")).withColumn("end", stop)
     filled = carry_forward(entities, levels, key="name", value="close")
     return filled.select("name", "day", F.col("close").alias("level"), F.col("value_date").alias("level_date"))

@@ -88,7 +88,8 @@ def issuer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = load_quotes(spark, tables_dir).where(F.col("name").isNotNull())
     pairs = records.select("name", "description").distinct()
-    keyed = pairs.join(bounded_broadcast(description_keys(pairs)), on="description", how="left")
+    # Small (one row per ticker and spelling) and used three times: keep it.
+    keyed = pairs.join(bounded_broadcast(description_keys(pairs)), on="description", how="left").persist()
     names = keyed.select("name").distinct()
     edges = keyed.where(F.col("description_norm").isNotNull()).select(
         F.col("name").alias("left"), F.col("description_norm").alias("right")

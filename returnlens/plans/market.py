@@ -141,21 +141,26 @@ def daily_market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_tickers(spark: SparkSession, tables_dir: str, as_of=None, max_days: int = 5) -> DataFrame:
-    """Tickers whose newest quote date lags ``as_of`` (default: newest date overall) by more than ``max_days``."""
-    records = load_quotes(spark, tables_dir)
+    """Tickers whose newest quote date lags ``as_of`` (default: newest date overall) by more than ``max_days``.
+
+    One aggregate per ticker (the NULL-ticker group included) yields both the
+    tickers' last dates and, as their maximum, the default ``as_of``.
+    """
     per_name = (
-        records.where(F.col("name").isNotNull())
+        load_quotes(spark, tables_dir)
         .groupBy("name")
         .agg(F.max("date").alias("last_date"), last_non_null("value").alias("last_value"))
     )
     if as_of is None:
-        reference = records.agg(F.max("date")).scalar()
+        reference = per_name.agg(F.max("last_date")).scalar()
     else:
         reference = F.lit(str(as_of)).cast("date")
     days = F.datediff(reference, F.col("last_date"))
-    return per_name.select(
-        "name", "last_date", days.cast("int").alias("days_stale"), "last_value"
-    ).where(F.col("last_date").isNull() | (F.col("days_stale") > max_days))
+    return (
+        per_name.where(F.col("name").isNotNull())
+        .select("name", "last_date", days.cast("int").alias("days_stale"), "last_value")
+        .where(F.col("last_date").isNull() | (F.col("days_stale") > max_days))
+    )
 
 
 def ticker_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

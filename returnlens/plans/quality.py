@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from returnlens.functions.json_fields import is_array, is_object, json_type_of, parse_document
 from returnlens.operators.quality import classify_records
 from returnlens.sources import tables
-from returnlens.sources.topics import distinct_records
+from returnlens.sources.topics import spread_small_scan
 
 
 def both_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,23 +22,41 @@ def both_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quotes.unionByName(indicators)
 
 
-def quarantine(records: DataFrame) -> DataFrame:
-    """Failing records of de-duplicated topic records, with reason and raw text."""
-    checked = classify_records(records)
-    return checked.where(F.col("reason").isNotNull()).select(
+def quarantine(envelope: DataFrame) -> DataFrame:
+    """Failing records of topic records, one per (topic, partition, offset), with reason and raw text.
+
+    Records are checked before de-duplication, so only the failing ones (a
+    small share) carry their raw text through the de-duplication shuffle.
+    """
+    checked = classify_records(spread_small_scan(envelope))
+    failing = checked.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason", F.when(F.col("reason") != "null_value", F.col("raw")).alias("raw")
     )
+    return failing.distinct()
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records from both topics that cannot become observations, with the reason."""
-    return quarantine(distinct_records(both_topics(spark, tables_dir)))
+    return quarantine(both_topics(spark, tables_dir))
 
 
-def quality_counts(records: DataFrame) -> DataFrame:
-    """Per topic and arrival day: records, NULL values, malformed and incomplete records."""
-    checked = classify_records(records).withColumn("day", F.to_date("timestamp"))
-    return checked.groupBy("topic", "day").agg(
+def record_checks(envelope: DataFrame) -> DataFrame:
+    """One row per record: ``topic, partition, offset, day, reason, malformed, copies``.
+
+    Checks run before de-duplication; the record key and its check results
+    are all that reach the shuffle, and ``copies`` counts the landed rows.
+    """
+    checked = classify_records(spread_small_scan(envelope)).select(
+        "topic", "partition", "offset", F.to_date("timestamp").alias("day"), "reason", "malformed"
+    )
+    return checked.groupBy("topic", "partition", "offset", "day", "reason", "malformed").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+
+
+def count_checks(checks: DataFrame) -> DataFrame:
+    return checks.groupBy("topic", "day").agg(
+        F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason") == "null_value", 1)).alias("null_values"),
         F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
@@ -46,18 +64,22 @@ def quality_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def quality_counts(envelope: DataFrame) -> DataFrame:
+    """Per topic and arrival day: records, NULL values, malformed and incomplete records."""
+    return count_checks(record_checks(envelope)).select(
+        "topic", "day", "records", "null_values", "malformed", "incomplete"
+    )
+
+
 def message_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily profile per topic: rows, records, re-landed copies, NULL, malformed, incomplete."""
-    envelope = both_topics(spark, tables_dir)
-    rows = envelope.groupBy("topic", F.to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    counts = quality_counts(distinct_records(envelope))
-    joined = rows.join(counts, on=["topic", "day"], how="left")
-    return joined.select(
+    counts = count_checks(record_checks(both_topics(spark, tables_dir)))
+    return counts.select(
         "topic",
         "day",
-        "rows",
+        F.col("rows").cast("bigint").alias("rows"),
         "records",
-        (F.col("rows") - F.col("records")).alias("relanded"),
+        (F.col("rows") - F.col("records")).cast("bigint").alias("relanded"),
         "null_values",
         "malformed",
         "incomplete",
@@ -65,14 +87,24 @@ def message_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic partition: offset range, gaps, re-landed copies, time range, conflicts."""
+    """Per topic partition: offset range, gaps, re-landed copies, time range, conflicts.
+
+    Copies of an offset are compared by two independent hashes of the whole
+    row (64-bit xxHash and 32-bit Murmur3) rather than by the row itself, so
+    the shuffle carries 12 bytes per row instead of the payload. Two
+    different rows agree on both with probability about 2^-96.
+    """
     envelope = both_topics(spark, tables_dir)
-    row = F.struct(*[F.col(c) for c in envelope.columns])
-    per_offset = envelope.groupBy("topic", "partition", "offset").agg(
+    cols = [F.col(c) for c in envelope.columns]
+    hashed = envelope.select(
+        "topic", "partition", "offset", "timestamp",
+        F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"),
+    )
+    per_offset = hashed.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
-        (F.min(row) != F.max(row)).alias("_conflict"),
+        ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("_conflict"),
     )
     audit = per_offset.groupBy("topic", "partition").agg(
         F.sum("_rows").alias("rows"),

@@ -16,10 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def encode_messages(df: DataFrame, fields: Sequence[str], key: Column) -> DataFrame:
-    """``key`` and ``value`` (UTF-8 JSON of ``fields``) as binary message columns."""
+def encode_messages(df: DataFrame, fields: Sequence[str], key: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Binary message ``key`` and ``value`` (UTF-8 JSON of ``fields``), plus the ``keep`` columns."""
     value = F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
-    return df.select(key.cast("string").cast("binary").alias("key"), value.cast("binary").alias("value"), *df.columns)
+    return df.select(
+        key.cast("string").cast("binary").alias("key"),
+        value.cast("binary").alias("value"),
+        *[F.col(c).alias(f"_order_{i}") for i, c in enumerate(keep)],
+    )
 
 
 def publish_topic(
@@ -36,9 +40,10 @@ def publish_topic(
     ``sink`` is a folder for record files or a dict of Kafka producer options
     (``kafka.bootstrap.servers`` at least).
     """
-    messages = encode_messages(df, fields, key)
+    messages = encode_messages(df, fields, key, keep=order)
     placed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
-    ordered = placed.repartition(partitions, "partition").sortWithinPartitions("partition", *order)
+    order_cols = [f"_order_{i}" for i in range(len(order))]
+    ordered = placed.repartition(partitions, "partition").sortWithinPartitions("partition", *order_cols)
     if isinstance(sink, dict):
         writer = ordered.select("key", "value").write.format("kafka").option("topic", topic)
         for name, value in sink.items():

@@ -41,8 +41,12 @@ INGEST_COLUMNS = ["partition", "seq", "timestamp", "name", "description", "date"
 
 
 def observations(stream: DataFrame, with_description: bool = True, dedupe_delay: str | None = None) -> DataFrame:
-    """Parsed, de-duplicated observations of a topic stream, malformed ones flagged."""
-    checked = classify_records(drop_relanded(stream, delay=dedupe_delay))
+    """Parsed, de-duplicated observations of a topic stream, malformed ones flagged.
+
+    Records are parsed before de-duplication, so the shuffle and the state
+    carry parsed fields, not raw JSON.
+    """
+    checked = classify_records(stream)
     cols = [
         "partition",
         F.col("offset").alias("seq"),
@@ -53,7 +57,7 @@ def observations(stream: DataFrame, with_description: bool = True, dedupe_delay:
         "value",
         "malformed",
     ]
-    return checked.select(*cols)
+    return drop_relanded(checked.select(*cols), keys=("partition", "seq"), delay=dedupe_delay)
 
 
 def start_ingest(
@@ -211,7 +215,8 @@ def stream_indicator_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def start_daily_close(stream: DataFrame, sink: str, checkpoint: str, trigger_now: bool = True) -> StreamingQuery:
     """Per (ticker, date) close and record count, updated as records (late ones too) arrive."""
-    records = parse_records(drop_relanded(stream)).where(F.col("name").isNotNull() & F.col("date").isNotNull())
+    parsed = parse_records(stream).select("partition", "offset", "timestamp", "name", "date", "value")
+    records = drop_relanded(parsed).where(F.col("name").isNotNull() & F.col("date").isNotNull())
     closes = records.groupBy("name", "date").agg(
         last_non_null("value").alias("close"), F.count(F.lit(1)).alias("records")
     )
@@ -245,10 +250,11 @@ def both_topic_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def start_quarantine(stream: DataFrame, sink: str, checkpoint: str, trigger_now: bool = True) -> StreamingQuery:
     """Append each failing record once, with its reason and raw text."""
-    checked = classify_records(drop_relanded(stream, keys=("topic", "partition", "offset")))
+    checked = classify_records(stream)
     failing = checked.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason", F.when(F.col("reason") != "null_value", F.col("raw")).alias("raw")
     )
+    failing = drop_relanded(failing, keys=("topic", "partition", "offset"))
     writer = (
         failing.writeStream.format("parquet")
         .option("path", sink)
@@ -270,8 +276,9 @@ def stream_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def start_quality_counts(stream: DataFrame, sink: str, checkpoint: str, trigger_now: bool = True) -> StreamingQuery:
     """Per topic and arrival day counters, each record counted once across restarts."""
-    checked = classify_records(drop_relanded(stream, keys=("topic", "partition", "offset")))
-    counts = checked.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
+    checked = classify_records(stream).select("topic", "partition", "offset", "timestamp", "reason", "malformed")
+    unique = drop_relanded(checked, keys=("topic", "partition", "offset"))
+    counts = unique.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason") == "null_value", 1)).alias("null_values"),
         F.count(F.when(F.col("malformed"), 1)).alias("malformed"),

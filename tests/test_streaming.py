@@ -12,7 +12,7 @@ from returnlens.plans.equity import equity_returns_report, load_equity_baseline
 from returnlens.plans.market import daily_close_prices
 from returnlens.plans.quality import quality_counts, quarantine
 from returnlens.sources import tables
-from returnlens.sources.topics import distinct_records, quote_records
+from returnlens.sources.topics import quote_records
 from returnlens.streaming.jobs import (
     read_returns,
     start_daily_close,
@@ -125,7 +125,7 @@ def test_quarantine_and_counts_after_restart_equal_batch(spark, scratch, staged_
             os.link(path, os.path.join(landing, os.path.basename(path)))
         run_available(start_q())
         run_available(start_c())
-    records = distinct_records(tables.read_table(spark, folder, tables.QUOTE_MESSAGES))
+    records = tables.read_table(spark, folder, tables.QUOTE_MESSAGES)
     got_q = spark.read.parquet(f"{scratch}/q").select("topic", "partition", "offset", "reason", "raw")
     want_q = quarantine(records)
     assert got_q.count() == want_q.count() and got_q.exceptAll(want_q).count() == 0
