@@ -17,6 +17,7 @@ tasks as it has buckets, and the result is exactly the single-window one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,8 +25,25 @@ from pyspark.sql.window import Window
 from returnlens.operators.joins import bounded_broadcast
 
 
-def _bucketed(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn("_bucket", bucket)
+def _bucketed(df: DataFrame, key: str, bucket: Column, dedupe: bool) -> DataFrame:
+    """Tag rows with their bucket; with ``dedupe``, drop identical rows.
+
+    Identical rows share key and bucket, so partitioning by (key, bucket)
+    first lets the de-duplication and the bucket windows share one shuffle.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    if dedupe:
+        rows = rows.repartition(key, "_bucket").distinct()
+    return rows
+
+
+def _carry_join(scanned: DataFrame, carry: DataFrame, key: str) -> DataFrame:
+    """Attach each (key, bucket) carry-in; null-safe on the key so a NULL key has one too."""
+    carry = bounded_broadcast(
+        carry.withColumnRenamed(key, "_carry_key").withColumnRenamed("_bucket", "_carry_bucket")
+    )
+    cond = scanned[key].eqNullSafe(carry["_carry_key"]) & (scanned["_bucket"] == carry["_carry_bucket"])
+    return scanned.join(carry, on=cond, how="left").drop("_carry_key", "_carry_bucket")
 
 
 def prior_max(
@@ -35,20 +53,30 @@ def prior_max(
     value: str,
     bucket: Column,
     out: str,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows of the same ``key`` strictly earlier in ``order``.
 
     ``order`` must be unique within a key, and ``bucket`` must not decrease
-    along it (a truncation of its leading time column).
+    along it (a truncation of its leading time column); ``dedupe`` drops
+    identical rows first. The bucket summaries
+    are taken from the same scanned rows (first row of each bucket), which
+    are persisted so the input is parsed and shuffled once for both uses.
     """
-    rows = _bucketed(df, bucket)
-    chunk = rows.groupBy(key, "_bucket").agg(F.max(value).alias("_chunk_max"))
+    rows = _bucketed(df, key, bucket, dedupe)
+    in_bucket = Window.partitionBy(key, "_bucket")
+    ordered = in_bucket.orderBy(*order)
+    scanned = rows.select(
+        *rows.columns,
+        F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_inner"),
+        F.max(value).over(in_bucket).alias("_chunk_max"),
+        F.row_number().over(ordered).alias("_rn"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    chunks = scanned.where(F.col("_rn") == 1).select(key, "_bucket", "_chunk_max")
     carry_w = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk.select(key, "_bucket", F.max("_chunk_max").over(carry_w).alias("_carry"))
-    inner_w = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = rows.withColumn("_inner", F.max(value).over(inner_w))
-    joined = scanned.join(bounded_broadcast(carry), on=[key, "_bucket"], how="left")
-    return joined.withColumn(out, F.greatest("_carry", "_inner")).drop("_bucket", "_carry", "_inner")
+    carry = chunks.select(key, "_bucket", F.max("_chunk_max").over(carry_w).alias("_carry"))
+    joined = _carry_join(scanned, carry, key)
+    return joined.withColumn(out, F.greatest("_carry", "_inner")).drop("_bucket", "_carry", "_inner", "_chunk_max", "_rn")
 
 
 def running_position(
@@ -57,24 +85,26 @@ def running_position(
     order: list[str],
     bucket: Column,
     out: str,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``out`` = 1-based position of each row among rows of its ``key`` in ``order``.
 
     ``order`` must be unique within a key and ``bucket`` non-decreasing along it.
-    NULL keys form one group.
+    NULL keys form one group. ``dedupe`` drops identical rows first.
     """
-    rows = _bucketed(df, bucket)
-    chunk = rows.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_chunk_rows"))
+    rows = _bucketed(df, key, bucket, dedupe)
+    in_bucket = Window.partitionBy(key, "_bucket")
+    scanned = rows.select(
+        *rows.columns,
+        F.row_number().over(in_bucket.orderBy(*order)).alias("_inner"),
+        F.count(F.lit(1)).over(in_bucket).alias("_chunk_rows"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    chunks = scanned.where(F.col("_inner") == 1).select(key, "_bucket", "_chunk_rows")
     carry_w = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk.select(
+    carry = chunks.select(
         key, "_bucket", F.coalesce(F.sum("_chunk_rows").over(carry_w), F.lit(0)).alias("_carry")
     )
-    inner_w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    scanned = rows.withColumn("_inner", F.row_number().over(inner_w))
-    carry = bounded_broadcast(carry.withColumnRenamed(key, "_carry_key").withColumnRenamed("_bucket", "_carry_bucket"))
-    # Null-safe on the key, so the NULL-key group gets its carry-in too.
-    cond = scanned[key].eqNullSafe(carry["_carry_key"]) & (scanned["_bucket"] == carry["_carry_bucket"])
-    joined = scanned.join(carry, on=cond, how="left")
+    joined = _carry_join(scanned, carry, key)
     return joined.withColumn(out, (F.col("_carry") + F.col("_inner")).cast("bigint")).drop(
-        "_bucket", "_carry", "_inner", "_carry_key", "_carry_bucket"
+        "_bucket", "_carry", "_inner", "_chunk_rows"
     )

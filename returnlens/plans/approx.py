@@ -46,7 +46,8 @@ def approx_heavy_tickers(spark: SparkSession, tables_dir: str, threshold: float
     per-ticker table.
     """
     records = load_quotes(spark, tables_dir, distinct=True, fields=("name",)).where(F.col("name").isNotNull())
-    per_name = records.groupBy("name").agg(F.count(F.lit(1)).cast("double").alias("approx_records"))
+    # One row per ticker, read for the rows and for the total: cache it.
+    per_name = records.groupBy("name").agg(F.count(F.lit(1)).cast("double").alias("approx_records")).persist()
     total = per_name.agg(F.sum("approx_records")).scalar()
     share = safe_ratio(F.col("approx_records"), total)
     return per_name.select("name", "approx_records", share.alias("approx_share")).where(

@@ -170,7 +170,9 @@ def indicator_calendar_fill(spark: SparkSession, tables_dir: str, end=None) -> D
     One aggregate per (series, date), NULL groups included, gives both the
     levels and, as its greatest date, the default ``end``.
     """
-    daily = load_indicators(spark, tables_dir).groupBy("name", "date").agg(last_non_null("value").alias("close"))
+    daily = (
+        load_indicators(spark, tables_dir).groupBy("name", "date").agg(last_non_null("value").alias("close")).persist()
+    )
     levels = daily.where(F.col("name").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull())
     stop = daily.agg(F.max("date")).scalar() if end is None else as_date(end)
     entities = levels.groupBy("name").agg(F.min("date").alias("start")).withColumn("end", stop)

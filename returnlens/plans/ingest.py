@@ -17,7 +17,7 @@ from returnlens.operators.quality import classify_records
 from returnlens.operators.scan import running_position
 from returnlens.sources import tables
 from returnlens.sources.payloads import quote_items, series_points
-from returnlens.sources.topics import distinct_records
+from returnlens.sources.topics import spread_small_scan
 
 QUOTE_RECORD_KEY = "acciones_argentinas"
 SERIES_TAIL = 30
@@ -113,11 +113,11 @@ def republish_by_issuer(envelope: DataFrame, bucket: str = "day") -> DataFrame:
     ``seq`` is computed with a bucketed prefix count (``operators.scan``) so a
     dominant issuer is numbered by many tasks, not one.
     """
-    checked = classify_records(distinct_records(envelope)).where(
+    checked = classify_records(spread_small_scan(envelope)).where(
         (F.col("reason").isNull() | (F.col("reason") != "null_value")) & ~F.col("malformed")
     )
     keyed = checked.select(
-        F.col("description").alias("message_key"), "timestamp", "partition", "offset",
+        F.col("description").alias("message_key"), "topic", "timestamp", "partition", "offset",
         "name", "date", "value", "description",
     )
     numbered = running_position(
@@ -126,6 +126,7 @@ def republish_by_issuer(envelope: DataFrame, bucket: str = "day") -> DataFrame:
         order=["timestamp", "partition", "offset"],
         bucket=F.date_trunc(bucket, F.col("timestamp")),
         out="seq",
+        dedupe=True,
     )
     return numbered.select("message_key", "seq", "name", "date", "value", "description")
 

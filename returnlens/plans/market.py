@@ -146,10 +146,13 @@ def stale_tickers(spark: SparkSession, tables_dir: str, as_of=None, max_days: in
     One aggregate per ticker (the NULL-ticker group included) yields both the
     tickers' last dates and, as their maximum, the default ``as_of``.
     """
+    # One row per ticker, read twice (rows and the default as_of): cache it so
+    # the records are parsed once.
     per_name = (
         load_quotes(spark, tables_dir)
         .groupBy("name")
         .agg(F.max("date").alias("last_date"), last_non_null("value").alias("last_value"))
+        .persist()
     )
     if as_of is None:
         reference = per_name.agg(F.max("last_date")).scalar()
@@ -171,7 +174,7 @@ def ticker_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("date").alias("active_dates"),
         F.min("timestamp").alias("first_arrival"),
         F.max("timestamp").alias("last_arrival"),
-    )
+    ).persist()  # one row per ticker, read for the rows and for the total
     total = per_name.agg(F.sum("records")).scalar()
     return per_name.withColumn("share", safe_ratio(F.col("records").cast("double"), total))
 
@@ -183,9 +186,12 @@ def late_quote_arrivals(spark: SparkSession, tables_dir: str, bucket: str = "day
     arrival order, split by arrival ``bucket`` so a hot ticker is scanned by
     many tasks (see ``operators.scan``).
     """
-    records = load_quotes(spark, tables_dir, distinct=True, fields=("name", "date")).where(
-        F.col("name").isNotNull() & F.col("date").isNotNull()
+    records = (
+        load_quotes(spark, tables_dir)
+        .select("topic", "partition", "offset", "timestamp", "name", "date")
+        .where(F.col("name").isNotNull() & F.col("date").isNotNull())
     )
+    # Re-landed copies are removed inside the scan, sharing its shuffle.
     scanned = prior_max(
         records,
         key="name",
@@ -193,6 +199,7 @@ def late_quote_arrivals(spark: SparkSession, tables_dir: str, bucket: str = "day
         value="date",
         bucket=F.date_trunc(bucket, F.col("timestamp")),
         out="prior_max_date",
+        dedupe=True,
     )
     late = scanned.where(F.col("date") < F.col("prior_max_date"))
     return late.select(
