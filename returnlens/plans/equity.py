@@ -15,11 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from returnlens.functions.dates import date_text, partition_date
-from returnlens.functions.returns import return_pct, safe_ratio, value_difference
+from returnlens.functions.dates import date_text
+from returnlens.functions.returns import return_pct, value_difference
 from returnlens.operators.joins import bounded_broadcast, keep_matching
 from returnlens.operators.latest import latest_by_issuer, latest_by_ticker, last_non_null
 from returnlens.operators.ranking import top_k
+from returnlens.operators.report import (
+    EQUITY_COLUMNS,
+    join_baseline,
+    label_snapshot,
+    portfolio_gain,
+    report_columns,
+    with_variation,
+)
 from returnlens.sources import tables
 from returnlens.sources.topics import quote_records
 
@@ -42,14 +50,7 @@ def load_equity_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def variation(joined: DataFrame, convention: str) -> DataFrame:
     """Add ``formatted_date``, ``difference`` and ``return_pct`` to a baseline/latest pair."""
-    base, latest = F.col("baseline_value"), F.col("latest_value")
-    return joined.withColumns(
-        {
-            "formatted_date": partition_date(F.col("latest_date")),
-            "difference": value_difference(base, latest, convention),
-            "return_pct": return_pct(base, latest, convention),
-        }
-    )
+    return with_variation(joined, convention)
 
 
 def equity_report(snapshot: DataFrame, baseline: DataFrame, convention: str = "standard") -> DataFrame:
@@ -60,30 +61,9 @@ def equity_report(snapshot: DataFrame, baseline: DataFrame, convention: str = "s
     whose last ticker equals its ticker: an issuer renamed after the baseline
     was taken appears once per description. NULL tickers never match.
     """
-    base = baseline.select(
-        "name",
-        "description",
-        F.col("max_date").try_cast("date").alias("baseline_date"),
-        F.col("last_value").alias("baseline_value"),
-    )
-    latest = snapshot.select(
-        "name",
-        F.col("max_date").alias("latest_date"),
-        F.col("last_value").alias("latest_value"),
-    )
-    joined = bounded_broadcast(base).join(latest, on="name", how="inner")
-    out = variation(joined, convention)
-    return out.select(
-        "name",
-        "description",
-        "baseline_date",
-        "baseline_value",
-        "latest_date",
-        "latest_value",
-        "formatted_date",
-        "difference",
-        "return_pct",
-    )
+    base = label_snapshot(baseline.select("name", "description", "max_date", "last_value"), "baseline")
+    latest = label_snapshot(snapshot.select("name", "max_date", "last_value"), "latest")
+    return report_columns(with_variation(join_baseline(base, latest), convention), EQUITY_COLUMNS)
 
 
 def portfolio_summary(report: DataFrame, capital: float = DEFAULT_CAPITAL, slots: int | None = None) -> DataFrame:
@@ -92,16 +72,7 @@ def portfolio_summary(report: DataFrame, capital: float = DEFAULT_CAPITAL, slots
     The mean divides by ``slots`` when given (a fixed number of portfolio
     positions), otherwise by the number of holdings with a return.
     """
-    pct = F.col("return_pct")
-    holdings = F.count(pct)
-    total = F.sum(pct)
-    divisor = F.lit(slots).cast("bigint") if slots is not None else holdings
-    mean = safe_ratio(total, divisor)
-    return report.agg(
-        holdings.alias("holdings"),
-        total.alias("total_return_pct"),
-        mean.alias("mean_return_pct"),
-    ).withColumn("gain", F.lit(float(capital)) * F.col("mean_return_pct") / 100.0)
+    return portfolio_gain(report, capital, slots)
 
 
 def baseline_snapshot(records: DataFrame, as_of: dt.datetime | str | None = None, k: int = PORTFOLIO_SIZE) -> DataFrame:

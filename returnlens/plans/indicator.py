@@ -21,7 +21,14 @@ from returnlens.operators.calendar import as_date, carry_forward
 from returnlens.operators.closes import priced_closes
 from returnlens.operators.joins import bounded_broadcast, keep_matching
 from returnlens.operators.latest import first_non_null, last_non_null, latest_by_series
-from returnlens.plans.equity import variation
+from returnlens.operators.report import (
+    INDICATOR_COLUMNS,
+    filter_series,
+    join_baseline,
+    label_snapshot,
+    report_columns,
+    with_variation,
+)
 from returnlens.sources import tables
 from returnlens.sources.topics import arrival, indicator_records
 
@@ -45,30 +52,15 @@ def load_indicator_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_report(snapshot: DataFrame, baseline: DataFrame, convention: str = "standard") -> DataFrame:
     """Join a series snapshot (``name, max_date, last_value``) to the baseline by name."""
-    base = baseline.select(
-        "name",
-        F.col("max_date").try_cast("date").alias("baseline_date"),
-        F.col("last_value").alias("baseline_value"),
-    )
-    latest = snapshot.select(
-        "name", F.col("max_date").alias("latest_date"), F.col("last_value").alias("latest_value")
-    )
-    joined = bounded_broadcast(base).join(latest, on="name", how="inner")
-    return variation(joined, convention).select(
-        "name",
-        "baseline_date",
-        "baseline_value",
-        "latest_date",
-        "latest_value",
-        "formatted_date",
-        "difference",
-        "return_pct",
-    )
+    base = label_snapshot(baseline.select("name", "max_date", "last_value"), "baseline")
+    latest = label_snapshot(snapshot.select("name", "max_date", "last_value"), "latest")
+    return report_columns(with_variation(join_baseline(base, latest), convention), INDICATOR_COLUMNS)
 
 
 def series_summary(report: DataFrame, names: Sequence[str] = DEFAULT_SUMMARY_SERIES) -> DataFrame:
     """Summed ``return_pct`` per listed series, in one pass over the report."""
-    sums = report.agg(
+    selected = filter_series(report, names)
+    sums = selected.agg(
         *[F.sum(F.when(F.col("name") == n, F.col("return_pct"))).alias(f"_{i}") for i, n in enumerate(names)]
     )
     pairs = F.array(

@@ -25,7 +25,11 @@ SERIES_TAIL = 30
 
 def quote_messages_from_payloads(payloads: DataFrame) -> DataFrame:
     """Flat quote messages: ``fetch_id, pos, key, name, date, value, description``."""
-    items = quote_items(payloads)
+    return normalize_quotes(quote_items(payloads))
+
+
+def normalize_quotes(items: DataFrame) -> DataFrame:
+    """Quote items to message fields: ticker, trade date, last price, issuer, constant record key."""
     return items.select(
         "fetch_id",
         "pos",
@@ -45,6 +49,11 @@ def quote_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_messages_from_payloads(payloads: DataFrame, tail: int = SERIES_TAIL) -> DataFrame:
     """The last ``min(n, tail)`` points of each series response, tagged with the series name."""
     points = series_points(payloads).where(F.col("pos") >= F.col("n") - tail)
+    return normalize_series(points)
+
+
+def normalize_series(points: DataFrame) -> DataFrame:
+    """Series points to message fields, tagged with the series name from the URL."""
     return points.select(
         "fetch_id",
         "pos",

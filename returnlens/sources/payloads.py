@@ -7,14 +7,21 @@ that Spark can partition and shuffle like any other record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnlens import schemas
+
 from returnlens.functions.json_fields import is_array, is_object, json_type_of, parse_document
 
 QUOTE_ITEM_FIELDS = ("simbolo", "fecha", "ultimoPrecio", "descripcion")
 
 
+def explode_items(df: DataFrame, items: Column, keep: list[str]) -> DataFrame:
+    """One row per element of the array ``items``, with its 0-based ``pos`` and the ``keep`` columns."""
+    return df.select(*keep, F.posexplode(items).alias("pos", "_item"))
+
+
 def quote_items(payloads: DataFrame) -> DataFrame:
     """One row per element of ``titulos`` in usable quote bodies, repeats kept.
 
@@ -26,7 +33,7 @@ def quote_items(payloads: DataFrame) -> DataFrame:
     usable = docs.where(is_object(F.col("_doc"))).select(
         "fetch_id", "fetched_at", F.try_variant_get("_doc", "$.titulos", "array<variant>").alias("_items")
     )
-    items = usable.select("fetch_id", "fetched_at", F.posexplode("_items").alias("pos", "_item"))
+    items = explode_items(usable, F.col("_items"), ["fetch_id", "fetched_at"])
     raw = items.select(
         "fetch_id", "fetched_at", "pos",
         *[F.variant_get("_item", f"$.{n}", "variant").alias(f"_{n}") for n in QUOTE_ITEM_FIELDS],
@@ -53,9 +60,7 @@ def series_points(payloads: DataFrame) -> DataFrame:
     usable = docs.where(is_array(F.col("_doc"))).select(
         "fetch_id", "fetched_at", "url", F.try_variant_get("_doc", "$", "array<variant>").alias("_items")
     )
-    items = usable.select(
-        "fetch_id", "fetched_at", "url", F.size("_items").alias("n"), F.posexplode("_items").alias("pos", "_item")
-    )
+    items = explode_items(usable.withColumn("n", F.size("_items")), F.col("_items"), ["fetch_id", "fetched_at", "url", "n"])
     raw = items.select(
         "fetch_id", "fetched_at", "url", "n", "pos",
         F.variant_get("_item", "$.d", "variant").alias("_d"),
@@ -71,3 +76,13 @@ def series_points(payloads: DataFrame) -> DataFrame:
         "fetch_id", "fetched_at", "url", F.col("n").cast("int").alias("n"), F.col("pos").cast("int").alias("pos"),
         F.inline(F.array(fields)),
     )
+
+
+def scan_quote_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Landed whole-market quote responses at ``path``, one row per listed item."""
+    return quote_items(spark.read.schema(schemas.PAYLOADS).parquet(path))
+
+
+def scan_series_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Landed series responses at ``path``, one row per point."""
+    return series_points(spark.read.schema(schemas.PAYLOADS).parquet(path))

@@ -65,3 +65,16 @@ def test_normalize_description(spark):
     assert got[2] == "rio claro s.a."
     assert got[3] is None
     assert normalize_text("Straße") == "strasse"
+
+
+def test_tail_per_series_keeps_min_n_30(spark):
+    from returnlens.operators.series import tail_per_series, union_series
+
+    sizes = {"a": 5, "b": 20, "c": 29, "d": 30, "e": 40}
+    rows = [(name, i) for name, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "name string, seq long")
+    kept = {r["name"]: r["count"] for r in tail_per_series(df, 30).groupBy("name").count().collect()}
+    assert kept == {"a": 5, "b": 20, "c": 29, "d": 30, "e": 30}
+    assert tail_per_series(df, 30).where("name = 'e'").agg(F.min("seq")).first()[0] == 10
+    both = union_series(df, spark.createDataFrame([("z", 1, 2.5)], "name string, seq long, value double"))
+    assert both.count() == len(rows) + 1 and "value" in both.columns
