@@ -42,3 +42,8 @@ def series_name_clean(url: Column) -> Column:
 
 def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

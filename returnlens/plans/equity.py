@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from returnlens.functions.dates import date_text
+from returnlens.functions.dates import date_text, utc_day
 from returnlens.functions.returns import return_pct, value_difference
+from returnlens.operators.history import snapshots_by_run_date
 from returnlens.operators.joins import bounded_broadcast, keep_matching
 from returnlens.operators.latest import latest_by_issuer, latest_by_ticker, last_non_null
 from returnlens.operators.ranking import top_k
@@ -214,86 +215,25 @@ def baseline_missing_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_from_report(records, load_equity_baseline(spark, tables_dir))
 
 
-DEFAULT_HISTORY_START = dt.date(2023, 1, 2)
-DEFAULT_HISTORY_END = dt.date(2024, 12, 31)
-
-
-def _run_date_array(run_dates) -> Column:
-    if run_dates is None:
-        start = F.lit(str(DEFAULT_HISTORY_START)).cast("date")
-        end = F.lit(str(DEFAULT_HISTORY_END)).cast("date")
-        return F.sequence(start, end, F.expr("INTERVAL 1 DAY"))
-    return F.array(*[F.lit(str(d)).cast("date") for d in run_dates]).cast("array<date>")
-
-
 def report_history(records: DataFrame, baseline: DataFrame, run_dates=None, convention: str = "standard") -> DataFrame:
     """The equity report as a run on each ``run_date`` would have produced it.
 
-    A run on date R sees the records that arrived before R + 1 day. Only
-    issuers that ever quoted a baseline ticker can match, so records are cut
-    to those issuers first. Their records are then reduced to one row per
-    (issuer, arrival day) — greatest date and last non-NULL price and ticker
-    of the day — and a running window over arrival days turns these into the
-    issuer snapshot at the end of each day. Each run date takes the snapshot
-    of the latest arrival day not after it.
+    Only issuers that ever quoted a baseline ticker can match, so records are
+    cut to those issuers first (NULL description included), then turned into
+    per-run-date issuer snapshots (``operators.history``) and matched to the
+    baseline by last ticker.
     """
     names = bounded_broadcast(baseline.where(F.col("name").isNotNull()).select("name").distinct())
     issuers = records.join(names, on="name", how="left_semi").select("description").distinct()
     issuers = bounded_broadcast(issuers.withColumnRenamed("description", "_issuer"))
     relevant = records.join(issuers, on=records["description"].eqNullSafe(issuers["_issuer"]), how="left_semi")
-    per_day = relevant.groupBy("description", F.to_date("timestamp").alias("day")).agg(
-        F.max("date").alias("_max_date"),
-        last_non_null("value").alias("_value"),
-        last_non_null("name").alias("_name"),
-    )
-    calendar = per_day.select("description").distinct().select(
-        "description", F.explode(_run_date_array(run_dates)).alias("day")
-    )
-    rows = per_day.withColumn("_run", F.lit(0)).unionByName(
-        calendar.select(
-            "description",
-            "day",
-            F.lit(None).cast("date").alias("_max_date"),
-            F.lit(None).cast("double").alias("_value"),
-            F.lit(None).cast("string").alias("_name"),
-            F.lit(1).alias("_run"),
-        )
-    )
-    upto = Window.partitionBy("description").orderBy("day", "_run").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    snap = rows.select(
-        "description",
-        F.col("day").alias("run_date"),
-        "_run",
-        F.max("_max_date").over(upto).alias("max_date"),
-        F.last("_value", ignorenulls=True).over(upto).alias("last_value"),
-        F.last("_name", ignorenulls=True).over(upto).alias("name"),
-        F.sum(F.lit(1) - F.col("_run")).over(upto).alias("_seen"),
-    ).where((F.col("_run") == 1) & (F.col("_seen") > 0))
-    base = bounded_broadcast(
-        baseline.select(
-            "name",
-            F.col("description").alias("_base_description"),
-            F.col("max_date").try_cast("date").alias("baseline_date"),
-            F.col("last_value").alias("baseline_value"),
-        )
-    )
-    joined = snap.select(
-        "run_date", "name", F.col("max_date").alias("latest_date"), F.col("last_value").alias("latest_value")
-    ).join(base, on="name", how="inner")
-    return variation(joined, convention).select(
-        "run_date",
-        "name",
-        F.col("_base_description").alias("description"),
-        "baseline_date",
-        "baseline_value",
-        "latest_date",
-        "latest_value",
-        "formatted_date",
-        "difference",
-        "return_pct",
+    snap = snapshots_by_run_date(relevant, "description", ("value", "name"), run_dates)
+    base = label_snapshot(
+        baseline.select("name", F.col("description").alias("_base_description"), "max_date", "last_value"), "baseline"
     )
+    latest = label_snapshot(snap.select("run_date", "name", "max_date", F.col("value").alias("last_value")), "latest")
+    joined = join_baseline(base, latest).withColumnRenamed("_base_description", "description")
+    return report_columns(with_variation(joined, convention), ("run_date",) + EQUITY_COLUMNS)
 
 
 def equity_report_history(spark: SparkSession, tables_dir: str, run_dates=None) -> DataFrame:

@@ -19,6 +19,7 @@ from returnlens.functions.dates import date_text, month_start
 from returnlens.functions.returns import pct_change
 from returnlens.operators.calendar import as_date, carry_forward
 from returnlens.operators.closes import priced_closes
+from returnlens.operators.history import snapshots_by_run_date
 from returnlens.operators.joins import bounded_broadcast, keep_matching
 from returnlens.operators.latest import first_non_null, last_non_null, latest_by_series
 from returnlens.operators.report import (
@@ -201,3 +202,17 @@ def indicator_daily_returns(spark: SparkSession, tables_dir: str, start=DEFAULT_
     return baseline_daily_levels(
         load_indicators(spark, tables_dir), load_indicator_baseline(spark, tables_dir), start, end
     )
+
+
+def indicator_history(records: DataFrame, baseline: DataFrame, run_dates=None, convention: str = "standard") -> DataFrame:
+    """The indicator report as a run on each ``run_date`` would have produced it."""
+    relevant = keep_matching(records.where(F.col("name").isNotNull()), baseline.where(F.col("name").isNotNull()), "name")
+    snap = snapshots_by_run_date(relevant, "name", ("value",), run_dates)
+    base = label_snapshot(baseline.select("name", "max_date", "last_value"), "baseline")
+    latest = label_snapshot(snap.select("run_date", "name", "max_date", F.col("value").alias("last_value")), "latest")
+    return report_columns(with_variation(join_baseline(base, latest), convention), ("run_date",) + INDICATOR_COLUMNS)
+
+
+def indicator_report_history(spark: SparkSession, tables_dir: str, run_dates=None) -> DataFrame:
+    """Point-in-time history of the indicator report, one set of rows per run date."""
+    return indicator_history(load_indicators(spark, tables_dir), load_indicator_baseline(spark, tables_dir), run_dates)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnlens.functions.dates import utc_day
 from returnlens.functions.json_fields import is_array, is_object, json_type_of, parse_document
 from returnlens.operators.quality import classify_records
 from returnlens.sources import tables
@@ -47,7 +48,7 @@ def record_checks(envelope: DataFrame) -> DataFrame:
     are all that reach the shuffle, and ``copies`` counts the landed rows.
     """
     checked = classify_records(spread_small_scan(envelope)).select(
-        "topic", "partition", "offset", F.to_date("timestamp").alias("day"), "reason", "malformed"
+        "topic", "partition", "offset", utc_day(F.col("timestamp")).alias("day"), "reason", "malformed"
     )
     return checked.groupBy("topic", "partition", "offset", "day", "reason", "malformed").agg(
         F.count(F.lit(1)).alias("copies")

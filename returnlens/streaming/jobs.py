@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from returnlens.functions.dates import utc_day
 from returnlens import schemas
 from returnlens.operators.joins import bounded_broadcast
 from returnlens.operators.latest import last_non_null
@@ -278,7 +279,7 @@ def start_quality_counts(stream: DataFrame, sink: str, checkpoint: str, trigger_
     """Per topic and arrival day counters, each record counted once across restarts."""
     checked = classify_records(stream).select("topic", "partition", "offset", "timestamp", "reason", "malformed")
     unique = drop_relanded(checked, keys=("topic", "partition", "offset"))
-    counts = unique.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
+    counts = unique.groupBy("topic", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason") == "null_value", 1)).alias("null_values"),
         F.count(F.when(F.col("malformed"), 1)).alias("malformed"),

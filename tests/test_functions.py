@@ -78,3 +78,18 @@ def test_tail_per_series_keeps_min_n_30(spark):
     assert tail_per_series(df, 30).where("name = 'e'").agg(F.min("seq")).first()[0] == 10
     both = union_series(df, spark.createDataFrame([("z", 1, 2.5)], "name string, seq long, value double"))
     assert both.count() == len(rows) + 1 and "value" in both.columns
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    from returnlens.functions.dates import utc_day
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Argentina/Buenos_Aires")
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 2, 10, 1, 30, tzinfo=dt.timezone.utc),)], "ts timestamp"
+        )
+        assert df.select(utc_day(F.col("ts"))).first()[0] == dt.date(2024, 2, 10)
+        assert df.select(F.to_date("ts")).first()[0] == dt.date(2024, 2, 9)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
