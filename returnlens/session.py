@@ -20,6 +20,22 @@ SESSION_CONF = {
 }
 
 
+# Starting points for a large cluster (hundreds of executors, tens of TB of
+# landed records): splits and shuffle partitions of a few hundred MB, adaptive
+# coalescing and skew splitting on, RocksDB for streaming state. Tune the
+# partition count to about input size / 256 MB.
+LARGE_SCALE_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(master: str | None = None, app_name: str = "returnlens", **conf: str) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
