@@ -67,12 +67,18 @@ def is_number_type(type_name: Column) -> Column:
     return type_name.isin(*_INTEGRAL_TYPES, *_FLOAT_TYPES) | type_name.startswith("DECIMAL")
 
 
-def is_object(doc: Column) -> Column:
-    return F.schema_of_variant(doc).startswith("OBJECT")
+def is_object(doc: Column, text: Column) -> Column:
+    """True when ``doc`` (parsed from ``text``) is a JSON object.
+
+    Looks at the first significant character of the text rather than the
+    parsed value's schema, which would walk the whole document.
+    """
+    return doc.isNotNull() & _stripped(text).startswith("{")
 
 
-def is_array(doc: Column) -> Column:
-    return F.schema_of_variant(doc).startswith("ARRAY")
+def is_array(doc: Column, text: Column) -> Column:
+    """True when ``doc`` (parsed from ``text``) is a JSON array."""
+    return doc.isNotNull() & _stripped(text).startswith("[")
 
 
 def string_field(doc: Column, path: str) -> Column:

@@ -135,11 +135,11 @@ def payload_check(payloads: DataFrame, shape: str) -> DataFrame:
     """Add ``reason`` (NULL when usable) to landed responses; ``shape`` is 'quotes' or 'series'."""
     staged = payloads.withColumn("_doc", parse_document(F.col("body")))
     if shape == "quotes":
-        good_shape = is_object(F.col("_doc")) & json_type_of(
+        good_shape = is_object(F.col("_doc"), F.col("body")) & json_type_of(
             F.variant_get("_doc", "$.titulos", "variant")
         ).startswith("ARRAY")
     else:
-        good_shape = is_array(F.col("_doc"))
+        good_shape = is_array(F.col("_doc"), F.col("body"))
     reason = (
         F.when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), F.lit("empty"))
         .when(F.col("_doc").isNull(), F.lit("not_json"))

@@ -29,9 +29,15 @@ def quote_items(payloads: DataFrame) -> DataFrame:
     ``simbolo, fecha, descripcion`` (strings, NULL unless JSON strings) and
     ``ultimoPrecio`` (double, NULL unless a JSON number).
     """
-    docs = payloads.select("fetch_id", "fetched_at", parse_document(F.col("body")).alias("_doc"))
-    usable = docs.where(is_object(F.col("_doc"))).select(
-        "fetch_id", "fetched_at", F.try_variant_get("_doc", "$.titulos", "array<variant>").alias("_items")
+    docs = payloads.select("fetch_id", "fetched_at", "body", parse_document(F.col("body")).alias("_doc"))
+    # Unusable bodies get no item array and so explode to no rows; no filter on
+    # the parsed document, which the optimizer would inline and parse twice.
+    usable = docs.select(
+        "fetch_id",
+        "fetched_at",
+        F.when(
+            is_object(F.col("_doc"), F.col("body")), F.try_variant_get("_doc", "$.titulos", "array<variant>")
+        ).alias("_items"),
     )
     items = explode_items(usable, F.col("_items"), ["fetch_id", "fetched_at"])
     raw = items.select(
@@ -56,9 +62,14 @@ def series_points(payloads: DataFrame) -> DataFrame:
     Columns: ``fetch_id, fetched_at, url, pos`` (0-based), ``n`` (array
     length), ``d`` (string or NULL) and ``v`` (double, NULL unless a number).
     """
-    docs = payloads.select("fetch_id", "fetched_at", "url", parse_document(F.col("body")).alias("_doc"))
-    usable = docs.where(is_array(F.col("_doc"))).select(
-        "fetch_id", "fetched_at", "url", F.try_variant_get("_doc", "$", "array<variant>").alias("_items")
+    docs = payloads.select("fetch_id", "fetched_at", "url", "body", parse_document(F.col("body")).alias("_doc"))
+    usable = docs.select(
+        "fetch_id",
+        "fetched_at",
+        "url",
+        F.when(is_array(F.col("_doc"), F.col("body")), F.try_variant_get("_doc", "$", "array<variant>")).alias(
+            "_items"
+        ),
     )
     items = explode_items(usable.withColumn("n", F.size("_items")), F.col("_items"), ["fetch_id", "fetched_at", "url", "n"])
     raw = items.select(
