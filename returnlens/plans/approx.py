@@ -22,7 +22,7 @@ PERCENTILE_ACCURACY = 10_000
 
 def approx_distinct_tickers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct tickers quoted per trade date."""
-    records = load_quotes(spark, tables_dir).where(F.col("date").isNotNull())
+    records = load_quotes(spark, tables_dir, fields=("name", "date")).where(F.col("date").isNotNull())
     return records.groupBy("date").agg(
         F.approx_count_distinct("name", rsd=DISTINCT_RSD).cast("double").alias("approx_tickers")
     )
@@ -30,7 +30,7 @@ def approx_distinct_tickers_per_day(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_daily_change_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of close-to-close changes per date."""
-    changes = with_changes(priced_closes(load_quotes(spark, tables_dir))).where(F.col("change_pct").isNotNull())
+    changes = with_changes(priced_closes(load_quotes(spark, tables_dir, fields=("name", "date", "value")))).where(F.col("change_pct").isNotNull())
     pct = F.percentile_approx("change_pct", [0.1, 0.5, 0.9], PERCENTILE_ACCURACY)
     per_day = changes.groupBy("date").agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
     return per_day.select(

@@ -75,4 +75,5 @@ def forecast_closes(quotes: DataFrame, indicators: DataFrame, min_pairs: int = M
 
 def next_day_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast of each ticker's close on its next trade date."""
-    return forecast_closes(load_quotes(spark, tables_dir), load_indicators(spark, tables_dir))
+    quotes = load_quotes(spark, tables_dir, fields=("name", "date", "value"))
+    return forecast_closes(quotes, load_indicators(spark, tables_dir))

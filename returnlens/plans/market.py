@@ -18,6 +18,9 @@ from returnlens.operators.closes import daily_closes, price_bars, priced_closes,
 from returnlens.operators.latest import last_non_null
 from returnlens.operators.scan import prior_max
 from returnlens.plans.equity import load_quotes
+
+# Fields a close-based query reads from each quote.
+CLOSE_FIELDS = ("name", "date", "value")
 from returnlens.sources.topics import arrival
 
 
@@ -38,7 +41,7 @@ def daily_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def close_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close dates of every ticker with the change from its previous close."""
-    return with_changes(priced_closes(load_quotes(spark, tables_dir)))
+    return with_changes(priced_closes(load_quotes(spark, tables_dir, fields=CLOSE_FIELDS)))
 
 
 def drawdowns(closes: DataFrame) -> DataFrame:
@@ -68,14 +71,14 @@ def drawdowns(closes: DataFrame) -> DataFrame:
 
 def max_drawdown_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worst peak-to-trough fall of each ticker's daily close, with peak and trough dates."""
-    return drawdowns(priced_closes(load_quotes(spark, tables_dir))).select(
+    return drawdowns(priced_closes(load_quotes(spark, tables_dir, fields=CLOSE_FIELDS))).select(
         "name", "max_drawdown_pct", "peak_date", "trough_date"
     )
 
 
 def daily_return_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and sample standard deviation of each ticker's close-to-close changes."""
-    changes = with_changes(priced_closes(load_quotes(spark, tables_dir)))
+    changes = with_changes(priced_closes(load_quotes(spark, tables_dir, fields=CLOSE_FIELDS)))
     return changes.groupBy("name").agg(
         F.count("change_pct").alias("n_changes"),
         F.avg("change_pct").alias("mean_change_pct"),
@@ -90,7 +93,7 @@ def daily_top_movers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     in each task before the shuffle (a group-limit), so the window sees at
     most ``k`` rows per date and task.
     """
-    changes = with_changes(priced_closes(load_quotes(spark, tables_dir))).where(F.col("change_pct").isNotNull())
+    changes = with_changes(priced_closes(load_quotes(spark, tables_dir, fields=CLOSE_FIELDS))).where(F.col("change_pct").isNotNull())
     w = Window.partitionBy("date").orderBy(F.col("change_pct").desc(), F.col("name").asc())
     ranked = changes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("date", F.col("rank").cast("int").alias("rank"), "name", "close", "change_pct")
@@ -98,7 +101,7 @@ def daily_top_movers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
 
 def monthly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-end close and month-over-month return per ticker."""
-    closes = priced_closes(load_quotes(spark, tables_dir))
+    closes = priced_closes(load_quotes(spark, tables_dir, fields=CLOSE_FIELDS))
     months = closes.groupBy("name", month_start(F.col("date")).alias("month")).agg(
         F.max_by("close", "date").alias("month_close")
     )
@@ -124,12 +127,12 @@ def rolling_returns(closes: DataFrame, days: int = 30) -> DataFrame:
 
 def rolling_30d_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 30-day return of each ticker on every close date."""
-    return rolling_returns(priced_closes(load_quotes(spark, tables_dir)), 30)
+    return rolling_returns(priced_closes(load_quotes(spark, tables_dir, fields=CLOSE_FIELDS)), 30)
 
 
 def daily_market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trade date: tickers with a close, advancers, decliners, unchanged, first quotes."""
-    changes = with_changes(priced_closes(load_quotes(spark, tables_dir)))
+    changes = with_changes(priced_closes(load_quotes(spark, tables_dir, fields=CLOSE_FIELDS)))
     c = F.col("change_pct")
     return changes.groupBy("date").agg(
         F.count(F.lit(1)).alias("tickers"),
@@ -149,7 +152,7 @@ def stale_tickers(spark: SparkSession, tables_dir: str, as_of=None, max_days: in
     # One row per ticker, read twice (rows and the default as_of): cache it so
     # the records are parsed once.
     per_name = (
-        load_quotes(spark, tables_dir)
+        load_quotes(spark, tables_dir, fields=CLOSE_FIELDS)
         .groupBy("name")
         .agg(F.max("date").alias("last_date"), last_non_null("value").alias("last_value"))
         .persist()
@@ -187,7 +190,7 @@ def late_quote_arrivals(spark: SparkSession, tables_dir: str, bucket: str = "day
     many tasks (see ``operators.scan``).
     """
     records = (
-        load_quotes(spark, tables_dir)
+        load_quotes(spark, tables_dir, fields=("name", "date"))
         .select("topic", "partition", "offset", "timestamp", "name", "date")
         .where(F.col("name").isNotNull() & F.col("date").isNotNull())
     )

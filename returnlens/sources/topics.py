@@ -90,7 +90,7 @@ def distinct_records(envelope: DataFrame) -> DataFrame:
     return envelope.select("topic", "partition", "offset", "timestamp", "key", "value").distinct()
 
 
-def parse_records(envelope: DataFrame, with_key: bool = False) -> DataFrame:
+def parse_records(envelope: DataFrame, with_key: bool = False, fields=None) -> DataFrame:
     """Parse record values into ``name, description, date, value``.
 
     Fields that are missing, JSON null, of the wrong JSON type or unparsable
@@ -102,13 +102,16 @@ def parse_records(envelope: DataFrame, with_key: bool = False) -> DataFrame:
     inlining it into each use.
     """
     meta = ["topic", "partition", "offset", "timestamp"]
-    names = ["name", "description", "date", "value"] + (["key"] if with_key else [])
+    # Only the requested fields are extracted and typed.
+    names = list(fields or ("name", "description", "date", "value")) + (["key"] if with_key else [])
     texts = envelope.select(*meta, utf8_text(F.col("value")).alias("_text"))
     docs = texts.select(*meta, parse_document(F.col("_text")).alias("_doc"))
     raw = docs.select(*meta, *[F.variant_get("_doc", f"$.{n}", "variant").alias(f"_{n}") for n in names])
     typed = {n: F.when(json_type_of(F.col(f"_{n}")) == "STRING", F.col(f"_{n}").cast("string")) for n in names}
-    typed["value"] = F.when(is_number_type(json_type_of(F.col("_value"))), F.col("_value").cast("double"))
-    typed["date"] = iso_date(typed["date"])
+    if "value" in typed:
+        typed["value"] = F.when(is_number_type(json_type_of(F.col("_value"))), F.col("_value").cast("double"))
+    if "date" in typed:
+        typed["date"] = iso_date(typed["date"])
     # The parsed fields leave through a generator: filters on them cannot be
     # pushed below it, so the optimizer never inlines the parse into a filter
     # (which would evaluate it once per reference).
@@ -121,7 +124,7 @@ RECORD_META = ("topic", "partition", "offset", "timestamp")
 
 
 def _records(envelope: DataFrame, distinct: bool, fields, with_key: bool = False) -> DataFrame:
-    records = parse_records(spread_small_scan(envelope), with_key=with_key)
+    records = parse_records(spread_small_scan(envelope), with_key=with_key, fields=fields)
     if not distinct:
         return records
     # Copies are identical records, so one row per (topic, partition, offset)
@@ -143,6 +146,9 @@ def quote_records(envelope: DataFrame, distinct: bool = False, fields=None) -> D
     return _records(envelope, distinct, fields)
 
 
+INDICATOR_FIELDS = ("name", "date", "value")
+
+
 def indicator_records(envelope: DataFrame, distinct: bool = False, with_key: bool = False, fields=None) -> DataFrame:
-    """Parsed indicator points (``description`` is always NULL)."""
-    return _records(envelope, distinct, fields, with_key=with_key)
+    """Parsed indicator points: ``name, date, value`` (indicator messages carry no description)."""
+    return _records(envelope, distinct, fields or INDICATOR_FIELDS, with_key=with_key)
