@@ -7,6 +7,10 @@ everything present, then stop — into a fresh folder under the session's
 checkpoint directory, and return the job's final table read back from its
 sink. Running the same job again on the same folders resumes from the
 checkpoint and changes nothing.
+
+The state-store provider is a deployment setting: large deployments set
+RocksDB (``session.LARGE_SCALE_CONF`` or ``streaming.operators.use_rocksdb_state``)
+before a query's first run, since a checkpoint keeps the provider it started with.
 """
 
 from __future__ import annotations
@@ -30,7 +34,6 @@ from returnlens.streaming.operators import (
     drop_relanded,
     newest_per_key,
     run_available,
-    use_rocksdb_state,
     write_batch_partition,
 )
 from returnlens.streaming.sources import topic_stream
@@ -79,7 +82,6 @@ def start_ingest(
 
 
 def _ingest(spark: SparkSession, tables_dir: str, table: str, with_description: bool) -> DataFrame:
-    use_rocksdb_state(spark)
     work = fresh_dir(spark, f"{table}_ingest")
     stream = topic_stream(spark, tables_dir, f"{table}.parquet")
     run_available(start_ingest(stream, f"{work}/table", f"{work}/checkpoint", with_description))
@@ -192,7 +194,6 @@ def read_returns(spark: SparkSession, sink: str, kind: str) -> DataFrame:
 
 
 def _returns(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    use_rocksdb_state(spark)
     table = tables.QUOTE_MESSAGES if kind == "equity" else tables.INDICATOR_MESSAGES
     baseline = load_equity_baseline(spark, tables_dir) if kind == "equity" else load_indicator_baseline(spark, tables_dir)
     work = fresh_dir(spark, f"stream_{kind}_returns")
@@ -233,7 +234,6 @@ def start_daily_close(stream: DataFrame, sink: str, checkpoint: str, trigger_now
 
 def stream_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming daily close per ticker and quote date, including late quotes for old dates."""
-    use_rocksdb_state(spark)
     work = fresh_dir(spark, "stream_daily_close")
     stream = topic_stream(spark, tables_dir, f"{tables.QUOTE_MESSAGES}.parquet")
     run_available(start_daily_close(stream, f"{work}/rows", f"{work}/checkpoint"))
@@ -269,7 +269,6 @@ def start_quarantine(stream: DataFrame, sink: str, checkpoint: str, trigger_now:
 
 def stream_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming quarantine of unusable records from both topics."""
-    use_rocksdb_state(spark)
     work = fresh_dir(spark, "stream_message_quarantine")
     run_available(start_quarantine(both_topic_streams(spark, tables_dir), f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table").select("topic", "partition", "offset", "reason", "raw")
@@ -297,7 +296,6 @@ def start_quality_counts(stream: DataFrame, sink: str, checkpoint: str, trigger_
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming data-quality counters per topic and arrival day."""
-    use_rocksdb_state(spark)
     work = fresh_dir(spark, "stream_quality_counts")
     run_available(start_quality_counts(both_topic_streams(spark, tables_dir), f"{work}/rows", f"{work}/checkpoint"))
     rows = newest_per_key(spark, f"{work}/rows", ["topic", "day"])

@@ -4,9 +4,10 @@ Exactly once. Progress lives in the checkpoint; the file sink commits each
 micro-batch atomically through its metadata log, so a restart resumes after
 the last committed batch without loss or duplicates. Re-landed copies of a
 record (same partition and offset) are removed by streaming de-duplication;
-with no delay its state keeps every key (use the RocksDB state store at
-scale), with a delay only keys inside the event-time window are kept, which
-suits Kafka, where a broker timestamp never runs far behind.
+with no delay its state keeps every key (set the RocksDB state store at
+scale, see ``use_rocksdb_state``), with a delay only keys inside the
+event-time window are kept, which suits Kafka, where a broker timestamp never
+runs far behind.
 
 Upserts. Aggregates run in ``update`` mode: each micro-batch emits only the
 keys it changed. ``write_batch_partition`` writes those rows under their own
