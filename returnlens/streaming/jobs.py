@@ -141,7 +141,7 @@ def _report_rows(kind: str, baseline: DataFrame):
                 F.col("max_date").alias("latest_date"),
                 F.col("last_value").alias("latest_value"),
             )
-        joined = snap.join(F.broadcast(base), F.col("_latest_name") == F.col("_base_name"), "left")
+        joined = snap.join(base, F.col("_latest_name") == F.col("_base_name"), "left")
         rows = variation(joined, "standard")
         return rows.select(
             F.to_json(F.struct(F.col("snapshot_key").alias("k"))).alias("snapshot_key"),
