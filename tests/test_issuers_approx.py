@@ -138,3 +138,32 @@ def test_approx_heavy_tickers(spark, table_set, records):
             assert name not in got
     for name, row in got.items():
         assert abs(row["approx_records"] - counts[name]) <= 0.001 * total
+
+
+def test_asset_drawdowns_match_brute_force(spark, table_set):
+    from returnlens.plans.compare import asset_drawdowns, compare_assets
+
+    series = {}
+    for r in compare_assets(spark, table_set).collect():
+        if r["return_pct"] is not None:
+            series.setdefault(r["asset"], []).append((r["day"], 1 + r["return_pct"] / 100))
+    want = {}
+    for asset, points in series.items():
+        points.sort()
+        if max(v for _, v in points) <= 0:
+            continue
+        peak, peak_day, best = None, None, (0.0, None, None)
+        first_peak_day = {}
+        for day, value in points:
+            if peak is None or value > peak:
+                peak, peak_day = value, day
+            dd = (peak - value) / peak * 100 if peak > 0 else None
+            if dd is not None and (best[2] is None or dd > best[0]):
+                best = (dd, peak_day, day)
+        want[asset] = best
+    got = {r["asset"]: (r["max_drawdown_pct"], r["peak_date"], r["trough_date"]) for r in asset_drawdowns(spark, table_set).collect()}
+    assert set(got) == set(want)
+    for asset, (dd, peak_day, trough_day) in want.items():
+        assert got[asset][0] == pytest.approx(dd, abs=1e-9)
+        assert got[asset][2] == trough_day
+        assert got[asset][1] == peak_day
