@@ -116,7 +116,7 @@ def payload_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_payload_prices(tables.read_table(spark, tables_dir, tables.QUOTE_PAYLOADS))
 
 
-def republish_by_issuer(envelope: DataFrame, bucket: str = "day") -> DataFrame:
+def republish_by_issuer(envelope: DataFrame, bucket: str = "hour") -> DataFrame:
     """Well-formed quote records keyed by description, numbered in arrival order per key.
 
     ``seq`` is computed with a bucketed prefix count (``operators.scan``) so a

@@ -182,7 +182,7 @@ def ticker_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_name.withColumn("share", safe_ratio(F.col("records").cast("double"), total))
 
 
-def late_quote_arrivals(spark: SparkSession, tables_dir: str, bucket: str = "day") -> DataFrame:
+def late_quote_arrivals(spark: SparkSession, tables_dir: str, bucket: str = "hour") -> DataFrame:
     """Records dated before a newer date of the same ticker that had already arrived.
 
     The running "greatest date seen so far" per ticker is a prefix scan over
