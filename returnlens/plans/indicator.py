@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from returnlens.functions.dates import date_text, month_start
 from returnlens.functions.returns import pct_change
 from returnlens.operators.calendar import as_date, carry_forward
-from returnlens.operators.closes import priced_closes
+from returnlens.operators.closes import priced_closes, with_changes
 from returnlens.operators.history import snapshots_by_run_date
 from returnlens.operators.joins import bounded_broadcast, keep_matching
 from returnlens.operators.latest import first_non_null, last_non_null, latest_by_series
@@ -216,3 +216,19 @@ def indicator_history(records: DataFrame, baseline: DataFrame, run_dates=None, c
 def indicator_report_history(spark: SparkSession, tables_dir: str, run_dates=None) -> DataFrame:
     """Point-in-time history of the indicator report, one set of rows per run date."""
     return indicator_history(load_indicators(spark, tables_dir), load_indicator_baseline(spark, tables_dir), run_dates)
+
+
+def series_daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of every series from its previous dated level, on each date with a level.
+
+    ``change_pct`` is NULL on a series' first level or after a zero level. It
+    sets dollar and deposit moves beside share moves (``plans.market``).
+    """
+    changes = with_changes(series_levels(load_indicators(spark, tables_dir)))
+    return changes.select(
+        "name",
+        "date",
+        F.col("close").alias("level"),
+        F.col("prev_close").alias("prev_level"),
+        "change_pct",
+    )
