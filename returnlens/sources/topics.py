@@ -91,7 +91,7 @@ def distinct_records(envelope: DataFrame) -> DataFrame:
 
 
 def parse_records(envelope: DataFrame, with_key: bool = False, fields=None) -> DataFrame:
-    """Parse record values into ``name, description, date, value``.
+    """Parse record values into ``name, description, date, value`` (or the given ``fields``).
 
     Fields that are missing, JSON null, of the wrong JSON type or unparsable
     become NULL; a record that is not valid JSON keeps its metadata with all
@@ -141,7 +141,7 @@ def quote_records(envelope: DataFrame, distinct: bool = False, fields=None) -> D
     Latest-value aggregates (greatest date, last-arriving value) are not
     changed by identical copies, so they skip the de-duplication shuffle;
     anything that counts records asks for ``distinct=True``, naming the
-    ``fields`` it needs so only those are shuffled.
+    ``fields`` it needs so only those are parsed and shuffled.
     """
     return _records(envelope, distinct, fields)
 
