@@ -37,14 +37,15 @@ def _absent(type_name: Column) -> Column:
     return type_name.isNull() | (type_name == "VOID")
 
 
-def classify_records(envelope: DataFrame) -> DataFrame:
+def classify_records(envelope: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Record metadata, parsed fields, ``reason``, ``malformed`` and ``raw`` text.
 
     Like ``sources.topics.parse_records``, the parse is staged so it runs
     once per record, and the results leave through a generator so filters on
-    them are not pushed into the parse.
+    them are not pushed into the parse. ``carry`` names extra envelope
+    columns to keep.
     """
-    meta = ["topic", "partition", "offset", "timestamp"]
+    meta = ["topic", "partition", "offset", "timestamp", *carry]
     texts = envelope.select(
         *meta, F.col("value").isNull().alias("_null"), utf8_text(F.col("value")).alias("_text"),
         F.col("value").cast("string").alias("_raw"),

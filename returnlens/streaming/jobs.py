@@ -32,6 +32,7 @@ from returnlens.sources import tables
 from returnlens.sources.topics import parse_records
 from returnlens.streaming.operators import (
     drop_relanded,
+    guarded_append,
     newest_per_key,
     run_available,
     write_batch_partition,
@@ -50,8 +51,10 @@ def observations(stream: DataFrame, with_description: bool = True, dedupe_delay:
     Records are parsed before de-duplication, so the shuffle and the state
     carry parsed fields, not raw JSON.
     """
-    checked = classify_records(stream)
+    flagged = stream.withColumn("_append_time", F.col("timestampType") == 1)
+    checked = classify_records(flagged, carry=("_append_time",))
     cols = [
+        "_append_time",
         "partition",
         F.col("offset").alias("seq"),
         "timestamp",
@@ -61,20 +64,27 @@ def observations(stream: DataFrame, with_description: bool = True, dedupe_delay:
         "value",
         "malformed",
     ]
-    return drop_relanded(checked.select(*cols), keys=("partition", "seq"), delay=dedupe_delay)
+    # Copies agree in every column; keying on the broker time too lets a
+    # record that reuses an offset with a different time reach the reset check.
+    return drop_relanded(checked.select(*cols), keys=("partition", "seq", "timestamp"), delay=dedupe_delay)
 
 
 def start_ingest(
     stream: DataFrame, sink: str, checkpoint: str, with_description: bool = True, trigger_now: bool = True,
     dedupe_delay: str | None = None,
 ) -> StreamingQuery:
-    """Append parsed observations to a Parquet table, exactly once."""
+    """Append parsed observations to a Parquet table, exactly once, stopping on reset offsets.
+
+    Each micro-batch lands in its own ``batch_id`` folder of ``sink``
+    (overwritten on replay, so the table is append-only and holds each record
+    once); per-partition offset progress is kept beside it in
+    ``<sink>_progress``.
+    """
     writer = (
         observations(stream, with_description, dedupe_delay)
-        .writeStream.format("parquet")
-        .option("path", sink)
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(guarded_append(sink, f"{sink}_progress"))
     )
     if trigger_now:
         writer = writer.trigger(availableNow=True)
@@ -85,7 +95,7 @@ def _ingest(spark: SparkSession, tables_dir: str, table: str, with_description:
     work = fresh_dir(spark, f"{table}_ingest")
     stream = topic_stream(spark, tables_dir, f"{table}.parquet")
     run_available(start_ingest(stream, f"{work}/table", f"{work}/checkpoint", with_description))
-    out = spark.read.parquet(f"{work}/table")
+    out = spark.read.parquet(f"{work}/table").drop("batch_id")
     if not with_description:
         out = out.withColumn("description", F.lit(None).cast("string"))
         return out.select(*[c for c in INGEST_COLUMNS if c != "description"])

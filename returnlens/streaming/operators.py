@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -68,3 +69,76 @@ def run_available(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+class OffsetOrderError(RuntimeError):
+    """A topic partition's offsets went back to records newer than ones already taken."""
+
+
+def partition_progress(rows: DataFrame) -> DataFrame:
+    """Per topic partition: greatest offset (``max_seq``) and the broker time at it (``max_ts``)."""
+    return rows.groupBy("partition").agg(
+        F.max("seq").alias("max_seq"), F.max_by("timestamp", "seq").alias("max_ts")
+    )
+
+
+def offset_order_violations(batch: DataFrame, progress: DataFrame | None) -> DataFrame:
+    """Records of append-time partitions whose offset order contradicts their broker time.
+
+    With broker append time, time never falls as offsets rise within a
+    partition. A record newer than one at a higher offset means the offsets
+    were reset (the topic was recreated) and ``seq`` no longer orders
+    arrivals. Records landed late in offset order (older files arriving
+    after newer ones) keep the order and pass. ``batch`` has ``partition,
+    seq, timestamp, _append_time``; ``progress`` is ``partition_progress`` of
+    earlier batches.
+    """
+    rows = batch.where(F.col("_append_time")).select("partition", "seq", "timestamp")
+    earlier = Window.partitionBy("partition").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumn("_prior_ts", F.max("timestamp").over(earlier)).where(
+        F.col("_prior_ts") > F.col("timestamp")
+    )
+    found = within.select("partition", "seq")
+    if progress is not None:
+        seq, ts = F.col("seq"), F.col("timestamp")
+        across = rows.join(progress, on="partition", how="inner").where(
+            ((seq > F.col("max_seq")) & (ts < F.col("max_ts"))) | ((seq < F.col("max_seq")) & (ts > F.col("max_ts")))
+        )
+        found = found.unionByName(across.select("partition", "seq"))
+    return found
+
+
+def guarded_append(sink: str, progress_dir: str):
+    """A ``foreachBatch`` function appending each batch under ``sink/batch_id=N``.
+
+    Before writing, the batch is checked against the offsets of earlier
+    batches (``offset_order_violations``); a reset stops the query with
+    ``OffsetOrderError``. A replayed batch rewrites its own folders only.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        progress = None
+        if _exists(spark, progress_dir):
+            done = spark.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
+            progress = done.groupBy("partition").agg(
+                F.max("max_seq").alias("max_seq"), F.max_by("max_ts", "max_seq").alias("max_ts")
+            )
+        bad = offset_order_violations(batch, progress).limit(5).collect()
+        if bad:
+            batch.unpersist()
+            shown = ", ".join(f"partition {r['partition']} offset {r['seq']}" for r in bad)
+            raise OffsetOrderError(f"topic offsets were reset; first affected records: {shown}")
+        batch.drop("_append_time").write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        partition_progress(batch).write.mode("overwrite").parquet(f"{progress_dir}/batch_id={batch_id}")
+        batch.unpersist()
+
+    return write
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

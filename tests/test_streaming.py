@@ -134,3 +134,30 @@ def test_quarantine_and_counts_after_restart_equal_batch(spark, scratch, staged_
     )
     want_c = quality_counts(records)
     assert got_c.count() == want_c.count() and got_c.exceptAll(want_c).count() == 0
+
+
+def test_ingest_stops_on_reset_offsets(spark, scratch, staged_quotes):
+    import pyarrow as pa
+
+    from returnlens.streaming.operators import OffsetOrderError
+
+    _, staged = staged_quotes
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+
+    def start():
+        return start_ingest(topic_stream(spark, landing, max_files_per_trigger=1), f"{scratch}/table", f"{scratch}/ck")
+
+    os.link(staged[0], os.path.join(landing, "part-000.parquet"))
+    run_available(start())
+    # Made-up reset: the first offsets come back carrying records newer than any taken.
+    first = pq.read_table(staged[0]).slice(0, 50)
+    later = pa.compute.add(first.column("timestamp"), pa.scalar(3650 * 86400 * 10**6, pa.duration("us")))
+    reset = first.set_column(first.schema.get_field_index("timestamp"), "timestamp", later.cast(first.schema.field("timestamp").type))
+    reset = reset.set_column(
+        reset.schema.get_field_index("value"), "value", pa.array([b'{"name": "X"}'] * reset.num_rows, pa.binary())
+    )
+    pq.write_table(reset, os.path.join(landing, "part-reset.parquet"))
+    with pytest.raises(Exception) as failure:
+        run_available(start())
+    assert "reset" in str(failure.value) or isinstance(failure.value, OffsetOrderError)
