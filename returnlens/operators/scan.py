@@ -54,6 +54,7 @@ def prior_max(
     bucket: Column,
     out: str,
     dedupe: bool = False,
+    cache: bool = True,
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows of the same ``key`` strictly earlier in ``order``.
 
@@ -61,7 +62,8 @@ def prior_max(
     along it (a truncation of its leading time column); ``dedupe`` drops
     identical rows first. The bucket summaries
     are taken from the same scanned rows (first row of each bucket), which
-    are persisted so the input is parsed and shuffled once for both uses.
+    are persisted so the input is parsed and shuffled once for both uses;
+    pass ``cache=False`` when the input is already cached.
     """
     rows = _bucketed(df, key, bucket, dedupe)
     in_bucket = Window.partitionBy(key, "_bucket")
@@ -71,7 +73,9 @@ def prior_max(
         F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_inner"),
         F.max(value).over(in_bucket).alias("_chunk_max"),
         F.row_number().over(ordered).alias("_rn"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    if cache:
+        scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
     chunks = scanned.where(F.col("_rn") == 1).select(key, "_bucket", "_chunk_max")
     carry_w = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(key, "_bucket", F.max("_chunk_max").over(carry_w).alias("_carry"))

@@ -17,11 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from returnlens.functions.dates import utc_day
 from returnlens import schemas
+from returnlens.functions.dates import utc_day
 from returnlens.operators.joins import bounded_broadcast
 from returnlens.operators.latest import last_non_null
 from returnlens.operators.quality import classify_records
@@ -95,11 +94,8 @@ def _ingest(spark: SparkSession, tables_dir: str, table: str, with_description:
     work = fresh_dir(spark, f"{table}_ingest")
     stream = topic_stream(spark, tables_dir, f"{table}.parquet")
     run_available(start_ingest(stream, f"{work}/table", f"{work}/checkpoint", with_description))
-    out = spark.read.parquet(f"{work}/table").drop("batch_id")
-    if not with_description:
-        out = out.withColumn("description", F.lit(None).cast("string"))
-        return out.select(*[c for c in INGEST_COLUMNS if c != "description"])
-    return out.select(*INGEST_COLUMNS)
+    out = spark.read.parquet(f"{work}/table")
+    return out.select(*[c for c in INGEST_COLUMNS if with_description or c != "description"])
 
 
 def quote_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
+
+from returnlens.operators.scan import prior_max
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -71,6 +72,10 @@ def run_available(query: StreamingQuery) -> None:
         raise error
 
 
+# Offsets per bucket of the in-batch order check.
+OFFSET_BUCKET = 100_000
+
+
 class OffsetOrderError(RuntimeError):
     """A topic partition's offsets went back to records newer than ones already taken."""
 
@@ -90,15 +95,17 @@ def offset_order_violations(batch: DataFrame, progress: DataFrame | None) -> Dat
     were reset (the topic was recreated) and ``seq`` no longer orders
     arrivals. Records landed late in offset order (older files arriving
     after newer ones) keep the order and pass. ``batch`` has ``partition,
-    seq, timestamp, _append_time``; ``progress`` is ``partition_progress`` of
-    earlier batches.
+    seq, timestamp, _append_time`` and is cached by the caller;
+    ``progress`` is ``partition_progress`` of earlier batches.
     """
     rows = batch.where(F.col("_append_time")).select("partition", "seq", "timestamp")
-    earlier = Window.partitionBy("partition").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    within = rows.withColumn("_prior_ts", F.max("timestamp").over(earlier)).where(
-        F.col("_prior_ts") > F.col("timestamp")
+    # Greatest time at lower offsets of the same partition, scanned in offset
+    # buckets so one busy topic partition is spread over many tasks.
+    scanned = prior_max(
+        rows, key="partition", order=["seq"], value="timestamp",
+        bucket=F.floor(F.col("seq") / F.lit(OFFSET_BUCKET)), out="_prior_ts", cache=False,
     )
-    found = within.select("partition", "seq")
+    found = scanned.where(F.col("_prior_ts") > F.col("timestamp")).select("partition", "seq")
     if progress is not None:
         seq, ts = F.col("seq"), F.col("timestamp")
         across = rows.join(progress, on="partition", how="inner").where(

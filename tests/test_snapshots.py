@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from returnlens import schemas
 from returnlens.operators.latest import latest_by_issuer, latest_by_series, latest_by_ticker
 from returnlens.operators.ranking import top_k
