@@ -76,3 +76,24 @@ def test_csv_round_trip_with_quotes(spark, scratch):
     write_csv(df, scratch, by=["formatted_date"])
     back = spark.read.schema("description string, v double").option("header", "false").csv(f"{scratch}/formatted_date=20240209")
     assert back.first()["description"] == text
+
+
+def test_run_log_lines_use_two_decimals(spark):
+    from returnlens.sinks.writers import run_log_rows
+
+    summary = spark.createDataFrame([(20.8122689, 2.675, None)], "total_return_pct double, mean_return_pct double, gain double")
+    rows = {r["metric"]: r for r in run_log_rows(summary, "equity", "r1", dt.datetime(2024, 2, 9, 18, 0)).collect()}
+    assert rows["total_return_pct"]["line"] == "equity total_return_pct: 20.81"
+    assert rows["mean_return_pct"]["line"] == "equity mean_return_pct: 2.68"
+    assert rows["gain"]["line"] == "equity gain: NULL" and rows["gain"]["value"] is None
+    assert {r["run_id"] for r in rows.values()} == {"r1"}
+
+
+def test_kafka_source_needs_the_connector(spark):
+    import pytest
+
+    from returnlens.sources.topics import kafka_options, scan_topic
+
+    with pytest.raises(Exception) as failure:
+        scan_topic(spark, kafka_options("localhost:9", "empresas")).schema
+    assert "kafka" in str(failure.value).lower()
