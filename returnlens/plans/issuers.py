@@ -3,7 +3,9 @@
 Descriptions are compared after normalisation (NFC, case-folded, white space
 collapsed; see ``functions.text``). Records are first reduced to one row per
 raw (ticker, description) pair, and normalisation runs on that small table, so
-the Python step sees a few rows per ticker instead of every record.
+the Python step sees a few rows per ticker instead of every record. Joins with
+the normalised keys are left to adaptive execution, which broadcasts them
+when their measured size is small.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 
 from returnlens.functions.text import normalize_description
 from returnlens.operators.components import connected_components
-from returnlens.operators.joins import bounded_broadcast
 from returnlens.plans.equity import load_quotes
 
 
@@ -36,7 +37,7 @@ def normalized_pairs(records: DataFrame) -> DataFrame:
     """Raw pairs with a non-NULL description, tagged with ``description_norm``."""
     pairs = name_description_pairs(records.where(F.col("description").isNotNull()))
     keys = description_keys(pairs)
-    return pairs.join(bounded_broadcast(keys), on="description", how="inner")
+    return pairs.join(keys, on="description", how="inner")
 
 
 def issuer_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def shared_description_tickers(spark: SparkSession, tables_dir: str) -> DataFram
     """Normalised descriptions carried by two or more tickers, with the sorted tickers."""
     records = load_quotes(spark, tables_dir).where(F.col("name").isNotNull() & F.col("description").isNotNull())
     pairs = records.select("name", "description").distinct()
-    keyed = pairs.join(bounded_broadcast(description_keys(pairs)), on="description", how="inner")
+    keyed = pairs.join(description_keys(pairs), on="description", how="inner")
     grouped = keyed.groupBy("description_norm").agg(F.sort_array(F.collect_set("name")).alias("tickers"))
     return grouped.select(
         "description_norm", "tickers", F.size("tickers").cast("bigint").alias("n_tickers")
@@ -71,7 +72,7 @@ def issuer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("description").isNotNull()
     )
     per_variant = records.groupBy("description").agg(F.count(F.lit(1)).alias("records"))
-    keyed = per_variant.join(bounded_broadcast(description_keys(per_variant)), on="description", how="inner")
+    keyed = per_variant.join(description_keys(per_variant), on="description", how="inner")
     multi = (
         keyed.groupBy("description_norm").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     )
@@ -89,7 +90,7 @@ def issuer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = load_quotes(spark, tables_dir).where(F.col("name").isNotNull())
     pairs = records.select("name", "description").distinct()
     # Small (one row per ticker and spelling) and used three times: keep it.
-    keyed = pairs.join(bounded_broadcast(description_keys(pairs)), on="description", how="left").persist()
+    keyed = pairs.join(description_keys(pairs), on="description", how="left").persist()
     names = keyed.select("name").distinct()
     edges = keyed.where(F.col("description_norm").isNotNull()).select(
         F.col("name").alias("left"), F.col("description_norm").alias("right")
