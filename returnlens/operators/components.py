@@ -1,13 +1,16 @@
-"""Connected components of a bipartite graph, by iterative min-label propagation.
+"""Connected components by alternating star contraction.
 
-Nodes on the left (tickers) carry a label, initially themselves. Each round
-every right-side node (description) takes the least label of its neighbours,
-and every left node takes the least label among its right neighbours and its
-own. Rounds repeat until no label changes; the number of rounds is bounded by
-the graph's diameter, which is small for issuer graphs (a rename or a share
-class adds one hop). Every round is a pair of joins and aggregations over the
-edge table, and lineage is cut with ``checkpoint()`` into the session's
-checkpoint folder so long chains stay cheap to plan and to recover.
+Each round rewires the edge table twice. The *large star* step points every
+greater neighbour of a node at the least node the pair can see, and the *small
+star* step does the same for the lesser neighbours. Both keep the components
+and shorten every path by about half, so a chain of several hundred nodes needs
+about ten rounds and the number of rounds needs no limit. At the end each
+component is a star around its least node.
+
+A round is a grouped minimum, which combines on the map side, and a join back
+to the edges, which adaptive execution splits when one hub holds many of them;
+no node's neighbours are ever gathered in one row. ``checkpoint()`` cuts the
+lineage every round, so a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -17,48 +20,71 @@ from pyspark.sql import functions as F
 
 from returnlens.session import checkpoint_root
 
-MAX_ROUNDS = 64
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Label the nodes of undirected ``edges`` (``a``, ``b``) with their least node.
+
+    Returns ``node`` and ``label``, one row for each node that has an edge to
+    another node and is not itself its component's least node. Self-loops and
+    edges with a NULL end are ignored; a node left out labels itself.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("label"))
+        before = state
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Connect each node's greater neighbours to the least node around it."""
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    least = both.groupBy("high").agg(F.min("low").alias("seen"))
+    return (
+        links.select(F.col("low").alias("hub"), F.col("high").alias("other"))
+        .join(least.withColumnRenamed("high", "hub"), "hub")
+        .select(F.col("other").alias("high"), F.least("hub", "seen").alias("low"))
+        .distinct()
+    )
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, checkpoint_every: int = 4
-) -> DataFrame:
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Connect each node and its lesser neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("seen"))
+    moved = (
+        links.join(least, "high")
+        .where(F.col("low") != F.col("seen"))
+        .select(F.col("low").alias("high"), F.col("seen").alias("low"))
+    )
+    return moved.unionByName(least.withColumnRenamed("seen", "low")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each left node (``node``) with the least left node of its component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``left`` (a node) and
-    ``right``. Nodes without edges keep their own label. Each round's labels
-    are persisted for the next; every ``checkpoint_every`` rounds they are
-    checkpointed to cut the lineage.
+    ``nodes`` has a ``node`` column; ``edges`` is bipartite, with ``left`` (a
+    node) and ``right``. Nodes without edges keep their own label.
     """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().persist()
-    edges = edges.select("left", "right").distinct().persist()
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        right_labels = (
-            edges.join(labels.withColumnRenamed("node", "left"), on="left", how="inner")
-            .groupBy("right")
-            .agg(F.min("label").alias("right_label"))
-        )
-        offered = (
-            edges.join(right_labels, on="right", how="inner")
-            .groupBy("left")
-            .agg(F.min("right_label").alias("offer"))
-            .withColumnRenamed("left", "node")
-        )
-        updated = labels.join(offered, on="node", how="left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("new_label"),
-            F.col("label").alias("old_label"),
+    # A leading 0 or 1 keeps the two sides apart and every left node below every right one.
+    labels = component_labels(
+        edges.select(
+            F.concat(F.lit("0"), F.col("left").cast("string")).alias("a"),
+            F.concat(F.lit("1"), F.col("right").cast("string")).alias("b"),
         )
-        updated = updated.persist()
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.where(F.col("new_label") != F.col("old_label")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+    )
+    left = labels.where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("node"), F.expr("substring(label, 2)").alias("label")
+    )
+    kind = nodes.schema["node"].dataType
+    left = left.select(F.col("node").cast(kind), F.col("label").cast(kind))
+    return (
+        nodes.select("node").distinct().join(left, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    )

@@ -40,3 +40,12 @@ def test_components_match_union_find(spark):
     edge_df = spark.createDataFrame(edges, "left string, right string")
     got = {r["node"]: r["label"] for r in connected_components(node_df, edge_df).collect()}
     assert got == union_find(nodes, edges)
+
+
+def test_long_chain_of_renames_is_one_component(spark):
+    """Several hundred tickers linked one after the other, in shuffled order."""
+    names = [f"t{(i * 157) % 400:03d}" for i in range(400)]
+    edges = [(names[i + k], f"issuer {i}") for i in range(399) for k in (0, 1)]
+    node_df = spark.createDataFrame([(n,) for n in names], "node string")
+    got = connected_components(node_df, spark.createDataFrame(edges, "left string, right string"))
+    assert {r["label"] for r in got.collect()} == {"t000"} and got.count() == 400
