@@ -205,21 +205,20 @@ def _wanted_stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         previous = None
         for batch in batches:
             for row in range(batch.num_rows):
-                key = batch.column(1)[row].as_py()
+                key = batch.column(0)[row].as_py()
                 if key == previous:  # copies of a text follow each other after the join
                     continue
                 previous = key
-                data = batch.column(2)[row].as_py().encode("utf-8", "surrogatepass")
-                places = batch.column(3)[row].values.flatten()
+                data = batch.column(1)[row].as_py().encode("utf-8", "surrogatepass")
+                places = batch.column(2)[row].values.flatten()
                 gram, content, start, size = places
                 found = [data[a : a + n] for a, n in zip(start.to_pylist(), size.to_pylist(), strict=True)]
                 yield pa.record_batch([gram, content, pa.array(found, pa.binary())], ["gram", "content", "stretch"])
 
     places = wanted.groupBy("text_key").agg(F.collect_list(F.struct("gram", "content", "start", "size")).alias("places"))
-    # All columns of texts go along, so that this shuffle of the texts serves the last join too.
     return (
         texts.join(places, "text_key")
-        .select("doc_id", "text_key", "text", "places")
+        .select("text_key", "text", "places")
         .mapInArrow(run, "gram bigint, content bigint, stretch binary")
     )
 
@@ -280,27 +279,34 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD) -> DataFrame:
     """``text_key`` and ``spans`` (``lo, hi`` in bytes, overlapping) for texts that hold repeats."""
     grams = _occurrences(texts, min_bytes)
-    twice = grams.groupBy("gram").count().where("count > 1").select("gram")
+    # The small sides of these joins are cut off first: adaptive execution splits a hot key
+    # only where both sides of a join come straight from a shuffle.
+    twice = cut(grams.groupBy("gram").count().where("count > 1").select("gram"))
     places = cut(
         grams.join(twice, "gram", "left_semi").groupBy("gram", "content", "text_key", "start", "size").agg(F.count("*").alias("copies"))
     )
-    contents = places.groupBy("gram", "content").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("text_key", "start", "size")).alias("one")
+    contents = cut(
+        places.groupBy("gram", "content").agg(
+            F.sum("copies").alias("copies"), F.min(F.struct("text_key", "start", "size")).alias("one")
+        )
     )
-    differing = contents.groupBy("gram").agg(F.count("*").alias("contents")).where("contents > 1")
+    differing = cut(contents.groupBy("gram").agg(F.count("*").alias("contents")).where("contents > 1"))
     wanted = cut(contents.join(differing, "gram").select("gram", "content", "contents", "one.*"))
     matches = _indexed_matches(_wanted_stretches(texts, wanted.where(F.col("contents") <= crowd)), min_bytes)
     crowded = wanted.where(F.col("contents") > crowd)
     if not crowded.isEmpty():
         matches = matches.unionByName(_counted_matches(_wanted_stretches(texts, crowded), min_bytes))
-    partly = matches.groupBy("gram", "content").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
-    copied = contents.where("copies > 1").select("gram", "content", F.lit(True).alias("copied"))
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), F.col("size").cast("bigint").alias("hi")))
-    found = (
-        places.join(copied, ["gram", "content"], "left")
-        .join(partly, ["gram", "content"], "left")
-        .select("text_key", "start", F.explode(F.when(F.col("copied"), whole).otherwise(F.col("spans"))).alias("s"))
+    # Copies are covered from end to end.
+    whole = contents.where("copies > 1").select(
+        "gram", "content", F.lit(0).cast("bigint").alias("lo"), F.col("one.size").cast("bigint").alias("hi")
     )
+    marks = cut(
+        matches.join(whole, ["gram", "content"], "left_anti")
+        .unionByName(whole)
+        .groupBy("gram", "content")
+        .agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
+    )
+    found = places.join(marks, ["gram", "content"]).select("text_key", "start", F.explode("spans").alias("s"))
     return found.groupBy("text_key").agg(
         F.collect_list(F.struct((F.col("start") + F.col("s.lo")).alias("lo"), (F.col("start") + F.col("s.hi")).alias("hi"))).alias("spans")
     )
