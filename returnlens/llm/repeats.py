@@ -373,18 +373,26 @@ def repeat_digests(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CRO
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``doc_id`` and the remaining ``text`` of each row; characters that a repeat splits stay."""
+    """``docs`` with repeats removed from ``text``; characters that a repeat splits stay.
+
+    All columns and rows stay, also rows whose text is empty afterwards or NULL.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for text, found in zip(batch.column(2), batch.column(3), strict=True):
+            rows, kept = batch.column(0), []
+            for text, found in zip(rows.field("text"), batch.column(1), strict=True):
+                if not found.is_valid:
+                    kept.append(text.as_py())
+                    continue
                 data = text.as_py().encode("utf-8", "surrogatepass")
-                kept.append(remaining(data, whole_characters(data, merged(found))))
-            yield pa.record_batch([batch.column(0), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "text"])
+                kept.append(remaining(data, whole_characters(data, merged(found))).decode("utf-8", "surrogatepass"))
+            columns = {f.name: rows.field(f.name) for f in rows.type}
+            yield pa.record_batch(columns | {"text": pa.array(kept, pa.string())})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return _with_spans(docs, min_bytes, CROWD).mapInArrow(run, f"doc_id {kind}, text string")
+    spans = repeated_spans(_keyed(docs), min_bytes)
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.xxhash64("text").alias("text_key"))
+    return rows.join(spans, "text_key", "left").select("row", "spans").mapInArrow(run, docs.schema)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

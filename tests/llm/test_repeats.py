@@ -66,8 +66,11 @@ def test_long_text_is_searched_in_segments():
 def test_remaining_text_keeps_split_characters(spark):
     rng = random.Random(4)
     shared = "é" * 3 + "".join(rng.choices("abcdef", k=260)) + "ü"
-    docs = spark.createDataFrame([(1, "à" + shared + "ý"), (2, "è" + shared + "þ"), (3, None)], "doc_id bigint, text string")
-    assert dict(repeats.without_repeats(docs).collect()) == {1: "àý", 2: "èþ", 3: ""}
+    docs = spark.createDataFrame([(1, "à" + shared + "ý"), (2, "è" + shared + "þ"), (3, None)], "spans bigint, text string")
+    docs = docs.withColumn("doc_id", docs["spans"]).withColumn("text_key", docs["spans"])
+    kept = repeats.without_repeats(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {(1, "àý", 1, 1), (2, "èþ", 2, 2), (3, None, 3, 3)}
 
 
 def test_empty_table(spark):
