@@ -38,7 +38,7 @@ IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "black", "white", "asian", "latino", "arab", "african")
     + ("gay", "lesbian", "bisexual", "transgender", "deaf", "blind", "disabled", "elderly", "other"),
 )
-SAMPLE_TEXTS = 6000
+SAMPLE_TEXTS = 4000
 SAMPLE_CHARS = 60_000
 WINDOW, STEP = 32, 16
 DIMENSIONS = 1 << 18
@@ -94,10 +94,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def _useful(owner: np.ndarray, entries: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _useful(texts: list[np.ndarray], table: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which features are at least ``LIFT`` times as frequent in toxic texts."""
-    held, which = np.divmod(np.unique(owner * DIMENSIONS + entries), DIMENSIONS)
-    ones, zeros = (np.bincount(which[toxic[held] == side], minlength=DIMENSIONS) for side in (True, False))
+    counts = np.zeros((2, DIMENSIONS), np.int64)
+    for words, label in zip(texts, toxic, strict=True):
+        counts[int(label), np.unique(table[np.unique(words)])] += 1
+    zeros, ones = counts
     lift = (ones / max(toxic.sum(), 1)) / ((zeros + 0.5) / max((~toxic).sum(), 1))
     return (ones >= SUPPORT) & (lift >= LIFT)
 
@@ -108,19 +110,18 @@ def fit(
     """Train on labelled texts; see the module's description."""
     labels = np.array(toxic, bool)
     vocabulary: dict[str, int] = {}
-    numbered = [[vocabulary.setdefault(w, len(vocabulary)) for w in t.lower().split()] for t in texts]
+    numbered = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in t.lower().split()], np.int32) for t in texts]
     lengths = np.array([len(own) for own in numbered])
-    words = np.fromiter((w for own in numbered for w in own), np.int64, lengths.sum())
-    text = np.repeat(np.arange(len(texts)), lengths)
-    table = np.array([features(w) for w in vocabulary] or np.zeros((0, 3)), np.int64).reshape(-1, 3)
+    words = np.concatenate([*numbered, np.array([], np.int32)])
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    table = np.fromiter((f for w in vocabulary for f in features(w)), np.int32, 3 * len(vocabulary)).reshape(-1, 3)
     following = {a: b for names in groups for a, b in zip(names, names[1:] + names[:1], strict=True)}
     swaps = {n: s for w, n in vocabulary.items() if (s := counterfactual(w, following)) != w}
     swapped = table.copy()
     for number, word in swaps.items():
         swapped[number] = features(word)
 
-    seen = np.unique(text * len(vocabulary) + words)
-    useful = _useful(np.repeat(seen // len(vocabulary), 3), table[seen % len(vocabulary)].ravel(), labels)
+    useful = _useful(numbered, table, labels)
     names = np.zeros(len(vocabulary), bool)
     names[list(swaps)] = True
     used = np.flatnonzero((useful[table].any(axis=1) | useful[swapped].any(axis=1) | names)[words])
