@@ -301,8 +301,7 @@ def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CR
         "gram", "content", F.lit(0).cast("bigint").alias("lo"), F.col("one.size").cast("bigint").alias("hi")
     )
     marks = cut(
-        matches.join(whole, ["gram", "content"], "left_anti")
-        .unionByName(whole)
+        matches.unionByName(whole)
         .groupBy("gram", "content")
         .agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
     )
