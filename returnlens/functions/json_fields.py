@@ -35,17 +35,31 @@ def _stripped(text: Column) -> Column:
 def parse_document(text: Column) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT, else NULL.
 
-    ``try_parse_json`` stops after the first complete object or array, so a
-    trailing remainder such as ``{"a": 1} x`` is rejected by checking that the
-    text ends with the closing bracket of the value it starts with.
+    ``try_parse_json`` stops after the first complete value, so a remainder such
+    as that of ``{"a": 1} x`` would pass. The text is parsed as the only element
+    of an array instead: whatever follows the value breaks the array or adds an
+    element. Only a remainder that starts with ``]`` could end the array early,
+    so texts with a ``]`` must also parse as a member of an object.
     """
-    stripped = _stripped(text)
-    complete = (
-        F.when(stripped.startswith("{"), stripped.endswith("}"))
-        .when(stripped.startswith("["), stripped.endswith("]"))
-        .otherwise(F.lit(True))
-    )
-    return F.when(complete, F.try_parse_json(text))
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    # A lambda's argument is computed once, however often it is used.
+    only = F.transform(F.array(listed), lambda items: F.when(F.size(items) == 1, items[0]))[0]
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(~F.contains(text, F.lit("]")) | member, only)
+
+
+# Parsed values can't exceed 128 MiB; larger texts are split into items first.
+LARGE_TEXT_BYTES = 100 * 1024 * 1024
+
+
+def large_items(text: Column, field: str | None = None, limit: int | None = None) -> Column:
+    """Items of a JSON array too large to parse whole, each as a VARIANT; NULL for smaller texts.
+
+    The array is the text itself or, in an object, its ``field``.
+    """
+    large = F.when(F.octet_length(text) > (LARGE_TEXT_BYTES if limit is None else limit), text)
+    items = F.from_json(large, f"`{field}` array<string>")[field] if field else F.from_json(large, "array<string>")
+    return F.transform(items, F.try_parse_json)
 
 
 def json_type(doc: Column, path: str) -> Column:
@@ -93,4 +107,4 @@ def number_field(doc: Column, path: str) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` string as a date; NULL for any other shape or an invalid day."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

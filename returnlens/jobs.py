@@ -4,11 +4,14 @@ Command line::
 
     python -m returnlens.jobs equity --tables DIR --out DIR [--run-id ID]
     python -m returnlens.jobs indicator --tables DIR --out DIR [--run-id ID]
-
-``--tables`` holds the landed topic records (``quote_messages.parquet`` or
-``indicator_messages.parquet``); ``--out`` receives ``baseline/``,
-``parquet/``, ``csv/`` and ``run_log/``. The first run freezes the baseline;
-later runs reuse it.
+    python -m returnlens.jobs history --tables DIR --out DIR [--date YYYY-MM-DD]...
+    python -m returnlens.jobs publish-quotes --tables DIR --out DIR [--run-id ID]
+    python -m returnlens.jobs publish-series --tables DIR --out DIR [--run-id ID]
+    python -m returnlens.jobs republish --tables DIR --out DIR [--run-id ID]
+
+``--tables`` holds the landed tables. For the two reports ``--out`` receives
+``baseline/``, ``parquet/``, ``csv/`` and ``run_log/``; the first run freezes the
+baseline and later runs reuse it. For the publishing jobs it is the topic's folder.
 """
 
 from __future__ import annotations
@@ -95,42 +98,30 @@ def run_indicator_job(
     return report
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    from returnlens.session import build_session
-
-    parser = argparse.ArgumentParser(prog="returnlens.jobs")
-    parser.add_argument("job", choices=["equity", "indicator"])
-    parser.add_argument("--tables", required=True, help="folder with the landed topic records")
-    parser.add_argument("--out", required=True, help="folder for baseline, results and run log")
-    parser.add_argument("--run-id", default=None)
-    parser.add_argument("--convention", default="standard")
-    args = parser.parse_args(argv)
-    spark = build_session(app_name=f"returnlens-{args.job}")
-    table = tables.QUOTE_MESSAGES if args.job == "equity" else tables.INDICATOR_MESSAGES
-    source = tables.table_path(args.tables, table)
-    run = run_equity_job if args.job == "equity" else run_indicator_job
-    report = run(spark, source, args.out, run_id=args.run_id or uuid.uuid4().hex[:12], convention=args.convention)
-    report.show(truncate=False)
-
-
-if __name__ == "__main__":
-    main()
-
-
 def run_report_history_job(spark: SparkSession, tables_dir: str, out_dir: str, run_dates=None) -> DataFrame:
     """Write the equity report history keyed by run date.
 
     The table is partitioned by ``run_date`` with dynamic overwrite: rerunning
-    some dates replaces only those dates' rows, and earlier dates stay.
+    some dates replaces only those dates' rows, and other dates stay. A date
+    without rows gets one of NULLs, which replaces what an earlier run left there
+    and which ``read_report_history`` leaves out.
     """
+    from returnlens.operators.history import run_date_array
     from returnlens.plans.equity import load_equity_baseline, load_quotes, report_history
 
     history = report_history(load_quotes(spark, tables_dir), load_equity_baseline(spark, tables_dir), run_dates)
-    write_parquet(history, out_dir, by=["run_date"])
+    dates = spark.range(1).select(F.explode(run_date_array(run_dates)).alias("run_date")).distinct()
+    # The written rows start from the dates, so that each has at least one.
+    write_parquet(dates.join(history, "run_date", "left").select(*history.columns), out_dir, by=["run_date"])
     return history
 
 
-def run_quote_producer(spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1) -> int:
+def read_report_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The report rows that ``run_report_history_job`` has written so far."""
+    return spark.read.parquet(out_dir).where(F.col("name").isNotNull())
+
+
+def run_quote_producer(spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1, run_id: str | None = None) -> int:
     """Publish one message per listed quote item to topic ``empresas``; return the unusable response count.
 
     Every message carries the key ``acciones_arg``, so all quotes share one
@@ -150,11 +141,12 @@ def run_quote_producer(spark: SparkSession, payloads: str, sink: str | dict[str,
         order=["fetch_id", "pos"],
         partitions=partitions,
         sink=sink,
+        run_id=run_id,
     )
     return payload_check(landed, "quotes").where(F.col("reason").isNotNull()).count()
 
 
-def run_series_producer(spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1) -> None:
+def run_series_producer(spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1, run_id: str | None = None) -> None:
     """Publish the last 30 points of each series response to ``datos_fijos``, keyed by series name."""
     from returnlens.plans.ingest import series_messages_from_payloads
     from returnlens.sinks.topics import publish_topic
@@ -169,10 +161,11 @@ def run_series_producer(spark: SparkSession, payloads: str, sink: str | dict[str
         order=["name", "fetch_id", "pos"],
         partitions=partitions,
         sink=sink,
+        run_id=run_id,
     )
 
 
-def run_issuer_republish(spark: SparkSession, tables_dir: str, sink: str | dict[str, str], partitions: int = 8) -> None:
+def run_issuer_republish(spark: SparkSession, tables_dir: str, sink: str | dict[str, str], partitions: int = 8, run_id: str | None = None) -> None:
     """Republish parsed quotes keyed by issuer description, in arrival order per key."""
     from returnlens.plans.ingest import republish_by_issuer
     from returnlens.sinks.topics import publish_topic
@@ -188,4 +181,37 @@ def run_issuer_republish(spark: SparkSession, tables_dir: str, sink: str | dict[
         order=["seq"],
         partitions=partitions,
         sink=sink,
+        run_id=run_id,
     )
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    from returnlens.session import build_session
+
+    parser = argparse.ArgumentParser(prog="returnlens.jobs")
+    parser.add_argument("job", choices=["equity", "indicator", "history", "publish-quotes", "publish-series", "republish"])
+    parser.add_argument("--tables", required=True, help="folder with the landed tables")
+    parser.add_argument("--out", required=True, help="folder for results or for the published topic")
+    parser.add_argument("--run-id", default=None, help="name of the run; repeat it to retry a run")
+    parser.add_argument("--convention", default="standard", help="sign and base of returns (equity, indicator)")
+    parser.add_argument("--date", action="append", help="run date of the history, repeatable; all by default")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name=f"returnlens-{args.job}")
+    run_id = args.run_id or uuid.uuid4().hex[:12]
+    if args.job in ("equity", "indicator"):
+        table = tables.QUOTE_MESSAGES if args.job == "equity" else tables.INDICATOR_MESSAGES
+        run = run_equity_job if args.job == "equity" else run_indicator_job
+        source = tables.table_path(args.tables, table)
+        run(spark, source, args.out, run_id=run_id, convention=args.convention).show(truncate=False)
+    elif args.job == "history":
+        run_report_history_job(spark, args.tables, args.out, args.date)
+    elif args.job == "publish-quotes":
+        run_quote_producer(spark, tables.table_path(args.tables, tables.QUOTE_PAYLOADS), args.out, run_id=run_id)
+    elif args.job == "publish-series":
+        run_series_producer(spark, tables.table_path(args.tables, tables.SERIES_PAYLOADS), args.out, run_id=run_id)
+    else:
+        run_issuer_republish(spark, args.tables, args.out, run_id=run_id)
+
+
+if __name__ == "__main__":
+    main()

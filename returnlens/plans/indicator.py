@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from returnlens.functions.dates import date_text, month_start
 from returnlens.functions.returns import pct_change
-from returnlens.operators.calendar import as_date, carry_forward
+from returnlens.operators.calendar import as_date, carry_forward, day_sequence
 from returnlens.operators.closes import priced_closes, with_changes
 from returnlens.operators.history import snapshots_by_run_date
 from returnlens.operators.joins import bounded_broadcast, keep_matching
@@ -188,8 +188,11 @@ def baseline_daily_levels(
     levels = series_levels(keep_matching(records.where(F.col("name").isNotNull()), baseline, "name"))
     entities = baseline.where(F.col("name").isNotNull()).select("name").distinct()
     filled = carry_forward(entities, levels, key="name", value="close", start=as_date(start), end=as_date(end))
-    base = bounded_broadcast(baseline.select("name", F.col("last_value").alias("_base")))
-    return filled.join(base, on="name", how="inner").select(
+    # A baseline row without a name has no levels but keeps its days.
+    rows = baseline.select(
+        "name", F.col("last_value").alias("_base"), F.explode(day_sequence(as_date(start), as_date(end))).alias("day")
+    )
+    return rows.join(filled.select("name", "day", "close"), on=["name", "day"], how="left").select(
         "name",
         "day",
         F.col("close").alias("level"),

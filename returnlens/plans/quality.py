@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.functions.dates import utc_day
-from returnlens.functions.json_fields import is_array, is_object, json_type_of, parse_document
+from returnlens.functions.json_fields import is_array, is_object, json_type_of, large_items, parse_document
 from returnlens.operators.quality import classify_records
 from returnlens.sources import tables
 from returnlens.sources.topics import spread_small_scan
@@ -96,7 +96,8 @@ def topic_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     different rows agree on both with probability about 2^-96.
     """
     envelope = both_topics(spark, tables_dir)
-    cols = [F.col(c) for c in envelope.columns]
+    # The hashes skip NULLs, so which columns are NULL is hashed too.
+    cols = [F.col(c) for c in envelope.columns] + [F.col(c).isNull() for c in envelope.columns]
     hashed = envelope.select(
         "topic", "partition", "offset", "timestamp",
         F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"),
@@ -142,6 +143,7 @@ def payload_check(payloads: DataFrame, shape: str) -> DataFrame:
         good_shape = is_array(F.col("_doc"), F.col("body"))
     reason = (
         F.when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), F.lit("empty"))
+        .when(large_items(F.col("body"), "titulos" if shape == "quotes" else None).isNotNull(), F.lit(None))
         .when(F.col("_doc").isNull(), F.lit("not_json"))
         .when(~F.coalesce(good_shape, F.lit(False)), F.lit("wrong_shape"))
     )

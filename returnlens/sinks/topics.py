@@ -10,11 +10,17 @@ Parquet files in the topic record layout.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnlens.sinks.writers import path_exists
+
+# Folder level of a published topic: one folder for each run.
+RUN = "run_id"
+
 
 def encode_messages(df: DataFrame, fields: Sequence[str], key: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Binary message ``key`` and ``value`` (UTF-8 JSON of ``fields``), plus the ``keep`` columns."""
@@ -26,6 +32,14 @@ def encode_messages(df: DataFrame, fields: Sequence[str], key: Column, keep: Seq
     )
 
 
+def next_offsets(spark: SparkSession, sink: str, run_id: str) -> DataFrame:
+    """First free offset of each topic ``partition`` in ``sink``, leaving out what ``run_id`` wrote."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "partition int, next bigint")
+    earlier = spark.read.schema(f"partition int, offset bigint, {RUN} string").parquet(sink).where(F.col(RUN) != run_id)
+    return earlier.groupBy("partition").agg((F.max("offset") + 1).alias("next"))
+
+
 def publish_topic(
     df: DataFrame,
     fields: Sequence[str],
@@ -34,30 +48,43 @@ def publish_topic(
     order: Sequence[str],
     partitions: int,
     sink: str | dict[str, str],
+    run_id: str | None = None,
 ) -> None:
     """Publish one message per row, keyed by ``key``, ordered by ``order`` within a key.
 
     ``sink`` is a folder for record files or a dict of Kafka producer options
-    (``kafka.bootstrap.servers`` at least).
+    (``kafka.bootstrap.servers`` at least). Record files get offsets after those of
+    earlier runs, rising in order but not without gaps. A run that is repeated with
+    its ``run_id`` replaces what it wrote before, so a retry doubles nothing; repeat
+    a run before later ones publish.
     """
     messages = encode_messages(df, fields, key, keep=order)
-    placed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
+    placed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
     order_cols = [f"_order_{i}" for i in range(len(order))]
-    ordered = placed.repartition(partitions, "partition").sortWithinPartitions("partition", *order_cols)
     if isinstance(sink, dict):
-        writer = ordered.select("key", "value").write.format("kafka").option("topic", topic)
+        ordered = placed.repartition(partitions, "partition").sortWithinPartitions("partition", *order_cols)
+        # The partition goes along: Kafka would spread messages without a key.
+        writer = ordered.select("key", "value", "partition").write.format("kafka").option("topic", topic)
         for name, value in sink.items():
             writer = writer.option(name, value)
         writer.save()
         return
-    records = ordered.select(
-        "key",
-        "value",
-        F.lit(topic).alias("topic"),
-        F.col("partition").cast("int").alias("partition"),
-        # Increasing within each Spark partition, which holds whole topic partitions in order.
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(1).alias("timestampType"),
+    spark, run_id = df.sparkSession, run_id or uuid.uuid4().hex
+    # Ranges of the order, not whole topic partitions: one key's messages may need many tasks.
+    ordered = placed.repartitionByRange("partition", *order_cols).sortWithinPartitions("partition", *order_cols)
+    # One row for each topic partition.
+    free = F.broadcast(next_offsets(spark, sink, run_id))
+    records = (
+        ordered.withColumn("_place", F.monotonically_increasing_id())
+        .join(free, "partition", "left")
+        .select(
+            "key",
+            "value",
+            F.lit(topic).alias("topic"),
+            "partition",
+            (F.coalesce("next", F.lit(0)) + F.col("_place")).alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            F.lit(1).alias("timestampType"),
+        )
     )
-    records.write.mode("append").parquet(sink)
+    records.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{RUN}={run_id}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from returnlens import schemas
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +28,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def has_complete_output(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker exists)."""
-    return _path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def write_parquet(df: DataFrame, path: str, by: Sequence[str], overwrite: str = "dynamic") -> None:

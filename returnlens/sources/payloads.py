@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from returnlens import schemas
 
-from returnlens.functions.json_fields import is_array, is_object, json_type_of, parse_document
+from returnlens.functions.json_fields import is_array, is_object, json_type_of, large_items, parse_document
 
 QUOTE_ITEM_FIELDS = ("simbolo", "fecha", "ultimoPrecio", "descripcion")
 
@@ -35,8 +35,9 @@ def quote_items(payloads: DataFrame) -> DataFrame:
     usable = docs.select(
         "fetch_id",
         "fetched_at",
-        F.when(
-            is_object(F.col("_doc"), F.col("body")), F.try_variant_get("_doc", "$.titulos", "array<variant>")
+        F.coalesce(
+            F.when(is_object(F.col("_doc"), F.col("body")), F.try_variant_get("_doc", "$.titulos", "array<variant>")),
+            large_items(F.col("body"), "titulos"),
         ).alias("_items"),
     )
     items = explode_items(usable, F.col("_items"), ["fetch_id", "fetched_at"])
@@ -67,9 +68,10 @@ def series_points(payloads: DataFrame) -> DataFrame:
         "fetch_id",
         "fetched_at",
         "url",
-        F.when(is_array(F.col("_doc"), F.col("body")), F.try_variant_get("_doc", "$", "array<variant>")).alias(
-            "_items"
-        ),
+        F.coalesce(
+            F.when(is_array(F.col("_doc"), F.col("body")), F.try_variant_get("_doc", "$", "array<variant>")),
+            large_items(F.col("body")),
+        ).alias("_items"),
     )
     items = explode_items(usable.withColumn("n", F.size("_items")), F.col("_items"), ["fetch_id", "fetched_at", "url", "n"])
     raw = items.select(

@@ -53,7 +53,8 @@ def scan_topic(spark: SparkSession, source: str | dict[str, str]) -> DataFrame:
         for key, value in source.items():
             reader = reader.option(key, value)
         return reader.load()
-    return spark.read.schema(schemas.ENVELOPE).parquet(source)
+    # Published topics are partitioned by run, which isn't part of a record.
+    return spark.read.schema(schemas.ENVELOPE).parquet(source).select(*schemas.ENVELOPE.fieldNames())
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:

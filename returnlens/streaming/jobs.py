@@ -32,11 +32,12 @@ from returnlens.sources.topics import parse_records
 from returnlens.streaming.operators import (
     drop_relanded,
     guarded_append,
+    newest_batch_per_key,
     newest_per_key,
     run_available,
     write_batch_partition,
 )
-from returnlens.streaming.sources import topic_stream
+from returnlens.streaming.sources import table_stream
 
 INGEST_COLUMNS = ["partition", "seq", "timestamp", "name", "description", "date", "value", "malformed"]
 
@@ -92,7 +93,7 @@ def start_ingest(
 
 def _ingest(spark: SparkSession, tables_dir: str, table: str, with_description: bool) -> DataFrame:
     work = fresh_dir(spark, f"{table}_ingest")
-    stream = topic_stream(spark, tables_dir, f"{table}.parquet")
+    stream = table_stream(spark, tables_dir, table)
     run_available(start_ingest(stream, f"{work}/table", f"{work}/checkpoint", with_description))
     out = spark.read.parquet(f"{work}/table")
     return out.select(*[c for c in INGEST_COLUMNS if with_description or c != "description"])
@@ -193,8 +194,11 @@ def start_returns(
 
 
 def read_returns(spark: SparkSession, sink: str, kind: str) -> DataFrame:
-    """Current report: the newest row of every snapshot key, matched rows only."""
-    rows = newest_per_key(spark, sink, ["snapshot_key"]).where(F.col("name").isNotNull())
+    """Current report: the newest rows of every snapshot key, matched rows only.
+
+    A key has several rows where baseline rows share its ticker.
+    """
+    rows = newest_batch_per_key(spark, sink, ["snapshot_key"]).where(F.col("name").isNotNull())
     fields = schemas.EQUITY_REPORT if kind == "equity" else schemas.INDICATOR_REPORT
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in fields.fields])
 
@@ -203,7 +207,7 @@ def _returns(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     table = tables.QUOTE_MESSAGES if kind == "equity" else tables.INDICATOR_MESSAGES
     baseline = load_equity_baseline(spark, tables_dir) if kind == "equity" else load_indicator_baseline(spark, tables_dir)
     work = fresh_dir(spark, f"stream_{kind}_returns")
-    stream = topic_stream(spark, tables_dir, f"{table}.parquet")
+    stream = table_stream(spark, tables_dir, table)
     run_available(start_returns(stream, baseline, kind, f"{work}/rows", f"{work}/checkpoint"))
     return read_returns(spark, f"{work}/rows", kind)
 
@@ -241,7 +245,7 @@ def start_daily_close(stream: DataFrame, sink: str, checkpoint: str, trigger_now
 def stream_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming daily close per ticker and quote date, including late quotes for old dates."""
     work = fresh_dir(spark, "stream_daily_close")
-    stream = topic_stream(spark, tables_dir, f"{tables.QUOTE_MESSAGES}.parquet")
+    stream = table_stream(spark, tables_dir, tables.QUOTE_MESSAGES)
     run_available(start_daily_close(stream, f"{work}/rows", f"{work}/checkpoint"))
     return newest_per_key(spark, f"{work}/rows", ["name", "date"]).select("name", "date", "close", "records")
 
@@ -250,8 +254,8 @@ def stream_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def both_topic_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    quotes = topic_stream(spark, tables_dir, f"{tables.QUOTE_MESSAGES}.parquet")
-    indicators = topic_stream(spark, tables_dir, f"{tables.INDICATOR_MESSAGES}.parquet")
+    quotes = table_stream(spark, tables_dir, tables.QUOTE_MESSAGES)
+    indicators = table_stream(spark, tables_dir, tables.INDICATOR_MESSAGES)
     return quotes.unionByName(indicators)
 
 

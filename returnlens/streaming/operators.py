@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,6 +64,13 @@ def newest_per_key(spark: SparkSession, sink: str, keys: Sequence[str], schema=N
     return newest.select("_row.*")
 
 
+def newest_batch_per_key(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
+    """All rows of every key from the newest batch that wrote it."""
+    rows = spark.read.parquet(sink)
+    newest = F.max("batch_id").over(Window.partitionBy(*keys))
+    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("batch_id", "_newest")
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()

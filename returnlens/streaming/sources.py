@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from returnlens import schemas
+from returnlens.sources.tables import table_path
 
 
 def topic_stream(
@@ -24,6 +25,19 @@ def topic_stream(
     return reader.parquet(directory)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream the landed table ``name``, a folder of part files or a single file.
+
+    Spark streams folders only, so a single file is picked from its parent.
+    """
+    path = table_path(tables_dir, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isDirectory():
+        return topic_stream(spark, path)
+    return topic_stream(spark, tables_dir, hadoop_path.getName())
+
+
 def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """Stream a topic from Kafka; see ``sources.topics.kafka_options`` (``failOnDataLoss`` on)."""
     reader = spark.readStream.format("kafka")
