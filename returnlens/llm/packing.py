@@ -53,7 +53,7 @@ class ByteTokenizer:
     """
 
     PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    MOST_WORDS = 600_000
+    MOST_WORDS = 250_000
     LONG_TEXT = 1 << 20
 
     def __init__(self, folder: str) -> None:

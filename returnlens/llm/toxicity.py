@@ -48,7 +48,7 @@ SHRINK, FAIRNESS = 1e-5, 2.0
 LIFT, SUPPORT = 8, 4
 THRESHOLD = 0.7
 EDGES = ".,;:!?\"'()[]{}|-*#…“”«»¿¡"
-MOST_WORDS = 500_000
+MOST_WORDS = 250_000
 
 
 def features(word: str) -> tuple[int, int, int]:
@@ -217,6 +217,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
         for batch in batches:
             scores = pa.array([score(t.as_py()) for t in batch.column(2)], pa.float64())
             yield pa.record_batch([batch.column(0), batch.column(1), scores], ["doc_id", "held_out", "score"])
+        model.value.seen.clear()  # a worker keeps the models of earlier jobs for a while
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "text").mapInArrow(
@@ -234,6 +235,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             yield batch.filter(pa.array([score(t.as_py()) < threshold for t in texts], pa.bool_()))
+        model.value.seen.clear()
 
     return docs.mapInArrow(run, docs.schema)
 
