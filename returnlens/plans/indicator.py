@@ -94,8 +94,18 @@ def latest_series_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_by_series(load_indicators(spark, tables_dir)).select("name", "max_date", "last_value")
 
 
-def indicator_baseline_init(spark: SparkSession, tables_dir: str, as_of=DEFAULT_BASELINE_AS_OF) -> DataFrame:
-    """The baseline the first indicator run freezes: every series as of ``as_of``."""
+def first_run_time(records: DataFrame) -> dt.datetime:
+    """When the first run took place: the usual time, or the midnight (UTC) after the first record if none came before."""
+    first = records.agg(F.unix_micros(F.min("timestamp"))).first()[0]
+    if first is None or first < DEFAULT_BASELINE_AS_OF.timestamp() * 1_000_000:
+        return DEFAULT_BASELINE_AS_OF
+    day = dt.datetime.fromtimestamp(first // 1_000_000, dt.timezone.utc).replace(hour=0, minute=0, second=0)
+    return day + dt.timedelta(days=1)
+
+
+def indicator_baseline_init(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The baseline the first indicator run freezes: every series as of ``as_of`` (see ``first_run_time``)."""
+    as_of = as_of or first_run_time(tables.read_table(spark, tables_dir, tables.INDICATOR_MESSAGES))
     records = load_indicators(spark, tables_dir, with_key=True).where(
         F.col("timestamp") < F.lit(as_of).cast("timestamp")
     )

@@ -1,7 +1,9 @@
--- Every series from records before 2023-01-05 00:00 UTC.
+-- Every series from records before 2023-01-05 00:00 UTC or, if there are none, before the midnight after the first.
 WITH rec_txt AS (
   SELECT DISTINCT "partition", "offset", "timestamp" AS ts, TRY(decode(value)) AS t
-  FROM indicator_messages WHERE "timestamp" < TIMESTAMPTZ '2023-01-05 00:00:00+00'
+  FROM indicator_messages WHERE epoch_us("timestamp") < (
+    SELECT CASE WHEN min(epoch_us("timestamp")) < 1672876800000000 THEN 1672876800000000
+                ELSE (min(epoch_us("timestamp")) // 86400000000 + 1) * 86400000000 END FROM indicator_messages)
 ),
 rec_doc AS (
   SELECT "partition", "offset", ts, CASE WHEN json_valid(t) THEN t::JSON END AS j FROM rec_txt
