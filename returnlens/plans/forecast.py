@@ -6,14 +6,19 @@ Model, fitted per ticker on its close-to-close percent changes:
 
 ``beta`` is the least-squares slope of the ticker's changes on same-date
 dollar changes and ``alpha`` the intercept (both from one grouped aggregate of
-sums, so fitting is a single shuffle-light pass). The forecast for the next
-weekday after the ticker's last close is
+sums, so fitting is a single shuffle-light pass). The change to expect is
+``alpha + beta * usd_drift``, where ``usd_drift`` is the dollar's mean change over
+its last ``usd_window`` changes. With fewer than ``min_pairs`` paired dates the
+ticker's own mean change is used and ``beta`` is NULL.
 
-    close * (1 + (alpha + beta * usd_drift) / 100)
+Most of a price's past drift is noise, and carrying it on forecasts worse than
+repeating the last close. An expected change therefore counts only as far as it
+stands out: it is zero up to ``NOISE`` standard errors and shrunk beyond. For a
+price without a clear trend the forecast is the last close.
 
-where ``usd_drift`` is the dollar's mean change over its last
-``usd_window`` changes. With fewer than ``min_pairs`` paired dates the
-ticker's own mean change is used and ``beta`` is NULL.
+Forecasts are for the first weekday after the newest date of the whole market.
+Tickers without a quote in the ``ACTIVE_DAYS`` before that newest date, such as
+delisted ones, are marked as not ``active``.
 """
 
 from __future__ import annotations
@@ -29,6 +34,9 @@ from returnlens.plans.indicator import load_indicators
 
 MIN_PAIRS = 10
 USD_WINDOW = 20
+#: Standard errors of a mean change that count as noise.
+NOISE = 3.0
+ACTIVE_DAYS = 14
 
 
 def next_weekday(day):
@@ -53,6 +61,8 @@ def forecast_closes(quotes: DataFrame, indicators: DataFrame, min_pairs: int = M
         F.avg(x).alias("_mx"),
         F.avg(y).alias("_my"),
         F.avg("change_pct").alias("mean_change_pct"),
+        F.count("change_pct").alias("_changes"),
+        F.var_samp("change_pct").alias("_spread"),
         F.max_by("close", "date").alias("last_close"),
         F.max("date").alias("last_date"),
     )
@@ -60,20 +70,27 @@ def forecast_closes(quotes: DataFrame, indicators: DataFrame, min_pairs: int = M
     beta = F.when(usable, F.col("_cov") / F.col("_var"))
     alpha = F.when(usable, F.col("_my") - beta * F.col("_mx"))
     drift_value = drift.scalar()
-    expected = F.coalesce(alpha + beta * F.coalesce(drift_value, F.lit(0.0)), F.col("mean_change_pct"), F.lit(0.0))
+    usd_change = F.coalesce(drift_value, F.lit(0.0))
+    trend = F.coalesce(alpha + beta * usd_change, F.col("mean_change_pct"))
+    # Squared standard error of the fitted line at usd_change: the further from the mean, the less is known.
+    away = F.when(usable, (usd_change - F.col("_mx")) ** 2 / ((F.col("n_pairs") - 1) * F.col("_var")))
+    noise = NOISE**2 * F.col("_spread") * (1 / F.when(usable, F.col("n_pairs")).otherwise(F.col("_changes")) + F.coalesce(away, F.lit(0.0)))
+    expected = F.when((F.col("_changes") >= min_pairs) & (trend * trend > noise), trend - noise / trend).otherwise(0.0)
+    newest = changes.agg(F.max("date")).scalar()
     return fit.select(
         "name",
         "last_date",
         "last_close",
-        next_weekday(F.col("last_date")).alias("forecast_date"),
+        next_weekday(newest).alias("forecast_date"),
         (F.col("last_close") * (F.lit(1.0) + expected / 100.0)).alias("forecast_close"),
         expected.alias("expected_change_pct"),
         beta.alias("usd_beta"),
         "n_pairs",
+        (F.datediff(newest, F.col("last_date")) <= ACTIVE_DAYS).alias("active"),
     )
 
 
 def next_day_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast of each ticker's close on its next trade date."""
+    """Forecast of each ticker's close on the market's next trade date."""
     quotes = load_quotes(spark, tables_dir, fields=("name", "date", "value"))
     return forecast_closes(quotes, load_indicators(spark, tables_dir))
