@@ -282,9 +282,9 @@ def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CR
     # The small sides of these joins are cut off first: adaptive execution splits a hot key
     # only where both sides of a join come straight from a shuffle.
     twice = cut(grams.groupBy("gram").count().where("count > 1").select("gram"))
-    places = cut(
-        grams.join(twice, "gram", "left_semi").groupBy("gram", "content", "text_key", "start", "size").agg(F.count("*").alias("copies"))
-    )
+    # Counting right after the join would keep a hot gram's rows in one task.
+    repeated = cut(grams.join(twice, "gram", "left_semi"))
+    places = cut(repeated.groupBy("gram", "content", "text_key", "start", "size").agg(F.count("*").alias("copies")))
     contents = cut(
         places.groupBy("gram", "content").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("text_key", "start", "size")).alias("one")
