@@ -19,13 +19,13 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
 import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -41,7 +41,6 @@ END_ID = 2
 SLACK = 4
 FAN_IN = 8
 GROUP_ROWS = 1 << 16
-PACKED = "piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
 
 
 class ByteTokenizer:
@@ -107,29 +106,32 @@ def tokenizer(folder: str) -> ByteTokenizer:
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` of each piece of each text, its end token included."""
+    """``doc_id, piece, start, length, ids`` of each piece of each text, its end token included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(tokenizer_dir).encode
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            owner, rows = [], []
-            groups = (batch.column(1).slice(at, 200).to_pylist() for at in range(0, batch.num_rows, 200))
-            for at, ids in enumerate(ids for texts in groups for ids in encode([t or "" for t in texts])):
-                ids += end
-                first = len(ids) // 4 % capacity or capacity
-                starts = [0, *range(first, len(ids) // 4, capacity)]
-                for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids) // 4], strict=True)):
-                    owner.append(at)
-                    rows.append((piece, a, b - a, zlib.crc32(ids[a * 4 : b * 4])))
-            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
-            doc_ids = batch.column(0).take(pa.array(owner, pa.int64()))
-            yield pa.record_batch([doc_ids, *columns], ["doc_id", "piece", "start", "length", "ids_crc32"])
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                texts = [ids + end for ids in encode([t or "" for t in part.column(1).to_pylist()])]
+                owner, rows = [], []
+                for row, ids in enumerate(texts):
+                    first = len(ids) // 4 % capacity or capacity
+                    starts = [0, *range(first, len(ids) // 4, capacity)]
+                    for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids) // 4], strict=True)):
+                        owner.append(row)
+                        rows.append((piece, a, b - a))
+                kinds = (pa.int32(), pa.int64(), pa.int64())
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+                ends = np.cumsum([0, *(length for _, _, length in rows)])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), "<i4")))
+                doc_ids = part.column(0).take(pa.array(owner, pa.int64()))
+                yield pa.record_batch([doc_ids, *columns, ids], ["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
+        run, f"doc_id {kind}, piece int, start bigint, length bigint, ids array<int>"
     )
 
 
@@ -156,32 +158,38 @@ def best_fit(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def _pack_round(frames: Iterator[pd.DataFrame], level: int, capacity: int, last: bool) -> Iterator[pd.DataFrame]:
+def _pack_round(batches: Iterator[pa.RecordBatch], level: int, capacity: int, last: bool) -> Iterator[pa.RecordBatch]:
     """Pack a task's pieces; those that go up have no ``sequence_id``."""
     task = TaskContext.get().partitionId()
     opened = 0
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+    def pack(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal opened
-        bins, offsets = best_fit(rows["length"].to_numpy(), capacity)
+        lengths = np.concatenate([batch.column("length").to_numpy() for batch in held])
+        bins, offsets = best_fit(lengths, capacity)
         count = int(bins.max()) + 1
-        fill = np.bincount(bins, rows["length"], count)
+        fill = np.bincount(bins, lengths, count)
         emptiest = np.argsort(fill, kind="stable")
-        going = np.cumsum(np.bincount(bins, minlength=count)[emptiest]) <= max(len(rows) // FAN_IN, 1)
+        going = np.cumsum(np.bincount(bins, minlength=count)[emptiest]) <= max(len(lengths) // FAN_IN, 1)
         up = np.zeros(count, bool)
         up[emptiest[going & (fill[emptiest] < capacity - SLACK)]] = not last
-        ids = pd.Series((level << 56) + (task << 32) + opened + bins, rows.index).astype("Int64")
+        ids = (level << 56) + (task << 32) + opened + bins
         opened += count
-        return rows.assign(sequence_id=ids.mask(up[bins]), offset=offsets)
-
-    held: list[pd.DataFrame] = []
-    for frame in frames:
-        held.append(frame)
-        if not last and sum(map(len, held)) >= GROUP_ROWS:
-            yield pack(pd.concat(held, ignore_index=True))
+        at = 0
+        for batch in held:
+            own = slice(at, at := at + batch.num_rows)
+            places = [pa.array(ids[own], mask=up[bins[own]]), pa.array(offsets[own])]
+            yield pa.record_batch([*batch.columns, *places], [*batch.schema.names, "sequence_id", "offset"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if not last and sum(b.num_rows for b in held) >= GROUP_ROWS:
+            yield from pack(held)
             held = []
-    if sum(map(len, held)):
-        yield pack(pd.concat(held, ignore_index=True))
+    if held:
+        yield from pack(held)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -189,16 +197,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Offsets in a sequence run from 0 without gaps. An empty table gives no rows.
     """
-    schema = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name not in ("sequence_id", "offset")
-    )
+    waiting = pieces.drop("sequence_id", "offset")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in waiting.schema)
     done, level = None, 0
-    waiting = pieces
     while True:
         last = level > 0 and waiting.rdd.getNumPartitions() == 1
         packed = cut(
-            waiting.mapInPandas(
-                lambda frames, level=level, last=last: _pack_round(frames, level, capacity, last),
+            waiting.mapInArrow(
+                lambda batches, level=level, last=last: _pack_round(batches, level, capacity, last),
                 f"{schema}, sequence_id bigint, offset bigint",
             )
         )
@@ -214,14 +220,33 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise and pack the rows of ``docs`` (``doc_id``, ``text``).
 
-    Returns one row for each piece: ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset``. A NULL text counts as empty and still has its end
-    token. Repeated rows are packed as often as they occur; other columns are
-    ignored.
+    Returns one row for each piece: ``doc_id, piece, start, length, ids,
+    sequence_id, offset``. A sequence's tokens are the ``ids`` of its pieces by
+    ``offset``. A NULL text counts as empty and still has its end token. Repeated
+    rows are packed as often as they occur; other columns are ignored.
     """
-    return pack(cut(token_pieces(docs, tokenizer_dir, capacity)), capacity)
+    return pack(token_pieces(docs, tokenizer_dir, capacity), capacity)
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """``packed`` with ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit words, in place of ``ids``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("ids")
+            ids = batch.column(at)
+            raw = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False)).cast("B")
+            ends = (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * 4
+            sums = pa.array([zlib.crc32(raw[a:b]) for a, b in itertools.pairwise(ends.tolist())], pa.int64())
+            names = ["ids_crc32" if name == "ids" else name for name in batch.schema.names]
+            yield pa.record_batch([*batch.columns[:at], sums, *batch.columns[at + 1 :]], names)
+
+    kinds = {f.name: f.dataType.simpleString() for f in packed.schema}
+    return packed.mapInArrow(
+        run, ", ".join("ids_crc32 bigint" if name == "ids" else f"`{name}` {kind}" for name, kind in kinds.items())
+    )
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in training sequences of at most 1024 tokens."""
-    return pack_documents(load(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    """Places and checksums of all documents in training sequences of at most 1024 tokens."""
+    return with_checksums(pack_documents(load(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"]))

@@ -37,7 +37,9 @@ def test_documents_are_packed_whole(spark, whole):
     texts = [None, *ODD, *(" ".join(rng.choices(["the", "of", "market", "rose,", "Buenos"], k=int(rng.expovariate(1 / 400)))) for _ in range(400))]
     texts.append("very long " * 20_000)
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id bigint, text string, `offset` int")
-    rows = packing.pack_documents(docs.repartition(6), FOLDER).collect()
+    packed = packing.pack_documents(docs.repartition(6), FOLDER).localCheckpoint()
+    rows = packed.collect()
+    sums = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in packing.with_checksums(packed).collect()}
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r["doc_id"], []).append(r)
@@ -49,8 +51,9 @@ def test_documents_are_packed_whole(spark, whole):
         assert all(r["length"] == 1024 for r in pieces[1:])
         at = 0
         for r in pieces:
-            part = np.array(ids[at : at + r["length"]], "<u4")
-            assert (r["start"], r["ids_crc32"]) == (at, zlib.crc32(part.tobytes()))
+            part = ids[at : at + r["length"]]
+            assert (r["start"], r["ids"]) == (at, part)
+            assert sums[i, r["piece"]] == zlib.crc32(np.array(part, "<u4").tobytes())
             at += r["length"]
         assert at == len(ids)
     for own in by_sequence.values():
