@@ -6,13 +6,12 @@ fit up a tree:
 
 - every task packs the pieces it already holds, longest first, each into the
   fullest sequence that still takes it;
-- sequences that are nearly full are final; the pieces of underfull ones go up
-  and meet those of other tasks, in an eighth as many tasks, for another round;
-- the last round has one task and keeps all its sequences.
+- sequences that are nearly full are final; the pieces of all others go up, are
+  mixed over as many tasks as their number needs, and are packed again;
+- when that no longer lowers their number of sequences, they stay as they were.
 
-Pieces that go up are limited to an eighth of what a task held, the emptiest
-sequences first, so a round's tasks are never larger than those before, however
-badly the lengths suit each other.
+Tasks hold whatever lengths their files had, so one may hold only pieces that
+don't fit together. Mixing gives every task of the next level all lengths.
 """
 
 from __future__ import annotations
@@ -37,10 +36,10 @@ from returnlens.llm.tables import cut, load
 
 CAPACITY = 1024
 END_ID = 2
-#: Free tokens that a finished sequence may have, tasks merged per round, and pieces packed together.
+#: Free tokens that a finished sequence may have, and pieces packed together.
 SLACK = 4
-FAN_IN = 8
 GROUP_ROWS = 1 << 16
+PLACE = ("sequence_id", "offset", "underfull")
 
 
 class ByteTokenizer:
@@ -158,8 +157,8 @@ def best_fit(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def _pack_round(batches: Iterator[pa.RecordBatch], level: int, capacity: int, last: bool) -> Iterator[pa.RecordBatch]:
-    """Pack a task's pieces; those that go up have no ``sequence_id``."""
+def _pack_round(batches: Iterator[pa.RecordBatch], level: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pack a task's pieces; ``underfull`` marks those whose sequence has room left."""
     task = TaskContext.get().partitionId()
     opened = 0
 
@@ -168,24 +167,20 @@ def _pack_round(batches: Iterator[pa.RecordBatch], level: int, capacity: int, la
         lengths = np.concatenate([batch.column("length").to_numpy() for batch in held])
         bins, offsets = best_fit(lengths, capacity)
         count = int(bins.max()) + 1
-        fill = np.bincount(bins, lengths, count)
-        emptiest = np.argsort(fill, kind="stable")
-        going = np.cumsum(np.bincount(bins, minlength=count)[emptiest]) <= max(len(lengths) // FAN_IN, 1)
-        up = np.zeros(count, bool)
-        up[emptiest[going & (fill[emptiest] < capacity - SLACK)]] = not last
+        underfull = (np.bincount(bins, lengths, count) < capacity - SLACK)[bins]
         ids = (level << 56) + (task << 32) + opened + bins
         opened += count
         at = 0
         for batch in held:
             own = slice(at, at := at + batch.num_rows)
-            places = [pa.array(ids[own], mask=up[bins[own]]), pa.array(offsets[own])]
-            yield pa.record_batch([*batch.columns, *places], [*batch.schema.names, "sequence_id", "offset"])
+            places = [pa.array(column[own]) for column in (ids, offsets, underfull)]
+            yield pa.record_batch([*batch.columns, *places], [*batch.schema.names, *PLACE])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if batch.num_rows:
             held.append(batch)
-        if not last and sum(b.num_rows for b in held) >= GROUP_ROWS:
+        if sum(b.num_rows for b in held) >= GROUP_ROWS:
             yield from pack(held)
             held = []
     if held:
@@ -197,24 +192,34 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Offsets in a sequence run from 0 without gaps. An empty table gives no rows.
     """
-    waiting = pieces.drop("sequence_id", "offset")
+    waiting = pieces.drop(*PLACE)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in waiting.schema)
-    done, level = None, 0
+    done = former = None
+    least = level = tasks = 0
     while True:
-        last = level > 0 and waiting.rdd.getNumPartitions() == 1
         packed = cut(
             waiting.mapInArrow(
-                lambda batches, level=level, last=last: _pack_round(batches, level, capacity, last),
-                f"{schema}, sequence_id bigint, offset bigint",
+                lambda batches, level=level: _pack_round(batches, level, capacity),
+                f"{schema}, sequence_id bigint, offset bigint, underfull boolean",
             )
         )
-        placed = packed.where("sequence_id IS NOT NULL")
+        first = F.col("offset") == 0
+        size = packed.agg(
+            F.count_if(first).alias("sequences"),
+            F.count_if(first & F.col("underfull")).alias("open"),
+            F.count_if("underfull").alias("pieces"),
+        ).first()
+        if former is not None and size["sequences"] >= least:
+            return done.unionByName(former).drop("underfull")
+        # One task alone would pack what it left underfull in the same way again.
+        if size["open"] < 2 or tasks == 1:
+            return (packed if done is None else done.unionByName(packed)).drop("underfull")
+        placed, former = packed.where("NOT underfull"), packed.where("underfull")
         done = placed if done is None else done.unionByName(placed)
-        if last:
-            return done
-        left = packed.where("sequence_id IS NULL").drop("sequence_id", "offset")
-        level += 1
-        waiting = left.repartition(max(1, -(-left.count() // GROUP_ROWS)))
+        least, level = size["open"], level + 1
+        # Rows are dealt in turn after sorting by their hash, so each task gets all lengths.
+        tasks = -(-size["pieces"] // GROUP_ROWS)
+        waiting = former.drop(*PLACE).repartition(tasks)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:

@@ -73,5 +73,15 @@ def test_pieces_that_never_share_stay_bounded(spark, monkeypatch):
     assert len({r["sequence_id"] for r in rows}) == 3000 and {r["offset"] for r in rows} == {0}
 
 
+@pytest.mark.parametrize("group_rows", [1 << 16, 500])
+def test_lengths_that_lie_in_different_tasks_meet(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(packing, "GROUP_ROWS", group_rows)
+    pieces = spark.range(0, 2000, 1, 2).selectExpr("id", "IF(id < 1000, 600, 424) AS length")
+    rows = packing.pack(pieces).collect()
+    assert sorted(r["id"] for r in rows) == list(range(2000))
+    assert len({r["sequence_id"] for r in rows}) <= (1000 if group_rows > 2000 else 1050)
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == 2000
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), FOLDER).count() == 0
