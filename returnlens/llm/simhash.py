@@ -38,6 +38,7 @@ QUARTER_PAIRS = ((0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3))
 ALL = np.uint64(2**64 - 1)
 #: Planes added between two looks at which words can be abandoned.
 STRIDE = 8
+ROW_KEY = "__row_key"
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -224,9 +225,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one row for each group of near duplicates, the one with the least ``doc_id``."""
-    kept = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row for each group of near duplicates, the one with the least ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text together: different texts under one
+    ``doc_id`` are compared like any others, and so are rows without one, which
+    come last in their group.
+    """
+    text = F.coalesce("text", F.lit(""))
+    # No part of the key is NULL, so equal rows have equal keys.
+    key = F.struct(
+        F.isnull("doc_id").alias("unnamed"),
+        F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("doc_id"),
+        F.md5(text).alias("text"),
+    )
+    near = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = near.where("doc_id = component_id").select(F.col("doc_id").alias(ROW_KEY))
+    return docs.withColumn(ROW_KEY, key).join(kept, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).drop(ROW_KEY)
 
 
 def text_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,6 +68,15 @@ def test_groups_match_all_pairs(spark, rows):
     assert kept.columns == docs.columns
 
 
+def test_rows_without_or_with_repeated_ids_are_kept(spark):
+    one, two, three, four = (" ".join(WORDS[i : i + 60]) for i in (0, 60, 120, 180))
+    rows = [(None, one), (None, two), (7, two), (7, three), (7, four), (7, four), (8, three), (None, None), (None, one)]
+    for kind in ("bigint", "string"):
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr(f"CAST(doc_id AS {kind}) AS doc_id", "text")
+        kept = simhash.keep_one_of_each(docs.repartition(3)).selectExpr("CAST(doc_id AS bigint)", "text").collect()
+        assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, one), (7, two), (7, three), (7, four), (None, None)]))
+
+
 @pytest.mark.parametrize("radius", [1, 2])
 def test_crowded_blocks_keep_their_links(spark, radius):
     rng = random.Random(radius)
