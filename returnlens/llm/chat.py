@@ -19,10 +19,9 @@ of each control string.
 from __future__ import annotations
 
 import functools
-import hashlib
 import itertools
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,6 +35,8 @@ TEMPLATE = (
 )
 TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
 _CONTROL = re.compile("|".join(f"(?<={re.escape(c[0])})(?={re.escape(c[1:])})" for c in CONTROLS))
+#: Characters after which a formatted conversation goes on in another row.
+PART_CHARS = 1 << 20
 
 Chunk = tuple[str, bool]
 Scope = dict[str, object]
@@ -253,36 +254,44 @@ def read_back(chunks: Iterable[Chunk], learnt: Callable[[str], None], seen: Call
 
 
 def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
-    """Format each conversation of ``turns`` (``conv_id, turn, role, text``) and read it back.
+    """Format each conversation of ``turns`` (``conv_id, turn, role, text``).
 
-    Returns ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256,
-    formatted_chars``. Rows are taken by turn, those of one turn by role and text;
-    repeated rows are repeated turns. NULL roles and texts count as empty. An
-    empty table gives no rows, and other columns are ignored.
+    Returns ``conv_id, part, text, learnt``. A conversation's text is that of its
+    parts in order; only those over ``PART_CHARS`` characters have more than part 0,
+    and no turn's text is cut. ``learnt`` is the loss mask: the spans of ``text``,
+    in characters from ``start`` up to ``end``, that a model should learn to write. The parts
+    of a conversation follow each other in one partition.
+
+    Rows are taken by turn, those of one turn by role and text; repeated rows are
+    repeated turns. NULL roles and texts count as empty. An empty table gives no
+    rows, and other columns are ignored.
     """
     parse(template)  # errors show here, not in a task
 
+    def parts(chunks: Iterable[Chunk]) -> Iterator[tuple[int, str, list[dict[str, int]]]]:
+        part, size, texts, learnt = 0, 0, [], []
+        for text, marked in chunks:
+            if size >= PART_CHARS:
+                yield part, "".join(texts), learnt
+                part, size, texts, learnt = part + 1, 0, [], []
+            if marked and text:
+                learnt.append({"start": size, "end": size + len(text)})
+            texts.append(text)
+            size += len(text)
+        yield part, "".join(texts), learnt
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for frame in frames for row in frame.itertuples(index=False, name=None))
+        held, size = [], 0
         for conv_id, own in itertools.groupby(rows, lambda row: row[0]):
-            turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
-            sizes = {"turns": 0, "loss": 0, "all": 0}
-
-            def learnt(text: str, loss_hash=loss_hash, sizes=sizes) -> None:
-                sizes["loss"] += len(text)
-                loss_hash.update(text.encode("utf-8", "surrogatepass"))
-
-            def seen(text: str, sizes=sizes) -> None:
-                sizes["all"] += len(text)
-
-            chunks = compile_template(template)((role, text) for _, role, text in own)
-            for role, text in read_back(chunks, learnt, seen):
-                sizes["turns"] += 1
-                turns_hash.update(f"{role}\n{text}\n".encode("utf-8", "surrogatepass"))
-            yield pd.DataFrame(
-                [(conv_id, sizes["turns"], turns_hash.hexdigest(), sizes["loss"], loss_hash.hexdigest(), sizes["all"])],
-                columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"],
-            )
+            for part in parts(compile_template(template)((role, text) for _, role, text in own)):
+                held.append((conv_id, *part))
+                size += len(part[1])
+                if size >= PART_CHARS or len(held) >= 1000:
+                    yield pd.DataFrame(held, columns=["conv_id", "part", "text", "learnt"])
+                    held, size = [], 0
+        if held:
+            yield pd.DataFrame(held, columns=["conv_id", "part", "text", "learnt"])
 
     empty = F.lit("")
     return (
@@ -292,7 +301,17 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
         .select("conv_id", "role", "text")
         .mapInPandas(
             run,
-            f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns bigint, turns_sha256 string, "
-            "loss_chars bigint, loss_sha256 string, formatted_chars bigint",
+            f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, part int, text string, "
+            "learnt array<struct<start: bigint, end: bigint>>",
         )
     )
+
+
+def chunks_of(text: str, learnt: Iterable[Mapping[str, int]]) -> Iterator[Chunk]:
+    """The pieces of one part of a formatted conversation, each with its mark."""
+    at = 0
+    for span in learnt:
+        yield text[at : span["start"]], False
+        yield text[span["start"] : span["end"]], True
+        at = span["end"]
+    yield text[at:], False

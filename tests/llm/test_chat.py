@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -45,20 +43,29 @@ def test_templates_reach_nothing_else(template):
         chat.parse(template)
 
 
-def test_conversations_are_read_back(spark):
+@pytest.mark.parametrize("part_chars", [20, 1 << 20])
+def test_conversations_keep_text_and_mask(spark, monkeypatch, part_chars):
+    monkeypatch.setattr(chat, "PART_CHARS", part_chars)
     control = "".join(chat.CONTROLS) + "\\"
     rows = [
-        (1, 2, "assistant", control), (1, 1, "user", "hi"), (1, 3, "assistant", None), (1, 4, "assistant", "ünd"),
+        (1, 2, "assistant", control), (1, 1, "user", "hi"), (1, 3, "assistant", None), (1, 4, "assistant", "ünd 😀"),
         (2, 1, None, None), (3, 1, "assistant", "x" * 300_000), (4, 1, "user", "again"), (4, 1, "user", "again"),
     ]
     table = spark.createDataFrame([(*r, 9) for r in rows], "conv_id bigint, turn bigint, role string, text string, n_turns int")
-    got = {r["conv_id"]: r for r in chat.format_conversations(table).collect()}
+    got = {}
+    for r in sorted(chat.format_conversations(table).collect(), key=lambda r: (r["conv_id"], r["part"])):
+        got.setdefault(r["conv_id"], []).append(r)
     assert set(got) == {1, 2, 3, 4}
-    for conv_id, row in got.items():
+    for conv_id, parts in got.items():
+        assert [r["part"] for r in parts] == list(range(len(parts)))
         turns = [(role or "", text or "") for c, _, role, text in sorted(rows, key=lambda r: r[:2]) if c == conv_id]
-        learnt = "".join(text for role, text in turns if role == "assistant")
-        assert row["n_turns"] == len(turns)
-        assert row["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
-        assert (row["loss_chars"], row["loss_sha256"]) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
-        assert row["formatted_chars"] > sum(len(t) for _, t in turns)
+        escaped = [(role, chat.escape(text)) for role, text in turns]
+        assert "".join(r["text"] for r in parts) == "".join(f"<|turn|>{role}<|text|>{text}<|end|>" for role, text in escaped)
+        learnt = [r["text"][s["start"] : s["end"]] for r in parts for s in r["learnt"]]
+        assert learnt == [text for role, text in escaped if role == "assistant" and text]
+        whole, heard = [], []
+        chunks = (chunk for r in parts for chunk in chat.chunks_of(r["text"], r["learnt"]))
+        assert list(chat.read_back(chunks, heard.append, whole.append)) == turns
+        assert "".join(heard) == "".join(text for role, text in turns if role == "assistant")
+    assert (len(got[1]) > 1) == (part_chars == 20)
     assert chat.format_conversations(table.limit(0)).count() == 0
