@@ -11,9 +11,9 @@ are read off a neighbour graph that is refined step by step:
    worst entry of a list enter it.
 3. *Audit.* A sample of vectors is compared with all others. While links are
    missing, the graph gets more projections and another descent.
-4. *Saturated lists.* Where all entries of a list pass the threshold, more may
-   follow. Such a vector's list is enlarged to its whole component, in tiles of
-   bounded size, and only counts leave a tile.
+4. *Counts.* A list holds few neighbours, and descent may miss some of them. All
+   vectors of a component are compared with each other, in tiles of bounded
+   size, and only counts leave a tile.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from returnlens.llm.tables import cut, load
 from returnlens.llm.vectors import comparable, matrix, unit
@@ -135,8 +136,8 @@ def _descend(vectors: DataFrame, graph: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _missed(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of sampled vectors that aren't in ``links``."""
+def _missed(vectors: DataFrame, labels: DataFrame, threshold: float) -> float:
+    """Share of the links of sampled vectors that ``labels`` (``node, label``) lack."""
     # SAMPLE rows at most, whatever the table's size.
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(7))).limit(SAMPLE).toPandas()
     groups = {key: (rows["vec_id"].to_numpy(), unit(matrix(rows["embedding"]))) for key, rows in sample.groupby(["label", "size"])}
@@ -153,14 +154,24 @@ def _missed(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
                     yield pairs[pairs["a"] != pairs["b"]]
 
     real = vectors.mapInPandas(true_links, "a bigint, b bigint")
-    # A link is found if both ends are in one component: saturated lists are completed there.
-    ends = real.join(links.select(F.col("node").alias("a"), F.col("label").alias("la")), "a", "left").join(
-        links.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b", "left"
+    # A link is found if both ends are in one component, where all pairs are compared for the counts.
+    ends = real.join(labels.select(F.col("node").alias("a"), F.col("label").alias("la")), "a", "left").join(
+        labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b", "left"
+    )
+    found = (F.coalesce("la", "a") == F.coalesce("lb", "b")).cast("int")
+    row = ends.agg(F.avg(1 - found).alias("missed")).first()
+    return row["missed"] or 0.0
+
+
+def _tiles(members: DataFrame) -> GroupedData:
+    """All pairs of blocks of each ``component``."""
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"))
+    blocked = members.join(cut(sizes), "component").withColumn("block", F.expr("int(pmod(xxhash64(vec_id), blocks))"))
+    return (
+        blocked.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "vec_id", "embedding")
+        .groupBy("component", "low", "high")
     )
-    row = ends.agg(
-        F.count("*").alias("n"), F.count_if(F.coalesce("la", "a") != F.coalesce("lb", "b")).alias("missed")
-    ).first()
-    return row["missed"] / max(row["n"], 1)
 
 
 def _tiled_counts(members: DataFrame, threshold: float) -> DataFrame:
@@ -177,15 +188,7 @@ def _tiled_counts(members: DataFrame, threshold: float) -> DataFrame:
             {"vec_id": np.concatenate([ids[block == low], ids[block == high]]), "n": np.concatenate([near.sum(axis=1), near.sum(axis=0)])}
         )
 
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"))
-    blocked = members.join(cut(sizes), "component").withColumn("block", F.expr("int(pmod(xxhash64(vec_id), blocks))"))
-    tiles = blocked.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "vec_id", "embedding"
-    )
-    return (
-        tiles.groupBy("component", "low", "high").applyInPandas(count, "vec_id bigint, n bigint")
-        .groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    )
+    return _tiles(members).applyInPandas(count, "vec_id bigint, n bigint").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, k: int = NEIGHBOURS) -> DataFrame:
@@ -211,24 +214,18 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, k:
         labels = cut(component_labels(links))
         if _missed(usable, labels, threshold) <= 1 - RECALL:
             break
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    counts = both.groupBy("a").agg(F.count("*").alias("n_links")).withColumnRenamed("a", "vec_id")
-
-    full = links.groupBy("a").count().where(F.col("count") >= k).select(F.col("a").alias("vec_id"))
-    components = cut(
-        counts.join(labels, counts["vec_id"] == labels["node"], "left")
-        .select("vec_id", "n_links", F.coalesce("label", "vec_id").alias("component"))
+    # The least vector of a component has no label of its own.
+    components = labels.select(F.col("node").alias("vec_id"), F.col("label").alias("component")).unionByName(
+        labels.select(F.col("label").alias("vec_id"), F.col("label").alias("component")).distinct()
     )
-    saturated = cut(components.join(full, "vec_id").select("component").distinct())
-    members = components.join(saturated, "component", "left_semi").join(usable, "vec_id").select("component", "vec_id", "embedding")
-    exact = _tiled_counts(members, threshold).withColumnRenamed("n_links", "exact")
+    counts = _tiled_counts(components.join(usable, "vec_id"), threshold)
     return (
         vectors.select("vec_id").distinct()
         .join(components, "vec_id", "left")
-        .join(exact, "vec_id", "left")
+        .join(counts, "vec_id", "left")
         .select(
             "vec_id",
-            F.coalesce("exact", "n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("component", "vec_id").alias("component_id"),
             (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept"),
         )

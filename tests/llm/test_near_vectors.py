@@ -35,5 +35,30 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
 
 
+def compare_all(spark, points, labels):
+    """Links found for ``points``, and those among all pairs."""
+    rows = [(i, p.tolist(), label) for i, (p, label) in enumerate(zip(points, labels, strict=True))]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & (np.array(labels)[:, None] == labels)
+    least = np.arange(len(points))
+    for _ in points:
+        least = np.where(near, least, len(points)).min(axis=1)
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got}
+    return found, {i: (near[i].sum() - 1, least[i]) for i in range(len(points))}
+
+
+def test_small_groups_have_all_their_links(spark):
+    """Groups of 3 to 12: most tight, and two looser ones that are in nobody's short list."""
+    rng = np.random.default_rng(3)
+    points = []
+    for size in [*range(3, 13)] * 4:
+        centre = rng.normal(size=64)
+        spread = np.where(np.arange(size) < size - 2, 0.02, 0.2)[:, None]
+        points.append(centre + rng.normal(size=(size, 64)) * spread)
+    found, want = compare_all(spark, np.concatenate(points), [1] * sum(map(len, points)))
+    assert found == want
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
