@@ -9,8 +9,9 @@ are read off a neighbour graph that is refined step by step:
 2. *Descent.* A neighbour's neighbour is likely a neighbour. Each vector brings
    its neighbours together, forward and backward, and pairs better than the
    worst entry of a list enter it.
-3. *Audit.* A sample of vectors is compared with all others. While links are
-   missing, the graph gets more projections and another descent.
+3. *Audit.* A sample of vectors is compared with all others. While groups in it
+   lack links, the graph gets more projections and another descent. If that
+   doesn't help, all vectors of a label are compared, in tiles.
 4. *Counts.* A list holds few neighbours, and descent may miss some of them. All
    vectors of a component are compared with each other, in tiles of bounded
    size, and only counts leave a tile.
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
+from returnlens.llm.simhash import local_least
 from returnlens.llm.tables import cut, load
 from returnlens.llm.vectors import comparable, matrix, unit
 from returnlens.operators.components import component_labels
@@ -137,7 +139,10 @@ def _descend(vectors: DataFrame, graph: DataFrame, k: int) -> DataFrame:
 
 
 def _missed(vectors: DataFrame, labels: DataFrame, threshold: float) -> float:
-    """Share of the links of sampled vectors that ``labels`` (``node, label``) lack."""
+    """Mean share of links that ``labels`` (``node, label``) lack, over the groups of sampled vectors.
+
+    Each group counts once, so a crowd of copies doesn't outweigh missed pairs.
+    """
     # SAMPLE rows at most, whatever the table's size.
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(7))).limit(SAMPLE).toPandas()
     groups = {key: (rows["vec_id"].to_numpy(), unit(matrix(rows["embedding"]))) for key, rows in sample.groupby(["label", "size"])}
@@ -158,8 +163,9 @@ def _missed(vectors: DataFrame, labels: DataFrame, threshold: float) -> float:
     ends = real.join(labels.select(F.col("node").alias("a"), F.col("label").alias("la")), "a", "left").join(
         labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b", "left"
     )
-    found = (F.coalesce("la", "a") == F.coalesce("lb", "b")).cast("int")
-    row = ends.agg(F.avg(1 - found).alias("missed")).first()
+    group = F.coalesce("la", "a")
+    found = (group == F.coalesce("lb", "b")).cast("int")
+    row = ends.groupBy(group.alias("group")).agg(F.avg(1 - found).alias("missed")).agg(F.avg("missed").alias("missed")).first()
     return row["missed"] or 0.0
 
 
@@ -174,6 +180,20 @@ def _tiles(members: DataFrame) -> GroupedData:
     )
 
 
+def _all_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that connect all vectors within ``threshold``, from all comparisons within each label."""
+
+    def connect(rows: pd.DataFrame) -> pd.DataFrame:
+        points, ids = unit(matrix(rows["embedding"])), rows["vec_id"].to_numpy()
+        i, j = np.nonzero(points @ points.T >= threshold)
+        least = local_least(len(ids), i, j)
+        moved = least != np.arange(len(ids))
+        return pd.DataFrame({"a": ids[moved], "b": ids[least[moved]]})
+
+    alike = vectors.select(F.concat_ws(" ", "size", "label").alias("component"), "vec_id", "embedding")
+    return _tiles(alike).applyInPandas(connect, "a bigint, b bigint")
+
+
 def _tiled_counts(members: DataFrame, threshold: float) -> DataFrame:
     """``vec_id, n_links`` from all comparisons within each ``component``, tile by tile."""
 
@@ -214,6 +234,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, k:
         labels = cut(component_labels(links))
         if _missed(usable, labels, threshold) <= 1 - RECALL:
             break
+    else:
+        labels = cut(component_labels(cut(_all_links(usable, threshold))))
     # The least vector of a component has no label of its own.
     components = labels.select(F.col("node").alias("vec_id"), F.col("label").alias("component")).unionByName(
         labels.select(F.col("label").alias("vec_id"), F.col("label").alias("component")).distinct()

@@ -119,7 +119,7 @@ def near_pairs(prints: np.ndarray, ends: np.ndarray, radius: int) -> tuple[np.nd
     return np.concatenate([*found_i, rows]), np.concatenate([*found_j, rows])
 
 
-def _local_least(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+def local_least(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Least row that each of ``n`` rows reaches over the pairs."""
     label = np.arange(n)
     while True:
@@ -144,7 +144,7 @@ def _compare_blocks(frames: Iterator[pd.DataFrame], radius: int, block_rows: int
         shared = np.repeat(sizes > 1, sizes)
         prints = rows["fingerprint"].to_numpy()[shared]
         sizes = sizes[sizes > 1]
-        least = _local_least(len(prints), *near_pairs(prints.view(np.uint64), np.repeat(np.cumsum(sizes), sizes), radius))
+        least = local_least(len(prints), *near_pairs(prints.view(np.uint64), np.repeat(np.cumsum(sizes), sizes), radius))
         moved = least != np.arange(len(prints))
         return pd.DataFrame({"a": prints[moved], "b": pd.array(prints[least[moved]], "Int64")})
 

@@ -60,5 +60,19 @@ def test_small_groups_have_all_their_links(spark):
     assert found == want
 
 
+def test_pairs_beside_a_crowd_are_found(spark, monkeypatch):
+    """A search too narrow for the pairs: the crowd's many links must not hide that."""
+    monkeypatch.setattr("returnlens.llm.near_vectors.PROJECTIONS", 1)
+    monkeypatch.setattr("returnlens.llm.near_vectors.NEARBY_ROWS", 4)
+    monkeypatch.setattr("returnlens.llm.near_vectors.MOST_ROUNDS", 1)
+    monkeypatch.setattr("returnlens.llm.near_vectors.TILE_ROWS", 100)
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(900, 32))
+    points[:300] = points[0] + rng.normal(size=(300, 32)) * 0.02
+    points[300:340] = points[400:440] + rng.normal(size=(40, 32)) * 0.25
+    found, want = compare_all(spark, points, [1] * 900)
+    assert found == want
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
