@@ -9,7 +9,8 @@ far. Only survivors of all blocks are measured on their original components.
 
 Centroids come from at most ``TRAIN_ROWS`` vectors. How many lists a query probes
 follows from a comparison of ``AUDIT_QUERIES`` queries with all vectors: enough to
-hold ``RECALL`` of their true neighbours. Lists and queries meet in tiles of
+hold ``RECALL`` of their true neighbours. A query whose lists hold too few vectors
+scans further ones until they are enough. Lists and queries meet in tiles of
 bounded size, so neither a large list nor many queries fill a task.
 """
 
@@ -146,20 +147,32 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     probes = _probes(usable, queries, centres, k)
     shared = spark.sparkContext.broadcast((centres, rotation))
 
-    def listed(count: int):
+    def listed(least: int, held: np.ndarray | None = None):
+        """Deal vectors into their ``least`` nearest lists, and more until these hold ``k`` others."""
+
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                order = _squares(matrix(frame["embedding"]), shared.value[0]).argsort(1)[:, :count]
-                yield frame.loc[frame.index.repeat(count)].assign(list=order.ravel())
+                order = _squares(matrix(frame["embedding"]), shared.value[0]).argsort(1)
+                wanted = np.arange(order.shape[1]) < least
+                if held is not None:
+                    before = held[order].cumsum(axis=1) - held[order]
+                    wanted = wanted | (before < k + 1)  # the query itself is in one of the lists
+                row, place = np.nonzero(np.broadcast_to(wanted, order.shape))
+                yield frame.iloc[row].assign(list=order[row, place])
 
         return run
 
     columns = "vec_id bigint, embedding array<double>, list int"
-    rows, asked = usable.mapInPandas(listed(1), columns), queries.mapInPandas(listed(probes), columns)
+    rows = usable.mapInPandas(listed(1), columns)
+    sizes = cut(rows.groupBy("list").agg(F.count("*").alias("n")))
+    held = np.zeros(len(centres), np.int64)
+    for own in sizes.collect():  # MOST_LISTS rows at most
+        held[own["list"]] = own["n"]
+    asked = queries.mapInPandas(listed(probes, held), columns)
 
     # One row per list: how many parts its vectors and its queries are dealt into.
     parts = cut(
-        rows.groupBy("list").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
+        sizes.select("list", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("parts"))
         .join(asked.groupBy("list").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("query_parts")), "list")
     )
     own = "int(pmod(xxhash64(vec_id), {}))"

@@ -31,6 +31,22 @@ def test_neighbours_match_all_distances(spark, monkeypatch):
     assert by_query == {} and hits / 1500 > 0.95
 
 
+def test_outliers_get_all_their_neighbours(spark, monkeypatch):
+    """One vector alone in its list and three in another, too few to change what most queries scan."""
+    rng = np.random.default_rng(2)
+    centres = np.array([[0.0] * 16, [50.0] * 16, [400.0] * 16, [-300.0] * 16])
+    monkeypatch.setattr(nearest, "centroids", lambda points, count: centres)
+    own = np.repeat([0, 1, 2, 3], [600, 600, 1, 3])
+    points = centres[own] + rng.normal(size=(len(own), 16))
+    docs = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    got = nearest.nearest_neighbours(docs, F.col("vec_id") >= 0).where("query_id >= 1200").collect()
+    for q in range(1200, 1204):
+        distance = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        found = [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q]
+        assert found == np.argsort(distance)[:10].tolist()
+
+
 def test_few_candidates_and_empty_table(spark):
     docs = spark.createDataFrame([(0, [1.0]), (1, [3.0]), (2, [-1.0])], "vec_id bigint, embedding array<float>")
     got = nearest.nearest_neighbours(docs, F.col("vec_id") == 0).orderBy("rank").collect()
