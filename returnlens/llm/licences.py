@@ -1,7 +1,9 @@
 """Licences recognised from their sentences.
 
-A text is cut into sentences, each is normalised, and known ones are named. The
-names in their order form a sequence, in which ordered rules find licences: a
+A text is normalised and known phrases are named wherever they stand in a
+sentence. Phrases that put something under licences ("released under the MIT
+License or ...") are named by each licence they list, unless they are negated.
+The names in their order form a sequence, in which ordered rules find licences: a
 rule for several sentences comes before one for a part of them, and what a rule
 has matched is used up. Known sentences that no rule takes are reported, since
 they hint at a licence that no rule describes yet.
@@ -16,46 +18,82 @@ from pyspark.sql import functions as F
 
 from returnlens.llm.tables import load
 
-#: Normalised beginnings of known sentences: lower case, words separated by one space.
+#: Normalised phrases of licence texts: lower case, words separated by one space.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit-grant",
     "the above copyright notice and this permission notice shall be included": "mit-notice",
     "the software is provided as is without warranty of any kind": "mit-warranty",
-    "released under the mit license": "mit-name",
-    "licensed under the mit license": "mit-name",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted": "isc-grant",
+    "the software is provided as is and the author disclaims all warranties": "isc-warranty",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy": "boost-grant",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd-grant",
     "redistributions of source code must retain the above copyright notice": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice": "bsd-binary",
     "neither the name of": "bsd-endorse",
     "this software is provided by the copyright holders and contributors as is": "bsd-warranty",
-    "licensed under the apache license version 2 0": "apache-2-name",
     "you may not use this file except in compliance with the license": "apache-comply",
     "you may obtain a copy of the license at": "apache-copy",
     "unless required by applicable law or agreed to in writing software distributed under the license": "apache-warranty",
-    "this work is licensed under the gnu general public license version 3": "gpl-3-name",
-    "this work is licensed under the gnu general public license version 2": "gpl-2-name",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-grant",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl-grant",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl-grant",
     "you can redistribute it and or modify it": "gpl-grant",
-    "either version 3 of the license or at your option any later version": "gpl-3-later",
-    "either version 2 of the license or at your option any later version": "gpl-2-later",
-    "this program is distributed in the hope that it will be useful": "gpl-warranty",
-    "licensed under cc by nc 4 0": "cc-by-nc-4-name",
-    "licensed under cc by sa 4 0": "cc-by-sa-4-name",
-    "licensed under cc by 4 0": "cc-by-4-name",
+    "either version 3 of the license or at your option any later version": "gnu-3-later",
+    "either version 2 1 of the license or at your option any later version": "gnu-2-1-later",
+    "either version 2 of the license or at your option any later version": "gnu-2-later",
+    "is distributed in the hope that it will be useful": "gnu-warranty",
+    "has waived all copyright and related or neighboring rights": "cc0-waiver",
     "this work is released into the public domain": "public-domain",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "all-rights-reserved",
 }
+_GNU = r"(?:gnu )?(?:{} ?(?:v ?)?{}|{} general public licen[cs]e(?: {})?(?: version| v)? ?{})"
+#: Normalised names of licences, as regular expressions.
+NAMES = {
+    r"mit(?: licen[cs]e)?": "mit-name",
+    r"apache(?: software)?(?: licen[cs]e)?(?: version| v)? ?2(?: 0)?": "apache-2-name",
+    r"(?:(?:new|revised|modified) bsd|bsd 3 clause|3 clause bsd)": "bsd-3-name",
+    r"(?:simplified bsd|bsd 2 clause|2 clause bsd)": "bsd-2-name",
+    _GNU.format("agpl", 3, "affero", "agpl", 3): "agpl-3-name",
+    _GNU.format("lgpl", 3, "lesser", "lgpl", 3): "lgpl-3-name",
+    _GNU.format("lgpl", "2 1", "lesser", "lgpl", "2 1"): "lgpl-2-1-name",
+    r"(?:gnu )?(?:gpl ?(?:v ?)?3|general public licen[cs]e(?: gpl)?(?: version| v)? ?3)": "gpl-3-name",
+    r"(?:gnu )?(?:gpl ?(?:v ?)?2|general public licen[cs]e(?: gpl)?(?: version| v)? ?2)": "gpl-2-name",
+    r"(?:mpl|mozilla public licen[cs]e)(?: mpl)?(?: version| v)? ?2(?: 0)?": "mpl-2-name",
+    r"isc(?: licen[cs]e)?": "isc-name",
+    r"(?:boost software licen[cs]e|bsl)(?: version| v)? ?1(?: 0)?": "boost-name",
+    r"(?:cc0|creative commons zero)(?: v?1(?: 0)?)?": "cc0-name",
+    r"(?:cc by nc|creative commons attribution non ?commercial)(?: international)?(?: licen[cs]e)? 4 0": "cc-by-nc-4-name",
+    r"(?:cc by sa|creative commons attribution share ?alike)(?: international)?(?: licen[cs]e)? 4 0": "cc-by-sa-4-name",
+    r"(?:cc by|creative commons attribution)(?: international)?(?: licen[cs]e)? 4 0": "cc-by-4-name",
+}
 #: Sequences of sentence names and the licence they make up; earlier rules go first.
 RULES = (
     ("mit-grant mit-notice mit-warranty", "MIT"),
     ("bsd-grant bsd-source bsd-binary bsd-endorse bsd-warranty", "BSD-3-Clause"),
     ("bsd-grant bsd-source bsd-binary bsd-warranty", "BSD-2-Clause"),
     ("apache-2-name( apache-comply)?( apache-copy)?( apache-warranty)?", "Apache-2.0"),
-    ("gpl-grant gpl-3-later( gpl-warranty)?", "GPL-3.0-or-later"),
-    ("gpl-grant gpl-2-later( gpl-warranty)?", "GPL-2.0-or-later"),
+    ("mpl-2-grant", "MPL-2.0"),
+    ("isc-grant( isc-warranty)?", "ISC"),
+    ("boost-grant", "BSL-1.0"),
+    ("agpl-grant gnu-3-later( gnu-warranty)?", "AGPL-3.0-or-later"),
+    ("lgpl-grant gnu-3-later( gnu-warranty)?", "LGPL-3.0-or-later"),
+    ("lgpl-grant gnu-2-1-later( gnu-warranty)?", "LGPL-2.1-or-later"),
+    ("gpl-grant gnu-3-later( gnu-warranty)?", "GPL-3.0-or-later"),
+    ("gpl-grant gnu-2-later( gnu-warranty)?", "GPL-2.0-or-later"),
     ("mit-name", "MIT"),
+    ("bsd-3-name", "BSD-3-Clause"),
+    ("bsd-2-name", "BSD-2-Clause"),
+    ("agpl-3-name", "AGPL-3.0"),
+    ("lgpl-3-name", "LGPL-3.0"),
+    ("lgpl-2-1-name", "LGPL-2.1"),
     ("gpl-3-name", "GPL-3.0"),
     ("gpl-2-name", "GPL-2.0"),
+    ("mpl-2-name", "MPL-2.0"),
+    ("isc-name", "ISC"),
+    ("boost-name", "BSL-1.0"),
+    ("cc0-waiver|cc0-name", "CC0-1.0"),
     ("cc-by-nc-4-name", "CC-BY-NC-4.0"),
     ("cc-by-sa-4-name", "CC-BY-SA-4.0"),
     ("cc-by-4-name", "CC-BY-4.0"),
@@ -63,25 +101,41 @@ RULES = (
     ("public-domain", "public domain"),
     ("all-rights-reserved", "all rights reserved"),
 )
-#: Every known sentence holds one of these; texts without them are done after one look.
-HINTS = ("licens", "permission", "warranty", "redistribut", "neither the name", "as is", "distributed", "public domain", "rights reserved")
-#: A sentence ends after a stop, at a clause's semicolon or comma before "either", and before a line that starts like a sentence.
-BREAKS = r"[.;:!?]+\s+|,\s+(?=either version)|\n+(?=[^\p{L}\n]*\p{Lu}\p{Ll})|\n\s*\n"
+#: Every known phrase holds one of these; texts without them are done after one look.
+HINTS = (
+    "licen", "permission", "warrant", "redistribut", "neither", "provided", "distributed", "released", "available",
+    "published", "public", "copyright", "rights",
+)
+#: A sentence ends after a stop before white space, but not after "v.", and at an empty line.
+BREAKS = r"(?<![^\p{L}]v)[.;:!?]+\s+|\n\s*\n|\|"
+_NAME = "(?:" + "|".join(NAMES) + ")(?: licen[cs]e)?(?= )"
+_LISTED = rf"(?:the |an? )?{_NAME}"
+#: What puts something under licences, with all that it lists.
+GRANT = (
+    r"(?<! not)(?<! never)(?<! not be) (?:licen[cs]ed|released|distributed|available|published|provided) under "
+    r"(?:the terms (?:and conditions )?of )?(?:either |both )?(?:of )?"
+    rf"{_LISTED}(?: (?:and |or |and or ){_LISTED})*"
+)
+PHRASE = rf"({GRANT}| (?:{'|'.join(sorted(SENTENCES, key=len, reverse=True))})(?= ))"
 
 
 def sentence_names(text: Column) -> Column:
-    """Names of the known sentences in ``text``, in order."""
-    normal = F.transform(
-        F.split(text, BREAKS), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
-    )
-    named = F.transform(
-        normal, lambda s: F.coalesce(*[F.when(F.startswith(s, F.lit(known)), F.lit(name)) for known, name in SENTENCES.items()])
-    )
+    """Names of the known phrases in ``text``, in order."""
     lower = F.lower(text)
+    words = F.regexp_replace(F.regexp_replace(lower, BREAKS, " | "), r"[^\p{L}\p{N}|]+", " ")
+    phrases = F.regexp_extract_all(F.concat(F.lit(" "), words, F.lit(" ")), F.lit(PHRASE), F.lit(1))
+    quoted = F.create_map(*[F.lit(x) for phrase, name in SENTENCES.items() for x in (f" {phrase}", name)])
+
+    def listed(phrase: Column) -> Column:
+        """Names of the licences that a granting phrase lists."""
+        parts = F.regexp_extract_all(F.concat(phrase, F.lit(" ")), F.lit(f" ({_NAME})"), F.lit(1))
+        return F.transform(parts, lambda p: F.coalesce(*[F.when(p.rlike(f"^(?:{known})(?: licen[cs]e)?$"), F.lit(name)) for known, name in NAMES.items()]))
+
+    named = F.flatten(F.transform(phrases, lambda p: F.coalesce(F.when(quoted[p].isNotNull(), F.array(quoted[p])), listed(p))))
     hinted = F.lit(False)
     for hint in HINTS:
         hinted = hinted | F.contains(lower, F.lit(hint))
-    return F.when(hinted, F.filter(named, lambda n: n.isNotNull())).otherwise(F.array().cast("array<string>"))
+    return F.when(hinted, named).otherwise(F.array().cast("array<string>"))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -95,7 +149,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     named = docs.select("doc_id", sentence_names(F.coalesce("text", F.lit(""))).alias("sentences"))
     steps = named.withColumn("rest", F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" ")))
     for number, (sequence, _) in enumerate(RULES):
-        pattern = f" {sequence}(?= )"
+        pattern = f" (?:{sequence})(?= )"
         steps = steps.withColumn(f"r{number}", F.col("rest").rlike(pattern)).withColumn("rest", F.regexp_replace("rest", pattern, " |"))
     hits = F.array(*[F.when(F.col(f"r{n}"), F.lit(licence)) for n, (_, licence) in enumerate(RULES)])
     return steps.select(

@@ -38,6 +38,20 @@ under the terms of the GNU General Public License, either version 3 of the Licen
         (BSD.format("3. Neither the name of the holder may be used."), ["BSD-3-Clause"], []),
         (BSD.format(""), ["BSD-2-Clause"], []),
         (GPL, ["GPL-3.0-or-later"], []),
+        ("This project is licensed under the MIT License.", ["MIT"], []),
+        ("This file is licensed under the Apache License, Version 2.0 (the \"License\").", ["Apache-2.0"], []),
+        ("# Licensed under the\n# Apache License, Version 2.0", ["Apache-2.0"], []),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"], []),
+        ("This project is not licensed under the MIT License.", [], []),
+        ("It was released under the. MIT License texts are short.", [], []),
+        (GPL.replace("GNU General", "GNU Lesser General"), ["LGPL-3.0-or-later"], []),
+        (GPL.replace("GNU General", "GNU Affero General"), ["AGPL-3.0-or-later"], []),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], []),
+        ("The library is distributed under the terms of the GNU LGPL v2.1.", ["LGPL-2.1"], []),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], []),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.", ["ISC"], []),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], []),
+        ("The data are published under CC0 1.0.", ["CC0-1.0"], []),
         ("word " * 200_000 + ". Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], []),
     ],
 )
