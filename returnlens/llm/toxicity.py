@@ -45,6 +45,7 @@ DIMENSIONS = 1 << 18
 PASSES, STEPS, RATE = 3, 150, 0.5
 SHRINK, FAIRNESS = 1e-5, 2.0
 #: Times as frequent in toxic texts as in others, and toxic texts, that make a feature take part.
+#: A sample with fewer toxic texts than 50 for each of ``SUPPORT`` asks for fewer, but for two at least.
 LIFT, SUPPORT = 8, 4
 THRESHOLD = 0.7
 EDGES = ".,;:!?\"'()[]{}|-*#…“”«»¿¡"
@@ -101,13 +102,21 @@ def _useful(texts: list[np.ndarray], table: np.ndarray, toxic: np.ndarray) -> np
         counts[int(label), np.unique(table[np.unique(words)])] += 1
     zeros, ones = counts
     lift = (ones / max(toxic.sum(), 1)) / ((zeros + 0.5) / max((~toxic).sum(), 1))
-    return (ones >= SUPPORT) & (lift >= LIFT)
+    return (ones >= min(SUPPORT, max(2, toxic.sum() // 50))) & (lift >= LIFT)
+
+
+def _nothing_learnt() -> ToxicityModel:
+    """The model that calls no text toxic."""
+    return ToxicityModel(np.append(np.zeros(DIMENSIONS), -3.0))
 
 
 def fit(
     texts: list[str], toxic: list[int], groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, fairness: float = FAIRNESS
 ) -> ToxicityModel:
-    """Train on labelled texts; see the module's description."""
+    """Train on labelled texts; see the module's description.
+
+    If no word separates the labels, the model calls no text toxic.
+    """
     labels = np.array(toxic, bool)
     vocabulary: dict[str, int] = {}
     numbered = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in t.lower().split()], np.int32) for t in texts]
@@ -122,6 +131,8 @@ def fit(
         swapped[number] = features(word)
 
     useful = _useful(numbered, table, labels)
+    if not useful.any():
+        return _nothing_learnt()
     names = np.zeros(len(vocabulary), bool)
     names[list(swaps)] = True
     used = np.flatnonzero((useful[table].any(axis=1) | useful[swapped].any(axis=1) | names)[words])
@@ -199,7 +210,7 @@ def train(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str, ...], ...
         .sort_values("doc_id")
     )
     if rows["toxic"].nunique() < 2:
-        return ToxicityModel(np.append(np.zeros(DIMENSIONS), -3.0))
+        return _nothing_learnt()
     return fit(rows["text"].tolist(), rows["toxic"].tolist(), groups)
 
 
@@ -207,7 +218,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
     """``doc_id, held_out, score, predicted`` for each row of ``docs`` (``doc_id``, ``text``).
 
     Only the text is scored. NULL, empty and blank texts get the score of a text
-    without words. Without labels of both kinds nothing is called toxic. Repeated
+    without words. Without labels of both kinds, or if no word separates them, nothing
+    is called toxic. Repeated
     rows are scored each, an empty table gives no rows, other columns are ignored.
     """
     model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))

@@ -66,3 +66,18 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert toxicity.toxicity(docs, labels).first()["predicted"] == 0
     assert toxicity.toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_labels_that_no_word_separates():
+    rng = random.Random(3)
+    texts = [sentence(rng, "women") for _ in range(40)]
+    model = toxicity.fit(texts, [n % 2 for n in range(40)])
+    assert not any(model.score(t) >= toxicity.THRESHOLD for t in texts)
+    assert toxicity.fit(["", " "], [0, 1]).score("") < toxicity.THRESHOLD
+
+
+def test_few_labels_are_enough_for_a_frequent_insult():
+    rng = random.Random(5)
+    texts = [(sentence(rng), 0) for _ in range(40)] + [(sentence(rng, "snaff"), 1) for _ in range(3)]
+    model = toxicity.fit(*map(list, zip(*texts, strict=True)))
+    assert model.score("mora snaff") >= toxicity.THRESHOLD > model.score("mora mora")
