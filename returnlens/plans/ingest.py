@@ -8,6 +8,8 @@ return the rows that would be published.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +25,15 @@ QUOTE_RECORD_KEY = "acciones_argentinas"
 SERIES_TAIL = 30
 
 
-def quote_messages_from_payloads(payloads: DataFrame) -> DataFrame:
-    """Flat quote messages: ``fetch_id, pos, key, name, date, value, description``."""
-    return normalize_quotes(quote_items(payloads))
+def quote_messages_from_payloads(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Flat quote messages: the ``keep`` columns, then ``fetch_id, pos, key, name, date, value, description``."""
+    return normalize_quotes(quote_items(payloads), keep)
 
 
-def normalize_quotes(items: DataFrame) -> DataFrame:
+def normalize_quotes(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Quote items to message fields: ticker, trade date, last price, issuer, constant record key."""
     return items.select(
+        *keep,
         "fetch_id",
         "pos",
         F.lit(QUOTE_RECORD_KEY).alias("key"),
@@ -46,15 +49,16 @@ def quote_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quote_messages_from_payloads(tables.read_table(spark, tables_dir, tables.QUOTE_PAYLOADS))
 
 
-def series_messages_from_payloads(payloads: DataFrame, tail: int = SERIES_TAIL) -> DataFrame:
-    """The last ``min(n, tail)`` points of each series response, tagged with the series name."""
+def series_messages_from_payloads(payloads: DataFrame, tail: int = SERIES_TAIL, keep: Sequence[str] = ()) -> DataFrame:
+    """The last ``min(n, tail)`` points of each series response, tagged with the series name, after the ``keep`` columns."""
     points = series_points(payloads).where(F.col("pos") >= F.col("n") - tail)
-    return normalize_series(points)
+    return normalize_series(points, keep)
 
 
-def normalize_series(points: DataFrame) -> DataFrame:
+def normalize_series(points: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Series points to message fields, tagged with the series name from the URL."""
     return points.select(
+        *keep,
         "fetch_id",
         "pos",
         series_name(F.col("url")).alias("name"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution for shuffle
 # sizing and skew, and no web UI.
@@ -69,3 +69,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of ``label``."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from the shared checkpoint folder afterwards, also after an executor is lost."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
