@@ -17,8 +17,10 @@ sampled.
    earlier, so lengths are computed at the ends of runs only and streamed along
    each stretch. These are the matching statistics; long ones mark bytes.
 4. *Crowded grams.* A boilerplate line may stand in any share of all texts, each
-   time with other text around it. Grams with more than ``CROWD`` differing
-   stretches are resolved by counting the hashes of their windows instead.
+   time with other text around it. The stretches of a gram with more than ``CROWD``
+   differing ones are searched in the same way, by grams twice as long. These hold
+   more of the text around the line, so most occur once and drop out; grams as long
+   as a window leave nothing to compare.
 
 Texts are identified by a hash of their content, so repeated rows and repeated
 or NULL ids are no special case: equal texts have equal repeats.
@@ -46,8 +48,8 @@ BLOCK_BYTES = 1 << 20
 SEGMENT_BITS = 20
 
 
-def stretches(data: bytes, min_bytes: int = MIN_BYTES) -> list[tuple[int, int, int]]:
-    """``(gram position, first window, last window)`` for each range of windows owned by one gram."""
+def stretches(data: bytes, min_bytes: int = MIN_BYTES, gram: int = GRAM) -> list[tuple[int, int, int]]:
+    """``(gram position, first window, last window)`` for each range of windows owned by one gram of so many bytes."""
     out = []
     windows = len(data) - min_bytes + 1
     mask = np.uint64((1 << SEGMENT_BITS) - 1)
@@ -58,13 +60,14 @@ def stretches(data: bytes, min_bytes: int = MIN_BYTES) -> list[tuple[int, int, i
         h = np.frombuffer(data, np.uint8, end - begin + min_bytes - 1, begin).astype(np.uint64)
         h += np.uint64(1)
         size = 1
-        while size < GRAM:
-            h = h[:-size] * np.uint64(0x9E3779B97F4A7C15) + h[size:]
+        while size < gram:
+            shift = min(size, gram - size)  # the last two parts may overlap
+            h = h[:-shift] * np.uint64(0x9E3779B97F4A7C15) + h[shift:]
             h ^= h >> np.uint64(31)
-            size *= 2
+            size += shift
         h *= np.uint64(0xD6E8FEB86659FD93)
         h = (h & ~mask) | np.arange(len(h), dtype=np.uint64)
-        span, size = min_bytes - GRAM + 1, 1
+        span, size = min_bytes - gram + 1, 1
         while size * 2 <= span:
             h = np.minimum(h[:-size], h[size:])
             size *= 2
@@ -81,7 +84,7 @@ def _signed(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
-def _occurrences(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _occurrences(texts: DataFrame, min_bytes: int, length: int) -> DataFrame:
     """One row for each stretch of each text: hashes of its gram and content, and its place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +97,8 @@ def _occurrences(texts: DataFrame, min_bytes: int) -> DataFrame:
                     data = data.as_py()
                     if not data or len(data) < min_bytes:
                         continue
-                    for place, first, last in stretches(data, min_bytes):
-                        gram.append(digest(data[place : place + GRAM]))
+                    for place, first, last in stretches(data, min_bytes, length):
+                        gram.append(digest(data[place : place + length]))
                         content.append(digest(data[first : last + min_bytes], place - first))
                         key.append(text_key)
                         start.append(first)
@@ -199,7 +202,7 @@ def long_matches(parts: list[bytes], groups: list[int], min_bytes: int = MIN_BYT
 
 
 def _wanted_stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``gram, content, stretch`` for the places in ``wanted`` (``text_key, gram, content, start, size``)."""
+    """``gram, content, contents, stretch`` for the places in ``wanted`` (``text_key, gram, content, contents, start, size``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous = None
@@ -209,17 +212,16 @@ def _wanted_stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 if key == previous:  # copies of a text follow each other after the join
                     continue
                 previous = key
-                data = batch.column(1)[row].as_py().encode("utf-8", "surrogatepass")
-                places = batch.column(2)[row].values.flatten()
-                gram, content, start, size = places
+                data = batch.column(1)[row].cast(pa.binary()).as_py()
+                gram, content, contents, start, size = batch.column(2)[row].values.flatten()
                 found = [data[a : a + n] for a, n in zip(start.to_pylist(), size.to_pylist(), strict=True)]
-                yield pa.record_batch([gram, content, pa.array(found, pa.binary())], ["gram", "content", "stretch"])
+                yield pa.record_batch([gram, content, contents, pa.array(found, pa.binary())], ["gram", "content", "contents", "stretch"])
 
-    places = wanted.groupBy("text_key").agg(F.collect_list(F.struct("gram", "content", "start", "size")).alias("places"))
+    places = wanted.groupBy("text_key").agg(F.collect_list(F.struct("gram", "content", "contents", "start", "size")).alias("places"))
     return (
         texts.join(places, "text_key")
         .select("text_key", "text", "places")
-        .mapInArrow(run, "gram bigint, content bigint, stretch binary")
+        .mapInArrow(run, "gram bigint, content bigint, contents bigint, stretch binary")
     )
 
 
@@ -252,33 +254,18 @@ def _indexed_matches(parts: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _counted_matches(parts: DataFrame, min_bytes: int) -> DataFrame:
-    """The same as ``_indexed_matches``, for crowded grams: windows whose hash occurs twice."""
-    windows = parts.dropDuplicates(["gram", "content"]).select(
-        "gram",
-        "content",
-        F.explode(
-            F.expr(
-                f"transform(sequence(0, length(stretch) - {min_bytes}), i -> "
-                f"struct(cast(i AS bigint) AS lo, xxhash64(substring(stretch, i + 1, {min_bytes})) AS window))"
-            )
-        ).alias("w"),
-    ).select("gram", "content", "w.lo", "w.window")
-    repeated = windows.groupBy("gram", "window").count().where("count > 1").select("gram", "window")
-    return windows.join(repeated, ["gram", "window"]).select(
-        "gram", "content", "lo", (F.col("lo") + min_bytes).alias("hi")
-    )
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.xxhash64("text").alias("text_key"), "text"
     )
 
 
-def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD) -> DataFrame:
-    """``text_key`` and ``spans`` (``lo, hi`` in bytes, overlapping) for texts that hold repeats."""
-    grams = _occurrences(texts, min_bytes)
+def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD, length: int = GRAM) -> DataFrame:
+    """``text_key`` and ``spans`` (``lo, hi`` in bytes, overlapping) for texts that hold repeats.
+
+    ``length`` is that of the grams to begin with.
+    """
+    grams = _occurrences(texts, min_bytes, length)
     # The small sides of these joins are cut off first: adaptive execution splits a hot key
     # only where both sides of a join come straight from a shuffle.
     twice = cut(grams.groupBy("gram").count().where("count > 1").select("gram"))
@@ -292,10 +279,17 @@ def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CR
     )
     differing = cut(contents.groupBy("gram").agg(F.count("*").alias("contents")).where("contents > 1"))
     wanted = cut(contents.join(differing, "gram").select("gram", "content", "contents", "one.*"))
-    matches = _indexed_matches(_wanted_stretches(texts, wanted.where(F.col("contents") <= crowd)), min_bytes)
-    crowded = wanted.where(F.col("contents") > crowd)
+    # The texts are shuffled once for all stretches.
+    parts = cut(_wanted_stretches(texts, wanted))
+    matches = _indexed_matches(parts.where(F.col("contents") <= crowd).select("gram", "content", "stretch"), min_bytes)
+    crowded = parts.where(F.col("contents") > crowd)
     if not crowded.isEmpty():
-        matches = matches.unionByName(_counted_matches(_wanted_stretches(texts, crowded), min_bytes))
+        # A stretch holds exactly its own windows, so what repeats among stretches repeats among texts.
+        own = crowded.select(F.col("content").alias("text_key"), F.col("stretch").alias("text"))
+        inner = repeated_spans(own, min_bytes, crowd, min(2 * length, min_bytes)).withColumnRenamed("text_key", "content")
+        matches = matches.unionByName(
+            crowded.select("gram", "content").join(inner, "content").select("gram", "content", F.inline("spans"))
+        )
     # Copies are covered from end to end.
     whole = contents.where("copies > 1").select(
         "gram", "content", F.lit(0).cast("bigint").alias("lo"), F.col("one.size").cast("bigint").alias("hi")

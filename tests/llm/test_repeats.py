@@ -63,6 +63,14 @@ def test_long_text_is_searched_in_segments():
     assert all(a <= p <= b + 200 - repeats.GRAM for p, a, b in found)
 
 
+@pytest.mark.parametrize("gram", [64, 128, 200])
+def test_every_window_belongs_to_one_gram_in_it(gram):
+    data = bytes(random.Random(6).choices(b"abc", k=3000))
+    found = repeats.stretches(data, 200, gram)
+    assert [a for _, a, _ in found] == [0, *(b + 1 for _, _, b in found[:-1])] and found[-1][2] == len(data) - 200
+    assert all(b <= p and p + gram <= a + 200 for p, a, b in found)
+
+
 def test_remaining_text_keeps_split_characters(spark):
     rng = random.Random(4)
     shared = "é" * 3 + "".join(rng.choices("abcdef", k=260)) + "ü"
