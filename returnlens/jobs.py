@@ -8,6 +8,10 @@ Command line::
     python -m returnlens.jobs publish-quotes --tables DIR --out DIR [--run-id ID]
     python -m returnlens.jobs publish-series --tables DIR --out DIR [--run-id ID]
     python -m returnlens.jobs republish --tables DIR --out DIR [--run-id ID]
+    python -m returnlens.jobs backfill --tables DIR --out DIR [--date YYYY-MM-DD]...
+    python -m returnlens.jobs recover --tables DIR --out DIR [--run-id ID]
+    python -m returnlens.jobs warehouse --tables DIR --out DIR
+    python -m returnlens.jobs check --tables DIR --out DIR
 
 ``--tables`` holds the landed tables. For the two reports ``--out`` receives
 ``baseline/``, ``parquet/``, ``csv/`` and ``run_log/``; the first run freezes the
@@ -26,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens import schemas
+from returnlens.functions.dates import utc_day
 from returnlens.operators.latest import latest_by_issuer, latest_by_series
 from returnlens.plans.equity import DEFAULT_CAPITAL, baseline_snapshot, equity_report, portfolio_summary
 from returnlens.plans.indicator import DEFAULT_SUMMARY_SERIES, indicator_report, series_summary
@@ -106,13 +111,11 @@ def run_report_history_job(spark: SparkSession, tables_dir: str, out_dir: str, r
     without rows gets one of NULLs, which replaces what an earlier run left there
     and which ``read_report_history`` leaves out.
     """
-    from returnlens.operators.history import run_date_array
     from returnlens.plans.equity import load_equity_baseline, load_quotes, report_history
+    from returnlens.upkeep import write_by_run_date
 
     history = report_history(load_quotes(spark, tables_dir), load_equity_baseline(spark, tables_dir), run_dates)
-    dates = spark.range(1).select(F.explode(run_date_array(run_dates)).alias("run_date")).distinct()
-    # The written rows start from the dates, so that each has at least one.
-    write_parquet(dates.join(history, "run_date", "left").select(*history.columns), out_dir, by=["run_date"])
+    write_by_run_date(history, out_dir, run_dates)
     return history
 
 
@@ -121,14 +124,34 @@ def read_report_history(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).where(F.col("name").isNotNull())
 
 
-def run_quote_producer(spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1, run_id: str | None = None) -> int:
+def keep_unusable(landed: DataFrame, kind: str, path: str | None) -> int:
+    """Count the responses that give no messages; with a ``path``, keep them there with their reason.
+
+    The table is partitioned by the day of the fetch, so a repeated run replaces its rows.
+    """
+    from returnlens.plans.quality import payload_check
+
+    unusable = payload_check(landed, kind).where(F.col("reason").isNotNull())
+    if path is None:
+        return unusable.count()
+    unusable = unusable.withColumns({"source": F.lit(kind), "day": utc_day(F.col("fetched_at"))}).persist()
+    write_parquet(unusable, path, by=["source", "day"])
+    number = unusable.count()
+    unusable.unpersist()
+    return number
+
+
+def run_quote_producer(
+    spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1, run_id: str | None = None, unusable: str | None = None
+) -> int:
     """Publish one message per listed quote item to topic ``empresas``; return the unusable response count.
 
+    Unusable responses are kept in the folder ``unusable``, if it is given.
+
     Every message carries the key ``acciones_arg``, so all quotes share one
     topic partition, in fetch and list order.
     """
     from returnlens.plans.ingest import quote_messages_from_payloads
-    from returnlens.plans.quality import payload_check
     from returnlens.sinks.topics import publish_topic
 
     landed = spark.read.schema(schemas.PAYLOADS).parquet(payloads)
@@ -143,11 +166,16 @@ def run_quote_producer(spark: SparkSession, payloads: str, sink: str | dict[str,
         sink=sink,
         run_id=run_id,
     )
-    return payload_check(landed, "quotes").where(F.col("reason").isNotNull()).count()
+    return keep_unusable(landed, "quotes", unusable)
 
 
-def run_series_producer(spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1, run_id: str | None = None) -> None:
-    """Publish the last 30 points of each series response to ``datos_fijos``, keyed by series name."""
+def run_series_producer(
+    spark: SparkSession, payloads: str, sink: str | dict[str, str], partitions: int = 1, run_id: str | None = None, unusable: str | None = None
+) -> int:
+    """Publish the last 30 points of each series response to ``datos_fijos``, keyed by series name.
+
+    Returns and keeps unusable responses as ``run_quote_producer`` does.
+    """
     from returnlens.plans.ingest import series_messages_from_payloads
     from returnlens.sinks.topics import publish_topic
 
@@ -163,6 +191,7 @@ def run_series_producer(spark: SparkSession, payloads: str, sink: str | dict[str
         sink=sink,
         run_id=run_id,
     )
+    return keep_unusable(landed, "series", unusable)
 
 
 def run_issuer_republish(spark: SparkSession, tables_dir: str, sink: str | dict[str, str], partitions: int = 8, run_id: str | None = None) -> None:
@@ -186,15 +215,16 @@ def run_issuer_republish(spark: SparkSession, tables_dir: str, sink: str | dict[
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    from returnlens import upkeep
     from returnlens.session import build_session
 
     parser = argparse.ArgumentParser(prog="returnlens.jobs")
-    parser.add_argument("job", choices=["equity", "indicator", "history", "publish-quotes", "publish-series", "republish"])
+    parser.add_argument("job", choices=["equity", "indicator", "history", "publish-quotes", "publish-series", "republish", "backfill", "recover", "warehouse", "check"])
     parser.add_argument("--tables", required=True, help="folder with the landed tables")
     parser.add_argument("--out", required=True, help="folder for results or for the published topic")
     parser.add_argument("--run-id", default=None, help="name of the run; repeat it to retry a run")
     parser.add_argument("--convention", default="standard", help="sign and base of returns (equity, indicator)")
-    parser.add_argument("--date", action="append", help="run date of the history, repeatable; all by default")
+    parser.add_argument("--date", action="append", help="run date of the history or backfill, repeatable; all by default")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"returnlens-{args.job}")
     run_id = args.run_id or uuid.uuid4().hex[:12]
@@ -209,6 +239,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_quote_producer(spark, tables.table_path(args.tables, tables.QUOTE_PAYLOADS), args.out, run_id=run_id)
     elif args.job == "publish-series":
         run_series_producer(spark, tables.table_path(args.tables, tables.SERIES_PAYLOADS), args.out, run_id=run_id)
+    elif args.job == "backfill":
+        dates = [dt.date.fromisoformat(d) for d in args.date] if args.date else None
+        upkeep.run_daily_backfill(spark, args.tables, args.out, dates).orderBy("run_date").show(truncate=False)
+    elif args.job == "recover":
+        upkeep.run_quote_recovery(spark, args.tables, tables.table_path(args.tables, tables.QUOTE_MESSAGES), args.out, run_id)
+    elif args.job == "warehouse":
+        upkeep.run_warehouse_load(spark, args.tables, args.out)
+    elif args.job == "check":
+        upkeep.run_record_checks(spark, args.tables, args.out)
     else:
         run_issuer_republish(spark, args.tables, args.out, run_id=run_id)
 

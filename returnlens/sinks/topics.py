@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnlens.sinks.writers import path_exists
+from returnlens.operators.numbering import row_numbers
+from returnlens.sinks.writers import path_exists, write_parquet
 
 # Folder level of a published topic: one folder for each run.
 RUN = "run_id"
@@ -32,12 +33,13 @@ def encode_messages(df: DataFrame, fields: Sequence[str], key: Column, keep: Seq
     )
 
 
-def next_offsets(spark: SparkSession, sink: str, run_id: str) -> DataFrame:
-    """First free offset of each topic ``partition`` in ``sink``, leaving out what ``run_id`` wrote."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], "partition int, next bigint")
-    earlier = spark.read.schema(f"partition int, offset bigint, {RUN} string").parquet(sink).where(F.col(RUN) != run_id)
-    return earlier.groupBy("partition").agg((F.max("offset") + 1).alias("next"))
+def next_offsets(spark: SparkSession, sink: str, run_id: str | None, after: DataFrame | None = None) -> DataFrame:
+    """First free offset of each topic ``partition`` in ``sink`` and ``after``, leaving out what ``run_id`` wrote."""
+    taken = spark.createDataFrame([], "partition int, offset bigint") if after is None else after.select("partition", "offset")
+    if path_exists(spark, sink):
+        earlier = spark.read.schema(f"partition int, offset bigint, {RUN} string").parquet(sink)
+        taken = taken.unionByName(earlier.where(~F.col(RUN).eqNullSafe(F.lit(run_id))).select("partition", "offset"))
+    return taken.groupBy("partition").agg((F.max("offset") + 1).alias("next"))
 
 
 def publish_topic(
@@ -49,16 +51,24 @@ def publish_topic(
     partitions: int,
     sink: str | dict[str, str],
     run_id: str | None = None,
+    runs: Column | None = None,
+    arrived: Column | None = None,
+    after: DataFrame | None = None,
 ) -> None:
     """Publish one message per row, keyed by ``key``, ordered by ``order`` within a key.
 
     ``sink`` is a folder for record files or a dict of Kafka producer options
-    (``kafka.bootstrap.servers`` at least). Record files get offsets after those of
-    earlier runs, rising in order but not without gaps. A run that is repeated with
-    its ``run_id`` replaces what it wrote before, so a retry doubles nothing; repeat
-    a run before later ones publish.
+    (``kafka.bootstrap.servers`` at least). Record files get offsets in that order and
+    without gaps, after those of earlier runs and of the records ``after``. A run that is
+    repeated with its ``run_id`` replaces what it wrote before, so a retry doubles
+    nothing; repeat a run before later ones publish.
+
+    To publish many runs at once, ``runs`` names the run of each row; publish only runs
+    that the topic doesn't hold. ``arrived`` is the time at which messages arrive, by
+    default now. Both are for record files: a broker keeps its own time.
     """
-    messages = encode_messages(df, fields, key, keep=order)
+    extra = {"_run": F.lit(None) if runs is None else runs, "_arrived": F.current_timestamp() if arrived is None else arrived}
+    messages = encode_messages(df.withColumns(extra), fields, key, keep=[*order, *extra])
     placed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
     order_cols = [f"_order_{i}" for i in range(len(order))]
     if isinstance(sink, dict):
@@ -69,13 +79,13 @@ def publish_topic(
             writer = writer.option(name, value)
         writer.save()
         return
-    spark, run_id = df.sparkSession, run_id or uuid.uuid4().hex
-    # Ranges of the order, not whole topic partitions: one key's messages may need many tasks.
-    ordered = placed.repartitionByRange("partition", *order_cols).sortWithinPartitions("partition", *order_cols)
+    spark = df.sparkSession
+    run_id = None if runs is not None else run_id or uuid.uuid4().hex
     # One row for each topic partition.
-    free = F.broadcast(next_offsets(spark, sink, run_id))
+    free = F.broadcast(next_offsets(spark, sink, run_id, after))
     records = (
-        ordered.withColumn("_place", F.monotonically_increasing_id())
+        # One key's messages may need many tasks.
+        row_numbers(placed, "partition", order_cols, "_place")
         .join(free, "partition", "left")
         .select(
             "key",
@@ -83,8 +93,12 @@ def publish_topic(
             F.lit(topic).alias("topic"),
             "partition",
             (F.coalesce("next", F.lit(0)) + F.col("_place")).alias("offset"),
-            F.current_timestamp().alias("timestamp"),
+            F.col(f"_order_{len(order) + 1}").alias("timestamp"),
             F.lit(1).alias("timestampType"),
+            F.col(f"_order_{len(order)}").alias(RUN),
         )
     )
-    records.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{RUN}={run_id}")
+    if runs is not None:
+        write_parquet(records, sink, by=[RUN])
+        return
+    records.drop(RUN).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{RUN}={run_id}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens import schemas
@@ -62,26 +62,32 @@ def init_baseline(snapshot: DataFrame, path: str) -> bool:
     spark = snapshot.sparkSession
     if has_complete_output(spark, path):
         return False
-    snapshot.coalesce(1).write.mode("overwrite").parquet(path)
+    # Unlike coalesce, this leaves the aggregation before it spread over all tasks.
+    snapshot.repartition(1).write.mode("overwrite").parquet(path)
     return True
 
 
-def run_log_rows(summary: DataFrame, report: str, run_id: str, run_at: dt.datetime) -> DataFrame:
-    """Turn a one-row summary into one log row per metric, with a printable line.
+def run_log_rows(
+    summary: DataFrame, report: str, run_id: str | Column, run_at: dt.datetime | Column, metrics: Sequence[str] | None = None
+) -> DataFrame:
+    """Turn a run's summary row into one log row per metric, with a printable line.
 
+    A summary of several runs names the columns of their id and time, and its ``metrics``.
     Figures are printed with two decimals through a decimal cast, which rounds
     half away from zero and prints NULL as ``NULL``.
     """
-    metrics = [c for c in summary.columns]
+    metrics = summary.columns if metrics is None else metrics
     long = summary.select(
+        (run_id if isinstance(run_id, Column) else F.lit(run_id)).alias("run_id"),
+        (run_at if isinstance(run_at, Column) else F.lit(run_at)).cast("timestamp").alias("run_at"),
         F.inline(
             F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
         )
     )
     figure = F.coalesce(F.col("value").cast("decimal(38,2)").cast("string"), F.lit("NULL"))
     return long.select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(run_at).cast("timestamp").alias("run_at"),
+        "run_id",
+        "run_at",
         F.lit(report).alias("report"),
         "metric",
         "value",

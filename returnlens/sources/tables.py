@@ -30,7 +30,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    schema = _SCHEMAS[name]
+    # Published topics are partitioned by run, which isn't part of a record.
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
 
 
 def scan_baseline(spark: SparkSession, path: str, kind: str = "equity") -> DataFrame:
