@@ -12,9 +12,8 @@ split the same way. Nodes that are used together thus lie together at every scal
 and a node's place is computed from its level and number alone. The roots of the
 blocks are the leaves of the next round, until every tree fits into one block.
 
-Records are placed by a range sort; the counts of its partitions, at most one row
-for each partition and source, turn places into numbers. No source, however large,
-passes through one task.
+Records are numbered within their source by a range sort over all tasks
+(``operators.numbering``). No source, however large, passes through one task.
 """
 
 from __future__ import annotations
@@ -28,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from returnlens.llm.tables import cut
+from returnlens.operators.numbering import row_numbers
 
 FAN = 16
 #: Levels of a block above its leaves, and the leaves of a full one.
@@ -118,26 +117,6 @@ def record_digest(values: Mapping[str, Column]) -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` with their ``number`` (from 0) within ``tree`` in ``order``."""
-    keys = ["tree", *order]
-    ascending = [F.col(k).asc_nulls_first() for k in keys]
-    # Reading the sorted copy keeps its partitions, so a row's place in them is fixed.
-    placed = cut(rows.repartitionByRange(*ascending).sortWithinPartitions(*ascending)).withColumn(
-        "_at", F.monotonically_increasing_id()
-    )
-    placed = placed.withColumn("_part", F.shiftright("_at", 33))
-    starts = placed.groupBy("tree", "_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
-    earlier = Window.partitionBy("tree").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select(
-        F.col("tree").alias("_tree"),
-        F.col("_part").alias("_in"),
-        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
-    )
-    found = placed.join(starts, (F.col("_part") == F.col("_in")) & F.col("tree").eqNullSafe(F.col("_tree")))
-    return found.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias("number"))
-
-
 def _blocks(nodes: DataFrame) -> DataFrame:
     """One row for each block of the trees whose leaves are ``nodes`` (``tree, number, digest`` and others).
 
@@ -195,9 +174,9 @@ def build_manifest(docs: DataFrame, present: Mapping[str, Column] | None = None)
         record_digest(recorded).alias("digest"),
         record_digest(recorded | dict(present or {})).alias("present"),
     )
-    records = _rounds(_numbered(cut(digests), ["doc_id", "digest", "present"]))
+    records = _rounds(row_numbers(cut(digests), "tree", ["doc_id", "digest", "present"], "number"))
     roots = records[-1].select(F.col("tree").alias("source"), F.substring("nodes", 1, DIGEST).alias("digest"))
-    return Manifest(records, _rounds(_numbered(roots.withColumn("tree", F.lit(0)), ["source"])))
+    return Manifest(records, _rounds(row_numbers(roots.withColumn("tree", F.lit(0)), "tree", ["source"], "number")))
 
 
 def _descend(blocks: DataFrame, above: DataFrame | None, keep: Mapping[str, str]) -> DataFrame:
