@@ -42,8 +42,8 @@ from returnlens.llm.tables import cut, load
 MIN_BYTES = 200
 GRAM = 64
 #: Differing stretches of one gram that one task indexes, and bytes indexed at a time.
-CROWD = 2048
-BLOCK_BYTES = 1 << 20
+CROWD = 1024
+BLOCK_BYTES = 1 << 18
 #: Windows looked at together; positions take as many low bits of the hashes.
 SEGMENT_BITS = 20
 
