@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
+# Marks the end of a parsed text; no message or response holds it.
+_END = "end of text 5d41402abc4b2a76"
+
 # Characters JSON treats as insignificant white space.
 _JSON_SPACE = " \t\n\r"
 
@@ -36,30 +39,40 @@ def parse_document(text: Column) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT, else NULL.
 
     ``try_parse_json`` stops after the first complete value, so a remainder such
-    as that of ``{"a": 1} x`` would pass. The text is parsed as the only element
-    of an array instead: whatever follows the value breaks the array or adds an
-    element. Only a remainder that starts with ``]`` could end the array early,
-    so texts with a ``]`` must also parse as a member of an object.
+    as that of ``{"a": 1} x`` would pass. The text is parsed as the first of two
+    array elements instead, the second being ``_END``: whatever follows the value
+    breaks the array, adds an element or ends it before ``_END``.
     """
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    closed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    listed = F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>")
     # A lambda's argument is computed once, however often it is used.
-    only = F.transform(F.array(listed), lambda items: F.when(F.size(items) == 1, items[0]))[0]
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(~F.contains(text, F.lit("]")) | member, only)
+    return F.transform(
+        F.array(listed), lambda items: F.when((F.size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == _END), items[0])
+    )[0]
 
 
 # Parsed values can't exceed 128 MiB; larger texts are split into items first.
 LARGE_TEXT_BYTES = 100 * 1024 * 1024
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def large_items(text: Column, field: str | None = None, limit: int | None = None) -> Column:
     """Items of a JSON array too large to parse whole, each as a VARIANT; NULL for smaller texts.
 
-    The array is the text itself or, in an object, its ``field``.
+    The array is the text itself or, in an object, its ``field``. As with smaller texts
+    the whole must be one valid JSON value: one bad item makes all NULL.
     """
     large = F.when(F.octet_length(text) > (LARGE_TEXT_BYTES if limit is None else limit), text)
-    items = F.from_json(large, f"`{field}` array<string>")[field] if field else F.from_json(large, "array<string>")
-    return F.transform(items, F.try_parse_json)
+    items = F.from_json(large, f"`{field}` array<string>", _STRICT)[field] if field else F.from_json(large, "array<string>", _STRICT)
+    parsed = F.transform(items, F.try_parse_json)
+    return F.when(large_is_json(text, limit) & ~F.exists(parsed, F.isnull), parsed)
+
+
+def large_is_json(text: Column, limit: int | None = None) -> Column:
+    """Whether a text too large to parse whole is one JSON value; NULL for smaller texts."""
+    large = F.when(F.octet_length(text) > (LARGE_TEXT_BYTES if limit is None else limit), text)
+    listed = F.from_json(F.concat(F.lit("["), large, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return F.when(large.isNotNull(), F.coalesce((F.size(listed) == 2) & (listed[1] == _END), F.lit(False)))
 
 
 def json_type(doc: Column, path: str) -> Column:

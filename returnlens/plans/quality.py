@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens.functions.dates import utc_day
-from returnlens.functions.json_fields import is_array, is_object, json_type_of, large_items, parse_document
+from returnlens.functions.json_fields import is_array, is_object, json_type_of, large_is_json, large_items, parse_document
 from returnlens.operators.quality import classify_records
 from returnlens.sources import tables
 from returnlens.sources.topics import spread_small_scan
@@ -144,7 +144,7 @@ def payload_check(payloads: DataFrame, shape: str) -> DataFrame:
     reason = (
         F.when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), F.lit("empty"))
         .when(large_items(F.col("body"), "titulos" if shape == "quotes" else None).isNotNull(), F.lit(None))
-        .when(F.col("_doc").isNull(), F.lit("not_json"))
+        .when(F.col("_doc").isNull() & ~F.coalesce(large_is_json(F.col("body")), F.lit(False)), F.lit("not_json"))
         .when(~F.coalesce(good_shape, F.lit(False)), F.lit("wrong_shape"))
     )
     return staged.select(*payloads.columns, F.inline(F.array(F.struct(reason.alias("reason")))))

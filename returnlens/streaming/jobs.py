@@ -27,6 +27,7 @@ from returnlens.operators.quality import classify_records
 from returnlens.plans.equity import load_equity_baseline, variation
 from returnlens.plans.indicator import load_indicator_baseline
 from returnlens.session import fresh_dir
+from returnlens.sinks.checked import OUTCOME, QUARANTINE, checked_records, read_checked
 from returnlens.sources import tables
 from returnlens.sources.topics import parse_records
 from returnlens.streaming.operators import (
@@ -260,14 +261,14 @@ def both_topic_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def start_quarantine(stream: DataFrame, sink: str, checkpoint: str, trigger_now: bool = True) -> StreamingQuery:
-    """Append each failing record once, with its reason and raw text."""
-    checked = classify_records(stream)
-    failing = checked.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason", F.when(F.col("reason") != "null_value", F.col("raw")).alias("raw")
-    )
-    failing = drop_relanded(failing, keys=("topic", "partition", "offset"))
+    """Forward each passing record and quarantine each failing one, once (``sinks.checked``).
+
+    Both go to one table, whose log commits them together with the progress.
+    """
+    records = drop_relanded(checked_records(stream), keys=("topic", "partition", "offset"))
     writer = (
-        failing.writeStream.format("parquet")
+        records.writeStream.format("parquet")
+        .partitionBy(OUTCOME)
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -281,7 +282,7 @@ def stream_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     """Streaming quarantine of unusable records from both topics."""
     work = fresh_dir(spark, "stream_message_quarantine")
     run_available(start_quarantine(both_topic_streams(spark, tables_dir), f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table").select("topic", "partition", "offset", "reason", "raw")
+    return read_checked(spark, f"{work}/table", QUARANTINE)
 
 
 def start_quality_counts(stream: DataFrame, sink: str, checkpoint: str, trigger_now: bool = True) -> StreamingQuery:

@@ -101,6 +101,28 @@ def test_bodies_too_large_to_parse_whole_keep_their_items(spark, monkeypatch):
     assert sorted(map(str, large.collect())) == sorted(map(str, before[1]))
 
 
+@pytest.mark.parametrize(
+    ("body", "reason"),
+    [
+        ('{"titulos": [{"simbolo": "A", "ultimoPrecio": 1}]}', None), ('{"titulos": [{"simbolo": "A"}]} trailing', "not_json"),
+        ('{"titulos": [{"simbolo": "A"}]}]', "not_json"), ('{"titulos": [{"simbolo": "A"}, {"simb', "not_json"),
+        ("{'titulos': []}", "not_json"), ('{"titulos": 3}', "wrong_shape"), ('{"other": []}', "wrong_shape"), ("[]", "wrong_shape"),
+    ],
+)
+def test_a_body_gets_the_same_verdict_at_any_size(spark, monkeypatch, body, reason):
+    from returnlens.plans import quality
+
+    row = spark.createDataFrame([(1, "u", dt.datetime(2024, 1, 1), body)], schemas.PAYLOADS)
+    assert quality.payload_check(row, "quotes").first()["reason"] == reason
+    items = payloads.quote_items(row).count()
+    # As if the body were too large to parse whole.
+    monkeypatch.setattr("returnlens.functions.json_fields.LARGE_TEXT_BYTES", 1)
+    for module in ("returnlens.sources.payloads", "returnlens.plans.quality"):
+        monkeypatch.setattr(f"{module}.parse_document", lambda text: F.try_parse_json(F.when(F.lit(False), text)))
+    assert quality.payload_check(row, "quotes").first()["reason"] == reason
+    assert payloads.quote_items(row).count() == items == (reason is None)
+
+
 def test_baseline_series_without_a_name_keeps_its_days(spark, scratch):
     folder = tables_dir("sf0.001")
     tables.read_table(spark, folder, tables.INDICATOR_MESSAGES).write.parquet(tables.table_path(scratch, tables.INDICATOR_MESSAGES))

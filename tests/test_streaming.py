@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from returnlens.plans.equity import equity_returns_report, load_equity_baseline
 from returnlens.plans.market import daily_close_prices
 from returnlens.plans.quality import quality_counts, quarantine
+from returnlens.sinks.checked import OBSERVATIONS, QUARANTINE, read_checked
 from returnlens.sources import tables
 from returnlens.sources.topics import quote_records
 from returnlens.streaming.jobs import (
@@ -126,9 +127,12 @@ def test_quarantine_and_counts_after_restart_equal_batch(spark, scratch, staged_
         run_available(start_q())
         run_available(start_c())
     records = tables.read_table(spark, folder, tables.QUOTE_MESSAGES)
-    got_q = spark.read.parquet(f"{scratch}/q").select("topic", "partition", "offset", "reason", "raw")
+    got_q = read_checked(spark, f"{scratch}/q", QUARANTINE)
     want_q = quarantine(records)
     assert got_q.count() == want_q.count() and got_q.exceptAll(want_q).count() == 0
+    passed = read_checked(spark, f"{scratch}/q", OBSERVATIONS).select("partition", "offset", "name", "date", "value")
+    want_p = quote_records(records, distinct=True).select("partition", "offset", "name", "date", "value").dropna()
+    assert passed.count() == want_p.count() and passed.exceptAll(want_p).count() == 0
     got_c = newest_per_key(spark, f"{scratch}/c", ["topic", "day"]).select(
         "topic", "day", "records", "null_values", "malformed", "incomplete"
     )
