@@ -18,7 +18,9 @@ from returnlens.session import fresh_dir
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
-    """``n_chars`` brought up to date after a change of ``text``."""
+    """``n_chars``, if there is such a column, brought up to date after a change of ``text``."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
