@@ -19,7 +19,7 @@ from returnlens.functions.dates import date_text
 from returnlens.functions.returns import return_pct, value_difference
 from returnlens.operators.history import snapshots_by_run_date
 from returnlens.operators.joins import bounded_broadcast, keep_matching
-from returnlens.operators.latest import latest_by_issuer, latest_by_ticker, last_non_null
+from returnlens.operators.latest import last_non_null, latest_by_issuer, latest_by_ticker, latest_snapshot
 from returnlens.operators.ranking import top_k
 from returnlens.operators.report import (
     EQUITY_COLUMNS,
@@ -179,13 +179,8 @@ def latest_price_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_priced_shares(spark: SparkSession, tables_dir: str, k: int = PORTFOLIO_SIZE) -> DataFrame:
     """The ``k`` tickers with the highest last price, ranked 1..k (ties by ticker)."""
-    prices = (
-        load_quotes(spark, tables_dir)
-        .where(F.col("name").isNotNull())
-        .groupBy("name")
-        .agg(last_non_null("value").alias("last_value"))
-        .where(F.col("last_value").isNotNull())
-    )
+    named = load_quotes(spark, tables_dir).where(F.col("name").isNotNull())
+    prices = latest_snapshot(named, ["name"]).where(F.col("last_value").isNotNull())
     picked = prices.orderBy(F.col("last_value").desc(), F.col("name").asc()).limit(k)
     # At most k rows remain, so numbering them in one task is cheap.
     order = F.row_number().over(Window.orderBy(F.col("last_value").desc(), F.col("name").asc()))

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from returnlens.functions.dates import month_start
 from returnlens.functions.returns import pct_change, safe_ratio
 from returnlens.operators.closes import daily_closes, price_bars, priced_closes, with_changes
-from returnlens.operators.latest import last_non_null
+from returnlens.operators.latest import latest_snapshot
 from returnlens.operators.scan import prior_max
 from returnlens.plans.equity import load_quotes
 
@@ -151,12 +151,7 @@ def stale_tickers(spark: SparkSession, tables_dir: str, as_of=None, max_days: in
     """
     # One row per ticker, read twice (rows and the default as_of): cache it so
     # the records are parsed once.
-    per_name = (
-        load_quotes(spark, tables_dir, fields=CLOSE_FIELDS)
-        .groupBy("name")
-        .agg(F.max("date").alias("last_date"), last_non_null("value").alias("last_value"))
-        .persist()
-    )
+    per_name = latest_snapshot(load_quotes(spark, tables_dir, fields=CLOSE_FIELDS), ["name"], date_alias="last_date").persist()
     if as_of is None:
         reference = per_name.agg(F.max("last_date")).scalar()
     else:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from returnlens import schemas
-from returnlens.operators.latest import latest_by_issuer, latest_by_series, latest_by_ticker
+from returnlens.operators.latest import last_non_null, last_values, latest_by_issuer, latest_by_series, latest_by_ticker
 from returnlens.operators.ranking import top_k
 from returnlens.plans.equity import baseline_snapshot, equity_report, portfolio_summary
 from returnlens.plans.indicator import indicator_report, series_summary
@@ -88,3 +91,24 @@ def test_indicator_legacy_sign(spark):
     row = indicator_report(snap, baseline, "legacy_indicator").first()
     assert (row["difference"], row["return_pct"]) == (-25.0, -25.0)
     assert row["formatted_date"] == "20240102"
+
+
+def test_last_values_equal_one_sorted_aggregate(spark):
+    rng = random.Random(5)
+    # Few times, before and after 1970, so that partitions and offsets decide ties.
+    times = [dt.datetime(1969, 12, 31, 23, 59, 58), dt.datetime(1970, 1, 1), dt.datetime(2024, 1, 2, 3, 4, 5, 6), None]
+    rows = [
+        ("t", rng.randrange(3), offset, rng.choice(times), rng.choice(["A", "B", None]), rng.choice(["x", "y", None]),
+         rng.choice([None, dt.date(2024, 1, rng.randrange(1, 9))]), rng.choice([None, float(offset)]))
+        for offset in [*range(200), 2**63 - 1]
+    ]
+    df = spark.createDataFrame(rows, RECORD)
+    got = last_values(df, ["description"], ["value", "name"])
+    want = df.groupBy("description").agg(F.max("date").alias("date"), last_non_null("value").alias("value"), last_non_null("name").alias("name"))
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_last_values_reduce_records_without_sorting(spark):
+    plan = last_values(records(spark, []), ["description"], ["value", "name"])._jdf.queryExecution().executedPlan().toString()
+    # Below the last hash aggregate lie the records: nothing sorts them.
+    assert "HashAggregate" in plan and "Sort" not in plan[plan.rindex("HashAggregate"):]
