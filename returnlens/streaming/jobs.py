@@ -30,12 +30,14 @@ from returnlens.session import fresh_dir
 from returnlens.sinks.checked import OUTCOME, QUARANTINE, checked_records, read_checked
 from returnlens.sources import tables
 from returnlens.sources.topics import parse_records
+from returnlens.streaming.offsets import require_no_gaps
 from returnlens.streaming.operators import (
     drop_relanded,
     guarded_append,
     newest_batch_per_key,
     newest_per_key,
     run_available,
+    taken_ranges,
     write_batch_partition,
 )
 from returnlens.streaming.sources import table_stream
@@ -46,12 +48,8 @@ INGEST_COLUMNS = ["partition", "seq", "timestamp", "name", "description", "date"
 # ------------------------------------------------------------------ ingest
 
 
-def observations(stream: DataFrame, with_description: bool = True, dedupe_delay: str | None = None) -> DataFrame:
-    """Parsed, de-duplicated observations of a topic stream, malformed ones flagged.
-
-    Records are parsed before de-duplication, so the shuffle and the state
-    carry parsed fields, not raw JSON.
-    """
+def observations(stream: DataFrame, with_description: bool = True) -> DataFrame:
+    """Parsed observations of a topic stream, malformed ones flagged; copies are still in it."""
     flagged = stream.withColumn("_append_time", F.col("timestampType") == 1)
     checked = classify_records(flagged, carry=("_append_time",))
     cols = [
@@ -65,37 +63,41 @@ def observations(stream: DataFrame, with_description: bool = True, dedupe_delay:
         "value",
         "malformed",
     ]
-    # Copies agree in every column; keying on the broker time too lets a
-    # record that reuses an offset with a different time reach the reset check.
-    return drop_relanded(checked.select(*cols), keys=("partition", "seq", "timestamp"), delay=dedupe_delay)
+    return checked.select(*cols)
 
 
 def start_ingest(
-    stream: DataFrame, sink: str, checkpoint: str, with_description: bool = True, trigger_now: bool = True,
-    dedupe_delay: str | None = None,
+    stream: DataFrame, sink: str, checkpoint: str, with_description: bool = True, trigger_now: bool = True
 ) -> StreamingQuery:
     """Append parsed observations to a Parquet table, exactly once, stopping on reset offsets.
 
     Each micro-batch lands in its own ``batch_id`` folder of ``sink``
     (overwritten on replay, so the table is append-only and holds each record
-    once); per-partition offset progress is kept beside it in
-    ``<sink>_progress``.
+    once); the ranges of offsets taken are kept beside it in ``<sink>_taken``.
+    Landed files may fill a gap later, so call ``check_complete`` once
+    everything has landed. Kafka streams stop on lost records by themselves.
     """
     writer = (
-        observations(stream, with_description, dedupe_delay)
+        observations(stream, with_description)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(guarded_append(sink, f"{sink}_progress"))
+        .foreachBatch(guarded_append(sink, f"{sink}_taken"))
     )
     if trigger_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def check_complete(spark: SparkSession, sink: str) -> None:
+    """Raise ``LostOffsetsError`` if records are missing between those that ``sink`` has taken."""
+    require_no_gaps(taken_ranges(spark, f"{sink}_taken"))
+
+
 def _ingest(spark: SparkSession, tables_dir: str, table: str, with_description: bool) -> DataFrame:
     work = fresh_dir(spark, f"{table}_ingest")
     stream = table_stream(spark, tables_dir, table)
     run_available(start_ingest(stream, f"{work}/table", f"{work}/checkpoint", with_description))
+    check_complete(spark, f"{work}/table")
     out = spark.read.parquet(f"{work}/table")
     return out.select(*[c for c in INGEST_COLUMNS if with_description or c != "description"])
 
@@ -187,7 +189,7 @@ def start_returns(
     writer = (
         snapshot.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch_partition(sink, _report_rows(kind, base)))
+        .foreachBatch(write_batch_partition(sink, ["snapshot_key"], _report_rows(kind, base)))
     )
     if trigger_now:
         writer = writer.trigger(availableNow=True)
@@ -236,7 +238,7 @@ def start_daily_close(stream: DataFrame, sink: str, checkpoint: str, trigger_now
     writer = (
         closes.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch_partition(sink))
+        .foreachBatch(write_batch_partition(sink, ["name", "date"]))
     )
     if trigger_now:
         writer = writer.trigger(availableNow=True)
@@ -298,7 +300,7 @@ def start_quality_counts(stream: DataFrame, sink: str, checkpoint: str, trigger_
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch_partition(sink))
+        .foreachBatch(write_batch_partition(sink, ["topic", "day"]))
     )
     if trigger_now:
         writer = writer.trigger(availableNow=True)

@@ -1,18 +1,19 @@
 """Streaming building blocks: exactly-once ingest and replay-safe upserts.
 
-Exactly once. Progress lives in the checkpoint; the file sink commits each
-micro-batch atomically through its metadata log, so a restart resumes after
-the last committed batch without loss or duplicates. Re-landed copies of a
-record (same partition and offset) are removed by streaming de-duplication;
-with no delay its state keeps every key (set the RocksDB state store at
-scale, see ``use_rocksdb_state``), with a delay only keys inside the
-event-time window are kept, which suits Kafka, where a broker timestamp never
-runs far behind.
+Exactly once. Progress lives in the checkpoint, and every micro-batch is written to
+its own ``batch_id`` folder, which a replay overwrites. The ingest recognises
+re-landed copies of a record by the ranges of offsets it has taken
+(``streaming.offsets``), so nothing it keeps grows with the records. Jobs
+that aggregate use streaming de-duplication instead (``drop_relanded``): with no
+delay its state keeps every key (set the RocksDB state store at scale, see
+``use_rocksdb_state``), with a delay only keys inside the event-time window.
 
 Upserts. Aggregates run in ``update`` mode: each micro-batch emits only the
-keys it changed. ``write_batch_partition`` writes those rows under their own
-``batch_id`` folder, overwriting it, so a replayed batch rewrites the same
-files; ``newest_per_key`` reads the newest version of every key.
+keys it changed, and readers take the newest version of every key. Every
+``FOLD_EVERY`` batches the writer folds all earlier ones into a base beside the
+table. Readers then need the base and the batches after it only, so reading
+doesn't slow down as batches pile up. Superseded folders are left in place for
+the table's owner to delete.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from returnlens.operators.scan import prior_max
+from returnlens.streaming.offsets import OFFSET_BUCKET, merge_ranges, not_taken, offset_ranges
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,22 +45,65 @@ def drop_relanded(records: DataFrame, keys: Sequence[str] = ("partition", "offse
     return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(keys))
 
 
-def write_batch_partition(sink: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch's rows under ``sink/batch_id=N``."""
+# Batches between two bases of an upsert table.
+FOLD_EVERY = 50
+
+
+def write_batch_partition(
+    sink: str, keys: Sequence[str], transform: Callable[[DataFrame], DataFrame] | None = None, fold_every: int = FOLD_EVERY
+):
+    """A ``foreachBatch`` function writing each batch's rows under ``sink/batch_id=N``.
+
+    Before every ``fold_every``-th batch the earlier ones, which are committed and
+    can't be replayed any more, are folded into a base by ``keys``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % fold_every == 0:
+            rows = _newest_batch(_written(batch.sparkSession, sink, before=batch_id), keys)
+            rows.write.mode("overwrite").parquet(f"{sink}_base/before={batch_id}")
         rows = transform(batch) if transform else batch
         rows.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
 
 
-def newest_per_key(spark: SparkSession, sink: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The newest written version of every key across ``batch_id`` folders."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    rows = reader.parquet(sink)
+def _numbered_folders(spark: SparkSession, folder: str, complete: bool = False) -> list[int]:
+    """Numbers N of the ``name=N`` folders in ``folder``; ``complete``: only those fully written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    return sorted(
+        int(name.split("=")[1]) for name in names if "=" in name and (not complete or _exists(spark, f"{folder}/{name}/_SUCCESS"))
+    )
+
+
+def _written(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """Rows that may still count: the newest complete base and the batches after it.
+
+    ``before`` leaves out that batch and later ones, with the bases made at them.
+    """
+    bases = [n for n in _numbered_folders(spark, f"{sink}_base", complete=True) if before is None or n < before]
+    if not bases and before is None:
+        return spark.read.parquet(sink)
+    start = bases[-1] if bases else 0
+    batches = [n for n in _numbered_folders(spark, sink) if n >= start and (before is None or n < before)]
+    parts = [spark.read.parquet(f"{sink}_base/before={start}")] if bases else []
+    if batches:
+        parts.append(spark.read.option("basePath", sink).parquet(*[f"{sink}/batch_id={n}" for n in batches]))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _newest_batch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = F.max("batch_id").over(Window.partitionBy(*keys))
+    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
+
+
+def newest_per_key(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
+    """The newest written version of every key of an upsert table."""
+    rows = _written(spark, sink)
     columns = [c for c in rows.columns if c != "batch_id"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("_row"))
     return newest.select("_row.*")
@@ -66,9 +111,7 @@ def newest_per_key(spark: SparkSession, sink: str, keys: Sequence[str], schema=N
 
 def newest_batch_per_key(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
     """All rows of every key from the newest batch that wrote it."""
-    rows = spark.read.parquet(sink)
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("batch_id", "_newest")
+    return _newest_batch(_written(spark, sink), keys).drop("batch_id")
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -79,21 +122,10 @@ def run_available(query: StreamingQuery) -> None:
         raise error
 
 
-# Offsets per bucket of the in-batch order check.
-OFFSET_BUCKET = 100_000
-
-
 class OffsetOrderError(RuntimeError):
     """A topic partition's offsets went back to records newer than ones already taken."""
 
 
-def partition_progress(rows: DataFrame) -> DataFrame:
-    """Per topic partition: greatest offset (``max_seq``) and the broker time at it (``max_ts``)."""
-    return rows.groupBy("partition").agg(
-        F.max("seq").alias("max_seq"), F.max_by("timestamp", "seq").alias("max_ts")
-    )
-
-
 def offset_order_violations(batch: DataFrame, progress: DataFrame | None) -> DataFrame:
     """Records of append-time partitions whose offset order contradicts their broker time.
 
@@ -103,13 +135,14 @@ def offset_order_violations(batch: DataFrame, progress: DataFrame | None) -> Dat
     arrivals. Records landed late in offset order (older files arriving
     after newer ones) keep the order and pass. ``batch`` has ``partition,
     seq, timestamp, _append_time`` and is cached by the caller;
-    ``progress`` is ``partition_progress`` of earlier batches.
+    ``progress`` has each partition's greatest offset in earlier batches
+    (``max_seq``) and the broker time at it (``max_ts``).
     """
     rows = batch.where(F.col("_append_time")).select("partition", "seq", "timestamp")
     # Greatest time at lower offsets of the same partition, scanned in offset
     # buckets so one busy topic partition is spread over many tasks.
     scanned = prior_max(
-        rows, key="partition", order=["seq"], value="timestamp",
+        rows, key="partition", order=["seq", F.desc("timestamp")], value="timestamp",
         bucket=F.floor(F.col("seq") / F.lit(OFFSET_BUCKET)), out="_prior_ts", cache=False,
     )
     found = scanned.where(F.col("_prior_ts") > F.col("timestamp")).select("partition", "seq")
@@ -122,35 +155,44 @@ def offset_order_violations(batch: DataFrame, progress: DataFrame | None) -> Dat
     return found
 
 
-def guarded_append(sink: str, progress_dir: str):
-    """A ``foreachBatch`` function appending each batch under ``sink/batch_id=N``.
+def guarded_append(sink: str, taken_dir: str):
+    """A ``foreachBatch`` function appending each batch's new records under ``sink/batch_id=N``.
 
-    Before writing, the batch is checked against the offsets of earlier
-    batches (``offset_order_violations``); a reset stops the query with
-    ``OffsetOrderError``. A replayed batch rewrites its own folders only.
+    Copies within the batch and of earlier batches' records are left out. The batch is
+    first checked against the offsets of earlier ones (``offset_order_violations``);
+    a reset stops the query with ``OffsetOrderError``. The ranges taken up to each
+    batch are kept under ``taken_dir/batch_id=N``. A replayed batch rewrites its own
+    folders only.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        progress = None
-        if _exists(spark, progress_dir):
-            done = spark.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
-            progress = done.groupBy("partition").agg(
-                F.max("max_seq").alias("max_seq"), F.max_by("max_ts", "max_seq").alias("max_ts")
-            )
+        batch = batch.distinct().persist()
+        taken = spark.read.parquet(f"{taken_dir}/batch_id={batch_id - 1}") if batch_id else None
+        progress = None if taken is None else taken.groupBy("partition").agg(
+            F.max("last").alias("max_seq"), F.max_by("last_time", "last").alias("max_ts")
+        )
         bad = offset_order_violations(batch, progress).limit(5).collect()
         if bad:
             batch.unpersist()
             shown = ", ".join(f"partition {r['partition']} offset {r['seq']}" for r in bad)
             raise OffsetOrderError(f"topic offsets were reset; first affected records: {shown}")
-        batch.drop("_append_time").write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        partition_progress(batch).write.mode("overwrite").parquet(f"{progress_dir}/batch_id={batch_id}")
+        rows, ranges = batch.drop("_append_time"), offset_ranges(batch)
+        if taken is not None:
+            rows, ranges = not_taken(rows, taken), merge_ranges(ranges.unionByName(taken))
+        rows.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        ranges.write.mode("overwrite").parquet(f"{taken_dir}/batch_id={batch_id}")
         batch.unpersist()
 
     return write
 
 
+def taken_ranges(spark: SparkSession, taken_dir: str) -> DataFrame:
+    """Ranges of offsets taken by all batches so far."""
+    newest = _numbered_folders(spark, taken_dir, complete=True)[-1]
+    return spark.read.parquet(f"{taken_dir}/batch_id={newest}")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
