@@ -3,6 +3,8 @@
 A text is normalised and known phrases are named wherever they stand in a
 sentence. Phrases that put something under licences ("released under the MIT
 License or ...") are named by each licence they list, unless they are negated.
+Labels ("License: MIT", SPDX lines) and headings that consist of a licence's name
+count as such phrases.
 The names in their order form a sequence, in which ordered rules find licences: a
 rule for several sentences comes before one for a part of them, and what a rule
 has matched is used up. Known sentences that no rule takes are reported, since
@@ -42,6 +44,9 @@ SENTENCES = {
     "either version 3 of the license or at your option any later version": "gnu-3-later",
     "either version 2 1 of the license or at your option any later version": "gnu-2-1-later",
     "either version 2 of the license or at your option any later version": "gnu-2-later",
+    "version 3 as published by the free software foundation": "gnu-3-only",
+    "version 2 1 as published by the free software foundation": "gnu-2-1-only",
+    "version 2 as published by the free software foundation": "gnu-2-only",
     "is distributed in the hope that it will be useful": "gnu-warranty",
     "has waived all copyright and related or neighboring rights": "cc0-waiver",
     "this work is released into the public domain": "public-domain",
@@ -61,6 +66,8 @@ NAMES = {
     r"(?:gnu )?(?:gpl ?(?:v ?)?3|general public licen[cs]e(?: gpl)?(?: version| v)? ?3)": "gpl-3-name",
     r"(?:gnu )?(?:gpl ?(?:v ?)?2|general public licen[cs]e(?: gpl)?(?: version| v)? ?2)": "gpl-2-name",
     r"(?:mpl|mozilla public licen[cs]e)(?: mpl)?(?: version| v)? ?2(?: 0)?": "mpl-2-name",
+    r"(?:epl|eclipse public licen[cs]e)(?: epl)?(?: version| v)? ?2(?: 0)?": "epl-2-name",
+    r"(?:epl|eclipse public licen[cs]e)(?: epl)?(?: version| v)? ?1(?: 0)?": "epl-1-name",
     r"isc(?: licen[cs]e)?": "isc-name",
     r"(?:boost software licen[cs]e|bsl)(?: version| v)? ?1(?: 0)?": "boost-name",
     r"(?:cc0|creative commons zero)(?: v?1(?: 0)?)?": "cc0-name",
@@ -82,6 +89,11 @@ RULES = (
     ("lgpl-grant gnu-2-1-later( gnu-warranty)?", "LGPL-2.1-or-later"),
     ("gpl-grant gnu-3-later( gnu-warranty)?", "GPL-3.0-or-later"),
     ("gpl-grant gnu-2-later( gnu-warranty)?", "GPL-2.0-or-later"),
+    ("agpl-grant gnu-3-only( gnu-warranty)?", "AGPL-3.0-only"),
+    ("lgpl-grant gnu-3-only( gnu-warranty)?", "LGPL-3.0-only"),
+    ("lgpl-grant gnu-2-1-only( gnu-warranty)?", "LGPL-2.1-only"),
+    ("gpl-grant gnu-3-only( gnu-warranty)?", "GPL-3.0-only"),
+    ("gpl-grant gnu-2-only( gnu-warranty)?", "GPL-2.0-only"),
     ("mit-name", "MIT"),
     ("bsd-3-name", "BSD-3-Clause"),
     ("bsd-2-name", "BSD-2-Clause"),
@@ -91,6 +103,8 @@ RULES = (
     ("gpl-3-name", "GPL-3.0"),
     ("gpl-2-name", "GPL-2.0"),
     ("mpl-2-name", "MPL-2.0"),
+    ("epl-2-name", "EPL-2.0"),
+    ("epl-1-name", "EPL-1.0"),
     ("isc-name", "ISC"),
     ("boost-name", "BSL-1.0"),
     ("cc0-waiver|cc0-name", "CC0-1.0"),
@@ -106,6 +120,14 @@ HINTS = (
     "licen", "permission", "warrant", "redistribut", "neither", "provided", "distributed", "released", "available",
     "published", "public", "copyright", "rights",
 )
+#: "License:" or "SPDX-License-Identifier:" at the start of a line, or as a quoted key.
+LABEL = r"""(?m)(?:^[^\p{L}\n]{0,20}|")(?:spdx-)?licen[cs]e(?:-identifier)?"?[ \t]*:[ \t]*(?=\S)"""
+#: A licence's name, with its version and date, alone between an empty line or the start and a line's end.
+HEADING = (
+    r"(?:^\s{0,80}|\n[^\p{L}\p{N}\n]{0,20}\n)[^\p{L}\p{N}\n]{0,80}((?:the )?(?:mit|isc|apache|boost software|mozilla public|eclipse public"
+    r"|gnu (?:lesser |affero )?general public|bsd [23]-clause) licen[cs]e(?:[\s,-]{1,80}v(?:ersion)?[ .]{0,2}[0-9](?:\.[0-9])?)?)"
+    r"(?:,? [a-z]{3,9} [0-9]{4})?[^\p{L}\p{N}\n]{0,20}(?=\n|$)"
+)
 #: A sentence ends after a stop before white space, but not after "v.", and at an empty line.
 BREAKS = r"(?<![^\p{L}]v)[.;:!?]+\s+|\n\s*\n|\|"
 _NAME = "(?:" + "|".join(NAMES) + ")(?: licen[cs]e)?(?= )"
@@ -122,7 +144,8 @@ PHRASE = rf"({GRANT}| (?:{'|'.join(sorted(SENTENCES, key=len, reverse=True))})(?
 def sentence_names(text: Column) -> Column:
     """Names of the known phrases in ``text``, in order."""
     lower = F.lower(text)
-    words = F.regexp_replace(F.regexp_replace(lower, BREAKS, " | "), r"[^\p{L}\p{N}|]+", " ")
+    labelled = F.regexp_replace(F.regexp_replace(lower, HEADING, "\n\n licensed under $1\n\n"), LABEL, "\n\n licensed under ")
+    words = F.regexp_replace(F.regexp_replace(labelled, BREAKS, " | "), r"[^\p{L}\p{N}|]+", " ")
     phrases = F.regexp_extract_all(F.concat(F.lit(" "), words, F.lit(" ")), F.lit(PHRASE), F.lit(1))
     quoted = F.create_map(*[F.lit(x) for phrase, name in SENTENCES.items() for x in (f" {phrase}", name)])
 
