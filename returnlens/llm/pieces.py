@@ -6,18 +6,21 @@ links; each offers a path from the place where it starts, and the best score is
 kept. One look back along the kept pieces gives the segmentation with the greatest
 sum of scores.
 
+Models of merge type have no sums of scores: they join the neighbouring pair of best
+rank until no pair is left. A segmentation comes from such merges exactly if that
+holds for every two neighbours in it alone. So the pass accepts a piece only if
+merging it with the piece before it leaves both as they are. One piece at each
+place does, and the ids are the model's own.
+
 Spaces become ``▁``, which only starts pieces, so no piece spans the place before a
 run of them and the stretches between can be encoded on their own and remembered.
 Characters without a piece are spelled in byte pieces.
-
-Models of merge type score pieces by their rank. Sums of ranks would favour many
-frequent pieces over one rare one, so ranks are read as frequencies that follow
-Zipf's law: a piece of rank r scores ``-log(r + 1)``.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import os
 import re
@@ -36,6 +39,8 @@ SPACE = "▁"
 #: Score below that of the worst piece for a character spelled in bytes.
 BYTES_PENALTY = 10.0
 MOST_STRETCHES = 400_000
+#: Neighbouring pieces whose merges are remembered in a Python worker.
+MOST_PAIRS = 400_000
 
 
 class PieceModel:
@@ -57,31 +62,49 @@ class PieceModel:
             else:
                 scores[piece] = (number, source.get_score(number))
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
-        # Merge ranks are whole numbers that fall by one from piece to piece.
-        if all(score == int(score) for _, score in scores.values()):
-            ranked = sorted(scores, key=lambda piece: (-scores[piece][1], scores[piece][0]))
-            scores = {piece: (scores[piece][0], -math.log(rank + 1)) for rank, piece in enumerate(ranked, 1)}
+        self.index(scores)
+
+    def index(self, scores: dict[str, tuple[int, float]]) -> None:
+        """Build the automaton of pieces with their ids and scores; those of merge models are whole numbers."""
         if any(SPACE in piece.lstrip(SPACE) for piece in scores):
             raise ValueError("pieces with a space after other characters aren't supported")
+        self.ranks = {piece: -score for piece, (_, score) in scores.items()}
+        self.merges = all(rank == int(rank) for rank in self.ranks.values())
+        if self.merges:
+            scores = {piece: (number, 0.0) for piece, (number, _) in scores.items()}
         self.scores = scores
-        self.spelled = min((score for _, score in scores.values()), default=0.0) - BYTES_PENALTY
+        self.spelled = 0.0 if self.merges else min((score for _, score in scores.values()), default=0.0) - BYTES_PENALTY
+        self.stays = functools.lru_cache(MOST_PAIRS)(self._stays)
         self.automaton = ahocorasick.Automaton()
         for piece, (number, score) in scores.items():
             self.automaton.add_word(piece, (len(piece), number, score))
         self.automaton.make_automaton()
         self.seen: dict[str, bytes] = {}
 
+    def _stays(self, before: str, piece: str) -> bool:
+        """Whether merging the characters of two neighbours gives just these two; ``before`` may be empty."""
+        parts, ranks = list(before + piece), self.ranks
+        while len(parts) > 1:
+            rank, at = min((ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(itertools.pairwise(parts)))
+            if rank == math.inf:
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts == ([before, piece] if before else [piece])
+
     def segment(self, text: str) -> list[int]:
         """Piece ids of the best path through ``text``, in which spaces are ``▁`` already."""
         best = [0.0] + [-math.inf] * len(text)
         last: list[tuple[int, int]] = [(0, -1)] * (len(text) + 1)  # length and id of the piece that ends here
         spelled, scores, done = self.spelled, self.scores, 0
 
+        def fits(start: int, end: int) -> bool:
+            return not self.merges or self.stays(text[start - last[start][0] : start], text[start:end])
+
         def spell(until: int) -> None:
             """Offer bytes for the characters up to ``until`` that are no piece themselves."""
             nonlocal done
             while done < until:
-                if text[done] not in scores and best[done] + spelled > best[done + 1]:
+                if text[done] not in scores and best[done] + spelled > best[done + 1] and fits(done, done + 1):
                     best[done + 1], last[done + 1] = best[done] + spelled, (1, -1)
                 done += 1
 
@@ -89,7 +112,7 @@ class PieceModel:
             if done < at:
                 spell(at)
             score += best[at + 1 - length]
-            if score > best[at + 1]:
+            if score > best[at + 1] and fits(at + 1 - length, at + 1):
                 best[at + 1], last[at + 1] = score, (length, number)
         spell(len(text))
         out, at = [], len(text)

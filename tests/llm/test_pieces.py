@@ -1,4 +1,4 @@
-"""Segmentation against a plain search of all pieces, and exact round trips."""
+"""Ids against the SentencePiece library and a plain search of all pieces, and exact round trips."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
+import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -26,10 +29,39 @@ def plain_best(model, text):
     return best[-1]
 
 
-@settings(max_examples=200, deadline=None)
-@given(TEXTS)
-def test_best_score_and_round_trip(text):
+@pytest.fixture(scope="module")
+def library():
+    return sentencepiece.SentencePieceProcessor(model_file=PATH)
+
+
+@settings(max_examples=300, deadline=None)
+@given(text=TEXTS)
+def test_ids_of_merge_model(library, text):
+    model = pieces.piece_model(PATH)
+    assert np.frombuffer(model.encode(text), "<u4").tolist() == library.encode(text)
+    assert model.decode(model.encode(text)) == text.replace("▁", " ")
+
+
+def test_ids_of_documents(library):
     model = pieces.piece_model(PATH)
+    texts = pd.read_parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"), columns=["text"])["text"]
+    for text in texts.dropna():
+        assert np.frombuffer(model.encode(text), "<u4").tolist() == library.encode(text)
+
+
+@pytest.fixture(scope="module")
+def scored():
+    """The pieces with scores to be summed: the logarithm of each piece's rank."""
+    model = pieces.PieceModel(PATH)
+    ranked = sorted(model.scores, key=model.ranks.get)
+    model.index({piece: (model.scores[piece][0], -math.log(rank + 2)) for rank, piece in enumerate(ranked)})
+    return model
+
+
+@settings(max_examples=200, deadline=None)
+@given(text=TEXTS)
+def test_best_score_and_round_trip(scored, text):
+    model = scored
     ids = np.frombuffer(model.encode(text), "<u4").tolist()
     assert model.decode(model.encode(text)) == text.replace("▁", " ")
     if text:
