@@ -219,7 +219,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     from returnlens.session import build_session
 
     parser = argparse.ArgumentParser(prog="returnlens.jobs")
-    parser.add_argument("job", choices=["equity", "indicator", "history", "publish-quotes", "publish-series", "republish", "backfill", "recover", "warehouse", "check"])
+    parser.add_argument("job", choices=["equity", "indicator", "history", "publish-quotes", "publish-series", "republish", "backfill", "recover", "warehouse", "check", "compact"])
     parser.add_argument("--tables", required=True, help="folder with the landed tables")
     parser.add_argument("--out", required=True, help="folder for results or for the published topic")
     parser.add_argument("--run-id", default=None, help="name of the run; repeat it to retry a run")
@@ -248,6 +248,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         upkeep.run_warehouse_load(spark, args.tables, args.out)
     elif args.job == "check":
         upkeep.run_record_checks(spark, args.tables, args.out)
+    elif args.job == "compact":
+        print(upkeep.run_compaction(spark, args.tables, args.out))
     else:
         run_issuer_republish(spark, args.tables, args.out, run_id=run_id)
 

@@ -43,7 +43,7 @@ def first_non_null(column: str, order: Column | None = None) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), order))
 
 
-def _place_in_partition() -> Column:
+def place_in_partition() -> Column:
     """Arrival order within a topic partition as one fixed-width number: time, then offset."""
     time = F.coalesce(F.unix_micros("timestamp"), F.lit(-(2**63))).cast("decimal(19,0)")
     offset = (F.coalesce("offset", F.lit(-1)).cast("decimal(20,0)") + 1).cast("decimal(20,0)")
@@ -59,7 +59,7 @@ def last_values(records: DataFrame, by: Sequence[str], last: Sequence[str], dist
     """
     texts = [c for c in last if isinstance(records.schema[c].dataType, StringType)]
     numbers = [c for c in last if c not in texts]
-    placed = records.select(*by, *last, "date", "partition", "timestamp", _place_in_partition().alias("_place"))
+    placed = records.select(*by, *last, "date", "partition", "timestamp", place_in_partition().alias("_place"))
     # Texts are group keys here, so that the aggregate holds fixed-width values only.
     aggs = [F.max("date").alias("_date"), F.max("timestamp").alias("_time"), F.max("_place").alias("_place")]
     for c in numbers:

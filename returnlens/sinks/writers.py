@@ -31,6 +31,16 @@ def has_complete_output(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def numbered_folders(spark: SparkSession, folder: str, marker: str | None = None) -> list[int]:
+    """Numbers N of the ``name=N`` folders in ``folder``, ascending; with ``marker`` only those that hold that file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    return sorted(int(n.split("=")[1]) for n in names if "=" in n and (marker is None or path_exists(spark, f"{folder}/{n}/{marker}")))
+
+
 def write_parquet(df: DataFrame, path: str, by: Sequence[str], overwrite: str = "dynamic") -> None:
     """Write ``df`` partitioned by ``by``; ``dynamic`` replaces only the partitions written."""
     (

@@ -7,14 +7,18 @@ that Spark can partition and shuffle like any other record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnlens import schemas
 
-from returnlens.functions.json_fields import is_array, is_object, json_type_of, large_items, parse_document
+from returnlens.functions.json_fields import is_array, is_number_type, is_object, json_type_of, large_items, parse_document
 
-QUOTE_ITEM_FIELDS = ("simbolo", "fecha", "ultimoPrecio", "descripcion")
+# Item fields by their JSON type.
+QUOTE_TEXTS = ("simbolo", "fecha", "descripcion")
+QUOTE_NUMBERS = ("ultimoPrecio",)
 
 
 def explode_items(df: DataFrame, items: Column, keep: list[str]) -> DataFrame:
@@ -22,12 +26,12 @@ def explode_items(df: DataFrame, items: Column, keep: list[str]) -> DataFrame:
     return df.select(*keep, F.posexplode(items).alias("pos", "_item"))
 
 
-def quote_items(payloads: DataFrame) -> DataFrame:
+def quote_items(payloads: DataFrame, texts: Sequence[str] = QUOTE_TEXTS, numbers: Sequence[str] = QUOTE_NUMBERS) -> DataFrame:
     """One row per element of ``titulos`` in usable quote bodies, repeats kept.
 
-    Columns: ``fetch_id, fetched_at, pos`` (0-based) and the raw item fields
-    ``simbolo, fecha, descripcion`` (strings, NULL unless JSON strings) and
-    ``ultimoPrecio`` (double, NULL unless a JSON number).
+    Columns: ``fetch_id, fetched_at, pos`` (0-based) and the raw item fields:
+    ``texts`` (strings, NULL unless JSON strings) and ``numbers`` (doubles, NULL
+    unless JSON numbers).
     """
     docs = payloads.select("fetch_id", "fetched_at", "body", parse_document(F.col("body")).alias("_doc"))
     # Unusable bodies get no item array and so explode to no rows; no filter on
@@ -43,18 +47,14 @@ def quote_items(payloads: DataFrame) -> DataFrame:
     items = explode_items(usable, F.col("_items"), ["fetch_id", "fetched_at"])
     raw = items.select(
         "fetch_id", "fetched_at", "pos",
-        *[F.variant_get("_item", f"$.{n}", "variant").alias(f"_{n}") for n in QUOTE_ITEM_FIELDS],
+        *[F.variant_get("_item", f"$.{n}", "variant").alias(f"_{n}") for n in (*texts, *numbers)],
     )
     typed = [
         F.when(json_type_of(F.col(f"_{n}")) == "STRING", F.col(f"_{n}").cast("string")).alias(n)
-        for n in ("simbolo", "fecha", "descripcion")
+        for n in texts
     ]
-    price_type = json_type_of(F.col("_ultimoPrecio"))
-    numeric = price_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | price_type.startswith(
-        "DECIMAL"
-    )
-    price = F.when(numeric, F.col("_ultimoPrecio").cast("double")).alias("ultimoPrecio")
-    return raw.select("fetch_id", "fetched_at", F.col("pos").cast("int").alias("pos"), F.inline(F.array(F.struct(*typed, price))))
+    typed += [F.when(is_number_type(json_type_of(F.col(f"_{n}"))), F.col(f"_{n}").cast("double")).alias(n) for n in numbers]
+    return raw.select("fetch_id", "fetched_at", F.col("pos").cast("int").alias("pos"), F.inline(F.array(F.struct(*typed))))
 
 
 def series_points(payloads: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from returnlens.operators.scan import prior_max
+from returnlens.sinks.writers import numbered_folders, path_exists
 from returnlens.streaming.offsets import OFFSET_BUCKET, merge_ranges, not_taken, offset_ranges
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,28 +69,16 @@ def write_batch_partition(
     return write
 
 
-def _numbered_folders(spark: SparkSession, folder: str, complete: bool = False) -> list[int]:
-    """Numbers N of the ``name=N`` folders in ``folder``; ``complete``: only those fully written."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(path):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(path)]
-    return sorted(
-        int(name.split("=")[1]) for name in names if "=" in name and (not complete or _exists(spark, f"{folder}/{name}/_SUCCESS"))
-    )
-
-
 def _written(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
     """Rows that may still count: the newest complete base and the batches after it.
 
     ``before`` leaves out that batch and later ones, with the bases made at them.
     """
-    bases = [n for n in _numbered_folders(spark, f"{sink}_base", complete=True) if before is None or n < before]
+    bases = [n for n in numbered_folders(spark, f"{sink}_base", "_SUCCESS") if before is None or n < before]
     if not bases and before is None:
         return spark.read.parquet(sink)
     start = bases[-1] if bases else 0
-    batches = [n for n in _numbered_folders(spark, sink) if n >= start and (before is None or n < before)]
+    batches = [n for n in numbered_folders(spark, sink) if n >= start and (before is None or n < before)]
     parts = [spark.read.parquet(f"{sink}_base/before={start}")] if bases else []
     if batches:
         parts.append(spark.read.option("basePath", sink).parquet(*[f"{sink}/batch_id={n}" for n in batches]))
@@ -189,12 +178,5 @@ def guarded_append(sink: str, taken_dir: str):
 
 def taken_ranges(spark: SparkSession, taken_dir: str) -> DataFrame:
     """Ranges of offsets taken by all batches so far."""
-    newest = _numbered_folders(spark, taken_dir, complete=True)[-1]
+    newest = numbered_folders(spark, taken_dir, "_SUCCESS")[-1]
     return spark.read.parquet(f"{taken_dir}/batch_id={newest}")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))

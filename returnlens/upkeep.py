@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from returnlens import schemas
 from returnlens.functions.dates import month_start, utc_day
 from returnlens.operators.history import run_date_array
-from returnlens.plans import backfill, warehouse
+from returnlens.plans import backfill, compact, warehouse
 from returnlens.plans.equity import load_equity_baseline, report_history
 from returnlens.plans.indicator import indicator_history, load_indicator_baseline
 from returnlens.plans.ingest import QUOTE_RECORD_KEY
@@ -24,7 +24,7 @@ from returnlens.session import checkpointed
 from returnlens.sinks.checked import write_checked
 from returnlens.sinks.topics import RUN, publish_topic
 from returnlens.sinks.warehouse import replace_changed
-from returnlens.sinks.writers import append_run_log, path_exists, run_log_rows, write_parquet
+from returnlens.sinks.writers import append_run_log, numbered_folders, path_exists, run_log_rows, write_parquet
 from returnlens.sources import tables
 from returnlens.sources.topics import indicator_records, quote_records, scan_topic
 
@@ -137,3 +137,33 @@ def run_record_checks(spark: SparkSession, tables_dir: str, out_dir: str) -> Non
     """Sort the records of both topics into observations and quarantine (``sinks.checked``)."""
     envelopes = [tables.read_table(spark, tables_dir, t) for t in (tables.QUOTE_MESSAGES, tables.INDICATOR_MESSAGES)]
     write_checked(envelopes[0].unionByName(envelopes[1]), out_dir)
+
+
+def run_compaction(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write both topics with only the records that the reports depend on; return the new folder.
+
+    It also holds the baselines, so the reports take it in place of ``tables_dir``. Each
+    run writes a folder of its own, and ``compacted_tables`` names the newest whole one: a
+    failed run leaves the previous records in use. Older folders may be deleted.
+    """
+    number = max(numbered_folders(spark, out_dir), default=0) + 1
+    folder = f"{out_dir}/version={number}"
+    for table in (tables.EQUITY_BASELINE, tables.INDICATOR_BASELINE):
+        tables.read_table(spark, tables_dir, table).write.parquet(tables.table_path(folder, table))
+    quotes = tables.read_table(spark, tables_dir, tables.QUOTE_MESSAGES)
+    points = tables.read_table(spark, tables_dir, tables.INDICATOR_MESSAGES)
+    needed = {
+        tables.QUOTE_MESSAGES: (quotes, compact.needed_records(quote_records(quotes), "description")),
+        tables.INDICATOR_MESSAGES: (points, compact.needed_records(indicator_records(points), "name")),
+    }
+    for table, (envelope, records) in needed.items():
+        kept = envelope.join(records, list(compact.RECORD), "left_semi").dropDuplicates(list(compact.RECORD))
+        kept.write.parquet(tables.table_path(folder, table))
+    return folder
+
+
+def compacted_tables(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the newest whole run of ``run_compaction``, None if there is none."""
+    # The last table that a run writes.
+    whole = numbered_folders(spark, out_dir, f"{tables.INDICATOR_MESSAGES}.parquet/_SUCCESS")
+    return f"{out_dir}/version={whole[-1]}" if whole else None
