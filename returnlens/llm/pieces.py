@@ -77,7 +77,7 @@ class PieceModel:
         self.stays = functools.lru_cache(MOST_PAIRS)(self._stays)
         self.automaton = ahocorasick.Automaton()
         for piece, (number, score) in scores.items():
-            self.automaton.add_word(piece, (len(piece), number, score))
+            self.automaton.add_word(piece, (len(piece), number, score, piece))
         self.automaton.make_automaton()
         self.seen: dict[str, bytes] = {}
 
@@ -94,30 +94,30 @@ class PieceModel:
     def segment(self, text: str) -> list[int]:
         """Piece ids of the best path through ``text``, in which spaces are ``▁`` already."""
         best = [0.0] + [-math.inf] * len(text)
-        last: list[tuple[int, int]] = [(0, -1)] * (len(text) + 1)  # length and id of the piece that ends here
+        last = [(0, -1, 0.0, "")] * (len(text) + 1)  # length, id, score and text of the piece that ends here
         spelled, scores, done = self.spelled, self.scores, 0
-
-        def fits(start: int, end: int) -> bool:
-            return not self.merges or self.stays(text[start - last[start][0] : start], text[start:end])
+        merges, stays = self.merges, self.stays
 
         def spell(until: int) -> None:
             """Offer bytes for the characters up to ``until`` that are no piece themselves."""
             nonlocal done
             while done < until:
-                if text[done] not in scores and best[done] + spelled > best[done + 1] and fits(done, done + 1):
-                    best[done + 1], last[done + 1] = best[done] + spelled, (1, -1)
+                if text[done] not in scores and best[done] + spelled > best[done + 1] and (not merges or stays(last[done][3], text[done])):
+                    best[done + 1], last[done + 1] = best[done] + spelled, (1, -1, spelled, text[done])
                 done += 1
 
-        for at, (length, number, score) in self.automaton.iter(text):
+        for at, found in self.automaton.iter(text):
             if done < at:
                 spell(at)
-            score += best[at + 1 - length]
-            if score > best[at + 1] and fits(at + 1 - length, at + 1):
-                best[at + 1], last[at + 1] = score, (length, number)
+            length, _, score, piece = found
+            start = at + 1 - length
+            score += best[start]
+            if score > best[at + 1] and (not merges or stays(last[start][3], piece)):
+                best[at + 1], last[at + 1] = score, found
         spell(len(text))
         out, at = [], len(text)
         while at:
-            length, number = last[at]
+            length, number = last[at][:2]
             out += [number] if number >= 0 else [self.byte_ids[b] for b in reversed(text[at - 1].encode("utf-8", "surrogatepass"))]
             at -= length
         return out[::-1]
