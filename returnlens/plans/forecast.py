@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from returnlens.functions.dates import month_start
 from returnlens.operators.closes import priced_closes, with_changes
-from returnlens.operators.joins import bounded_broadcast
+from returnlens.operators.joins import computed_broadcast
 from returnlens.plans.compare import USD
 from returnlens.plans.equity import load_quotes
 from returnlens.plans.indicator import load_indicators
@@ -87,7 +87,7 @@ def forecast_closes(quotes: DataFrame, indicators: DataFrame, min_pairs: int = M
     changes = with_changes(priced_closes(quotes.where(F.col("name").isNotNull())))
     usd = usd_changes(indicators)
     drift = usd.orderBy(F.col("date").desc()).limit(usd_window).agg(F.avg("u").alias("usd_drift"))
-    fit = changes.join(bounded_broadcast(usd), on="date", how="left").groupBy("name").agg(
+    fit = changes.join(computed_broadcast(usd), on="date", how="left").groupBy("name").agg(
         *[figure.alias(name) for name, figure in fit_figures().items()],
         F.max_by("close", "date").alias("last_close"),
         F.max("date").alias("last_date"),
@@ -129,7 +129,7 @@ def backtest(quotes: DataFrame, indicators: DataFrame, min_pairs: int = MIN_PAIR
     days = closes.select("date").distinct().join(usd, "date", "full").join(drifts, "date", "full")
     days = days.select("date", "u", F.last("drift", ignorenulls=True).over(known).alias("drift"))
     before = Window.partitionBy("name").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    running = with_changes(closes).join(bounded_broadcast(days), "date", "left").select(
+    running = with_changes(closes).join(computed_broadcast(days), "date", "left").select(
         "date", "close", "prev_close", "drift", *[figure.over(before).alias(name) for name, figure in fit_figures().items()]
     )
     expected, _ = expected_change(F.col("drift"), min_pairs)
