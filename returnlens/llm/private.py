@@ -1,4 +1,4 @@
-"""Personal data replaced by pseudonyms of the same format.
+"""Personal data and secrets replaced by pseudonyms of the same format.
 
 Card, account (IBAN), telephone and social security numbers, Argentine tax and
 identity numbers, IPv4 addresses and dates are permuted with a key inside the set of valid values of their kind: a card number
@@ -11,6 +11,7 @@ The permutation is a Feistel network over two halves ``x < a`` and ``y < b`` who
 product covers the kind's values exactly, so no round can leave the format. A
 round adds a keyed hash of one half to the other. E-mail and IPv6 addresses have no
 fixed set of values; they are replaced by a keyed hash in a range kept for examples.
+Passwords, tokens and keys become a keyed hash in hexadecimal digits.
 
 The key comes from the caller or from ``PSEUDONYM_KEY``. Without either, each process
 draws its own: pseudonyms then agree within its results, and with no others. All steps
@@ -50,6 +51,21 @@ ADDRESSES = (
     rf"|(?<![\w:.])(?=[A-Fa-f]{{0,3}}[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX}){{0,5}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\w:])"
 )
 
+_SECRET = (
+    r"(?i:password|passwd|pwd|passphrase|contrase\u00f1a|secret|token|credential|(?:api|access|private|account|auth|encryption)[_ -]?key)"
+    r"[\"']?\s{0,3}[:=]\s{0,3}"
+)
+_KEYS = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?s:.{0,20000}?)-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|\b(?:(?:AKIA|ASIA)[0-9A-Z]{16}\b|gh[pousr]_\w{30,}|github_pat_\w{30,}|xox[a-z]-[\w-]{10,}|sk-[\w-]{20,}|eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]+)"
+    r"|(?<=\bBearer )[\w.~+/=-]{16,}"
+)
+#: Keys of known forms, and what is assigned to a secret's name: any quoted text, or a word with a digit.
+SECRETS = (
+    rf"{_KEYS}|(?<={_SECRET}\")[^\"\r\n]{{6,200}}(?=\")|(?<={_SECRET}')[^'\r\n]{{6,200}}(?=')"
+    rf"|(?<={_SECRET})(?=[^\s\"'<>,;]{{0,200}}[0-9])[^\s\"'<>,;]{{8,}}"
+)
+
 _LUHN = (
     "aggregate(sequence(1, length({d})), 0, (t, i) -> t + "
     "IF(i % 2 = 0, 2 * int(substr({d}, -i, 1)) - IF(int(substr({d}, -i, 1)) > 4, 9, 0), int(substr({d}, -i, 1))))"
@@ -139,13 +155,26 @@ def _rejoined(text: Column, pattern: str, values: Column) -> Column:
     return F.array_join(F.zip_with(between, F.array_append(values, F.lit("")), lambda a, b: F.concat(a, b)), "")
 
 
+def _hashed(docs: DataFrame, gate: str, pattern: str, name: str, count: Column) -> DataFrame:
+    """``row, text, n_private`` with each match ``m`` of ``pattern`` replaced by the SQL ``name``; ``count`` is raised by their number.
+
+    Texts without a match of the simpler ``gate`` have none of ``pattern``.
+    """
+    found = docs.withColumn("found", F.when(F.col("text").rlike(gate), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
+    return found.select(
+        "row",
+        F.when(F.size("found") > 0, _rejoined(F.col("text"), pattern, F.expr(f"transform(found, m -> {name})"))).otherwise(F.col("text")).alias("text"),
+        (count + F.coalesce(F.greatest(F.size("found"), F.lit(0)), F.lit(0))).alias("n_private"),
+    )
+
+
 @functools.cache
 def _own_key() -> str:
     return secrets.token_hex(32)
 
 
 def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced, and ``n_private``, how many values were.
+    """``docs`` with personal data and secrets in ``text`` replaced, and ``n_private``, how many values were.
 
     All other columns stay; one named ``n_private`` is replaced. A NULL text stays
     NULL with a count of 0, and texts without personal data are returned unchanged.
@@ -153,8 +182,11 @@ def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     """
     key = key or os.environ.get("PSEUDONYM_KEY") or _own_key()
     inner = docs.select(F.col("text"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    steps = inner.withColumn(
-        "found", F.when(F.col("text").rlike("[0-9]{4}|[0-9][.][0-9]"), F.regexp_extract_all("text", F.lit(NUMBERS), F.lit(0)))
+    # A letter comes first, so that no hash reads as a number.
+    drawn = f"sha2(concat_ws('|', {_quoted(key)}, 'secret', m), 256)"
+    hidden = f"concat(translate(left({drawn}, 1), '0123456789', 'abcdefabcd'), substr({drawn}, 2, greatest(length(m), 16) - 1))"
+    steps = _hashed(inner, f"{_SECRET}|{_KEYS}", SECRETS, hidden, F.lit(0)).withColumn(
+        "found", F.when(F.col("text").rlike("[0-9]{4}|[0-9][.][0-9]|[+][2-9][0-9]"), F.regexp_extract_all("text", F.lit(NUMBERS), F.lit(0)))
     )
     for name, step in {
         "parts": _PARTS,
@@ -171,21 +203,14 @@ def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     numbers = steps.select(
         "row",
         F.when(F.size("found") > 0, _rejoined(F.col("text"), NUMBERS, F.col("sealed"))).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.size(F.filter("kinds", lambda p: p["kind"].isNotNull())), F.lit(0)).alias("numbers"),
-    )
-    addresses = numbers.withColumn(
-        "found", F.when(F.col("text").rlike("@|:[0-9A-Fa-f]*:"), F.regexp_extract_all("text", F.lit(ADDRESSES), F.lit(0)))
+        (F.col("n_private") + F.coalesce(F.size(F.filter("kinds", lambda p: p["kind"].isNotNull())), F.lit(0))).alias("numbers"),
     )
     drawn = f"sha2(concat_ws('|', {_quoted(key)}, 'mail', lower(m)), 256)"
-    name = F.expr(
-        f"transform(found, m -> IF(contains(m, '@'), concat('p', left({drawn}, 16), '@example.invalid'), "
-        f"concat('2001:db8:', regexp_replace(left({drawn}, 24), '(.{{4}})(?!$)', '$1:'))))"
-    )
-    replaced = addresses.select(
-        "row",
-        F.when(F.size("found") > 0, _rejoined(F.col("text"), ADDRESSES, name)).otherwise(F.col("text")).alias("text"),
-        (F.col("numbers") + F.coalesce(F.greatest(F.size("found"), F.lit(0)), F.lit(0))).alias("n_private"),
+    name = (
+        f"IF(contains(m, '@'), concat('p', left({drawn}, 16), '@example.invalid'), "
+        f"concat('2001:db8:', regexp_replace(left({drawn}, 24), '(.{{4}})(?!$)', '$1:')))"
     )
+    replaced = _hashed(numbers, "@|:[0-9A-Fa-f]*:", ADDRESSES, name, F.col("numbers"))
     kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() != "n_private"]
     return replaced.select(*kept, "n_private")
 
