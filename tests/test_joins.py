@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from returnlens.plans import compare
+from returnlens import schemas
+from returnlens.plans import compare, equity
 
 RECORD = "name string, description string, date date, value double, timestamp timestamp, partition int, offset bigint"
 DAYS = [dt.date(2023, 1, 2) + dt.timedelta(n) for n in range(6)]
@@ -42,3 +43,13 @@ def test_correlation_reads_quotes_once(spark, points, monkeypatch):
     assert got["A"]["n_pairs"] == 5 and got["A"]["correlation"] > 0.9
     assert (got["B"]["n_pairs"], got["B"]["correlation"]) == (0, None)
     assert read.value == size
+
+
+@pytest.mark.parametrize("run_dates", [None, ["2023-01-01", "2023-01-03", "2023-03-01"]])
+def test_report_history_reads_quotes_twice(spark, run_dates):
+    quotes, read, size = records(spark, [("A", "a", DAYS[0], 10.0), ("Z", "z", DAYS[0], 1.0), ("A", "a", DAYS[2], 12.0)])
+    baseline = spark.createDataFrame([("a", "2023-01-01", 8.0, "A")], schemas.EQUITY_BASELINE)
+    got = {str(r["run_date"]): r["latest_value"] for r in equity.report_history(quotes, baseline, run_dates).collect()}
+    assert len(got) == (2 if run_dates else 730) and "2023-01-01" not in got
+    assert (got["2023-01-03"], got["2023-03-01"]) == (10.0, 12.0)
+    assert read.value <= 2 * size
