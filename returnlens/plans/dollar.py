@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from returnlens.functions.returns import pct_change
+from returnlens.functions.text import normalize_description
 from returnlens.operators.closes import priced_closes
+from returnlens.operators.joins import keep_matching
 from returnlens.plans.compare import USD, series_points
 from returnlens.plans.equity import load_quotes
 from returnlens.plans.indicator import load_indicators
-from returnlens.plans.issuers import description_keys
+from returnlens.session import checkpointed
 
 DOLLAR_CLASS = "D"
 
@@ -29,7 +31,8 @@ def dual_listings(records: DataFrame) -> DataFrame:
     issuer at some time, spelling variants aside. The names alone prove nothing.
     """
     known = records.where(F.col("name").isNotNull() & F.col("description").isNotNull()).select("name", "description").distinct()
-    issuers = known.join(description_keys(known), "description").select("name", "description_norm").distinct()
+    # A few rows for each ticker, matched with each other: written once, so that the records are read once.
+    issuers = checkpointed(known.select("name", normalize_description(F.col("description")).alias("description_norm")).distinct())
     dollars = issuers.where(F.col("name").endswith(DOLLAR_CLASS)).select(
         F.expr("left(name, length(name) - 1)").alias("peso"), F.col("name").alias("dollar"), "description_norm"
     )
@@ -39,12 +42,12 @@ def dual_listings(records: DataFrame) -> DataFrame:
 
 def implied_rates(records: DataFrame, points: DataFrame) -> DataFrame:
     """``date, pairs, implied_rate, usd_level, premium_pct`` for each date that shows a rate."""
-    pairs = dual_listings(records)
+    pairs = checkpointed(dual_listings(records))
     sides = pairs.select(F.col("peso").alias("name"), F.col("peso").alias("pair"), F.lit(True).alias("in_pesos")).unionByName(
         pairs.select(F.col("dollar").alias("name"), F.col("peso").alias("pair"), F.lit(False).alias("in_pesos"))
     )
     prices = (
-        priced_closes(records)
+        priced_closes(keep_matching(records, sides, "name"))
         .where(F.col("close") > 0)
         .join(sides, "name")
         .groupBy("pair", "date")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from returnlens import schemas
-from returnlens.plans import compare, equity
+from returnlens.plans import compare, dollar, equity
 
 RECORD = "name string, description string, date date, value double, timestamp timestamp, partition int, offset bigint"
 DAYS = [dt.date(2023, 1, 2) + dt.timedelta(n) for n in range(6)]
@@ -45,6 +45,16 @@ def test_correlation_reads_quotes_once(spark, points, monkeypatch):
     assert read.value == size
 
 
+def test_dollar_rate_reads_quotes_twice(spark, points):
+    prices = [(name, text, day, price) for day in DAYS for name, text, price in (("A", "Río", 900.0), ("AD", "RÍO ", 3.0), ("BD", "Río", 1.0))]
+    quotes, read, size = records(spark, prices)
+    got = dollar.implied_rates(quotes, points).orderBy("date").collect()
+    assert [(r["date"], r["pairs"], r["implied_rate"], r["usd_level"]) for r in got] == [
+        (day, 1, 300.0, 100.0 + 7 * n * n) for n, day in enumerate(DAYS)
+    ]
+    assert read.value <= 2 * size
+
+
 @pytest.mark.parametrize("run_dates", [None, ["2023-01-01", "2023-01-03", "2023-03-01"]])
 def test_report_history_reads_quotes_twice(spark, run_dates):
     quotes, read, size = records(spark, [("A", "a", DAYS[0], 10.0), ("Z", "z", DAYS[0], 1.0), ("A", "a", DAYS[2], 12.0)])
