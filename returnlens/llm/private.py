@@ -60,6 +60,11 @@ _KEYS = (
     r"|\b(?:(?:AKIA|ASIA)[0-9A-Z]{16}\b|gh[pousr]_\w{30,}|github_pat_\w{30,}|xox[a-z]-[\w-]{10,}|sk-[\w-]{20,}|eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]+)"
     r"|(?<=\bBearer )[\w.~+/=-]{16,}"
 )
+#: Every match of ``SECRETS`` has one of these in or before it, in any case.
+SECRET_WORDS = (
+    "passw", "pwd", "passphrase", "contrase", "secret", "token", "credential", "key", "akia", "asia",
+    "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_", "xox", "sk-", "eyj", "bearer ",
+)
 #: Keys of known forms, and what is assigned to a secret's name: any quoted text, or a word with a digit.
 SECRETS = (
     rf"{_KEYS}|(?<={_SECRET}\")[^\"\r\n]{{6,200}}(?=\")|(?<={_SECRET}')[^'\r\n]{{6,200}}(?=')"
@@ -155,12 +160,12 @@ def _rejoined(text: Column, pattern: str, values: Column) -> Column:
     return F.array_join(F.zip_with(between, F.array_append(values, F.lit("")), lambda a, b: F.concat(a, b)), "")
 
 
-def _hashed(docs: DataFrame, gate: str, pattern: str, name: str, count: Column) -> DataFrame:
+def _hashed(docs: DataFrame, gate: Column, pattern: str, name: str, count: Column) -> DataFrame:
     """``row, text, n_private`` with each match ``m`` of ``pattern`` replaced by the SQL ``name``; ``count`` is raised by their number.
 
     Texts without a match of the simpler ``gate`` have none of ``pattern``.
     """
-    found = docs.withColumn("found", F.when(F.col("text").rlike(gate), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
+    found = docs.withColumn("found", F.when(gate, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
     return found.select(
         "row",
         F.when(F.size("found") > 0, _rejoined(F.col("text"), pattern, F.expr(f"transform(found, m -> {name})"))).otherwise(F.col("text")).alias("text"),
@@ -185,7 +190,9 @@ def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     # A letter comes first, so that no hash reads as a number.
     drawn = f"sha2(concat_ws('|', {_quoted(key)}, 'secret', m), 256)"
     hidden = f"concat(translate(left({drawn}, 1), '0123456789', 'abcdefabcd'), substr({drawn}, 2, greatest(length(m), 16) - 1))"
-    steps = _hashed(inner, f"{_SECRET}|{_KEYS}", SECRETS, hidden, F.lit(0)).withColumn(
+    # Plain words are found much faster than patterns, and few texts hold one.
+    hinted = functools.reduce(Column.__or__, [F.lower("text").contains(word) for word in SECRET_WORDS])
+    steps = _hashed(inner, hinted & F.col("text").rlike(f"{_SECRET}|{_KEYS}"), SECRETS, hidden, F.lit(0)).withColumn(
         "found", F.when(F.col("text").rlike("[0-9]{4}|[0-9][.][0-9]|[+][2-9][0-9]"), F.regexp_extract_all("text", F.lit(NUMBERS), F.lit(0)))
     )
     for name, step in {
@@ -210,7 +217,7 @@ def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
         f"IF(contains(m, '@'), concat('p', left({drawn}, 16), '@example.invalid'), "
         f"concat('2001:db8:', regexp_replace(left({drawn}, 24), '(.{{4}})(?!$)', '$1:')))"
     )
-    replaced = _hashed(numbers, "@|:[0-9A-Fa-f]*:", ADDRESSES, name, F.col("numbers"))
+    replaced = _hashed(numbers, F.col("text").rlike("@|:[0-9A-Fa-f]*:"), ADDRESSES, name, F.col("numbers"))
     kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() != "n_private"]
     return replaced.select(*kept, "n_private")
 
