@@ -13,19 +13,23 @@ merging it with the piece before it leaves both as they are. One piece at each
 place does, and the ids are the model's own.
 
 Spaces become ``▁``, which only starts pieces, so no piece spans the place before a
-run of them and the stretches between can be encoded on their own and remembered.
-Characters without a piece are spelled in byte pieces.
+run of them. Nor does one span two characters that pieces never join, such as a letter
+and a full stop. The stretches between such places are encoded on their own and
+remembered, so a word is read once, whatever stands around it. Characters without a
+piece are spelled in byte pieces.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import itertools
 import math
+import operator
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -38,9 +42,39 @@ from returnlens.llm.tables import load
 SPACE = "▁"
 #: Score below that of the worst piece for a character spelled in bytes.
 BYTES_PENALTY = 10.0
+#: Stretches, and neighbouring pieces whose merges, are remembered in a Python worker; up to twice as many.
 MOST_STRETCHES = 400_000
-#: Neighbouring pieces whose merges are remembered in a Python worker.
 MOST_PAIRS = 400_000
+#: Longer stretches hardly come again and aren't remembered.
+LONGEST_STRETCH = 39
+
+
+class Remembered(dict):
+    """Results of ``compute`` by key. At ``most`` keys a new round begins, which takes over what it uses of the last one."""
+
+    def __init__(self, compute: Callable, most: int) -> None:
+        self.compute, self.most = compute, most
+        self.older: dict = {}
+
+    def __missing__(self, key: Hashable) -> object:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+def stretch_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches spaces and then a run of characters that ``pieces`` join, directly or through others, or one character."""
+    group_of: dict[str, set[str]] = {}
+    for a, b in {pair for piece in pieces for pair in itertools.pairwise(piece.lstrip(SPACE))}:
+        group = group_of.get(a, {a}) | group_of.get(b, {b})
+        group_of |= dict.fromkeys(group, group)
+    groups = sorted({"".join(sorted(g)) for g in group_of.values()}, key=lambda g: (-len(g), g))
+    return re.compile(f"{SPACE}*(?:{''.join(f'[{re.escape(g)}]+|' for g in groups)}.)", re.DOTALL)
 
 
 class PieceModel:
@@ -74,15 +108,17 @@ class PieceModel:
             scores = {piece: (number, 0.0) for piece, (number, _) in scores.items()}
         self.scores = scores
         self.spelled = 0.0 if self.merges else min((score for _, score in scores.values()), default=0.0) - BYTES_PENALTY
-        self.stays = functools.lru_cache(MOST_PAIRS)(self._stays)
+        self.stays = Remembered(self._stays, MOST_PAIRS)
         self.automaton = ahocorasick.Automaton()
         for piece, (number, score) in scores.items():
             self.automaton.add_word(piece, (len(piece), number, score, piece))
         self.automaton.make_automaton()
-        self.seen: dict[str, bytes] = {}
+        self.stretches = stretch_pattern(scores).findall
+        self.seen = Remembered(self.stretch_ids, MOST_STRETCHES)
 
-    def _stays(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of two neighbours gives just these two; ``before`` may be empty."""
+    def _stays(self, neighbours: tuple[str, str]) -> bool:
+        """Whether merging the characters of two neighbours gives just these two; the first may be empty."""
+        before, piece = neighbours
         parts, ranks = list(before + piece), self.ranks
         while len(parts) > 1:
             rank, at = min((ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(itertools.pairwise(parts)))
@@ -95,26 +131,17 @@ class PieceModel:
         """Piece ids of the best path through ``text``, in which spaces are ``▁`` already."""
         best = [0.0] + [-math.inf] * len(text)
         last = [(0, -1, 0.0, "")] * (len(text) + 1)  # length, id, score and text of the piece that ends here
-        spelled, scores, done = self.spelled, self.scores, 0
         merges, stays = self.merges, self.stays
-
-        def spell(until: int) -> None:
-            """Offer bytes for the characters up to ``until`` that are no piece themselves."""
-            nonlocal done
-            while done < until:
-                if text[done] not in scores and best[done] + spelled > best[done + 1] and (not merges or stays(last[done][3], text[done])):
-                    best[done + 1], last[done + 1] = best[done] + spelled, (1, -1, spelled, text[done])
-                done += 1
-
-        for at, found in self.automaton.iter(text):
-            if done < at:
-                spell(at)
+        matches = self.automaton.iter(text)
+        if not self.scores.keys() >= set(text):
+            spelled = ((at, (1, -1, self.spelled, c)) for at, c in enumerate(text) if c not in self.scores)
+            matches = heapq.merge(matches, spelled, key=operator.itemgetter(0))
+        for at, found in matches:
             length, _, score, piece = found
             start = at + 1 - length
             score += best[start]
-            if score > best[at + 1] and (not merges or stays(last[start][3], piece)):
+            if score > best[at + 1] and (not merges or stays[last[start][3], piece]):
                 best[at + 1], last[at + 1] = score, found
-        spell(len(text))
         out, at = [], len(text)
         while at:
             length, number = last[at][:2]
@@ -122,26 +149,21 @@ class PieceModel:
             at -= length
         return out[::-1]
 
+    def stretch_ids(self, stretch: str) -> bytes:
+        """Ids of one stretch as little-endian 32-bit bytes."""
+        return np.array(self.segment(stretch), "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian 32-bit bytes; a space is put before a text that isn't empty."""
         if not text:
             return b""
-        seen, out = self.seen, []
-        for stretch in re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)):
-            ids = seen.get(stretch)
-            if ids is None:
-                if len(seen) >= MOST_STRETCHES:
-                    seen.clear()
-                ids = np.array(self.segment(stretch), "<u4").tobytes()
-                if len(stretch) < 40:
-                    seen[stretch] = ids
-            out.append(ids)
-        return b"".join(out)
+        seen, most = self.seen, LONGEST_STRETCH
+        return b"".join([seen[s] if len(s) <= most else self.stretch_ids(s) for s in self.stretches(SPACE + text.replace(" ", SPACE))])
 
     def decode(self, ids: bytes) -> str:
         """The text that ``encode`` got; a ``▁`` of its own comes back as a space."""
         pieces = self.bytes_of
-        return b"".join([pieces[i] for i in np.frombuffer(ids, "<u4").tolist()])[1:].decode("utf-8", "surrogatepass")
+        return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))[1:].decode("utf-8", "surrogatepass")
 
 
 @functools.lru_cache(maxsize=1)

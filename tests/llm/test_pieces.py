@@ -49,6 +49,21 @@ def test_ids_of_documents(library):
         assert np.frombuffer(model.encode(text), "<u4").tolist() == library.encode(text)
 
 
+def test_words_are_read_once(library, monkeypatch):
+    """A word is segmented once, whatever stands around it, and frequent words stay remembered when others fill the memory."""
+    monkeypatch.setattr(pieces, "MOST_STRETCHES", 50)
+    model, read = pieces.PieceModel(PATH), []
+    segment = model.segment
+    monkeypatch.setattr(model, "segment", lambda text: read.append(text) or segment(text))
+    text = " ".join(f"market{end}" for end in ("", ".", ",", ";", ":", "!", "?", "\n", "7", "日"))
+    assert np.frombuffer(model.encode(text), "<u4").tolist() == library.encode(text)
+    for number in range(500):
+        rare = f"market {''.join('abcdefghij'[int(d)] for d in str(number))}"
+        assert np.frombuffer(model.encode(rare), "<u4").tolist() == library.encode(rare)
+    assert sum("market" in stretch for stretch in read) == 1
+    assert len(model.seen) + len(model.seen.older) <= 100
+
+
 @pytest.fixture(scope="module")
 def scored():
     """The pieces with scores to be summed: the logarithm of each piece's rank."""
